@@ -33,6 +33,7 @@ ancestors), so every derived output is a few equi-joins of N rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +49,7 @@ COMPARE_DECIMALS = 12
 
 _STATE_SCHEMA = (
     "kind string, a long, b long, d double, w double, size long, made_b long, "
-    "eff_h double, eff_a long, eff_b long, round int, left_made long, right_made long"
+    "eff_h double, eff_a long, eff_b long, round int, left_made long, right_made long, seq int"
 )
 
 
@@ -94,7 +95,7 @@ def _empty_cols() -> dict[str, Column]:
         "made_b": F.lit(None).cast("long"), "eff_h": F.lit(None).cast("double"),
         "eff_a": F.lit(None).cast("long"), "eff_b": F.lit(None).cast("long"),
         "round": F.lit(None).cast("int"), "left_made": F.lit(None).cast("long"),
-        "right_made": F.lit(None).cast("long"),
+        "right_made": F.lit(None).cast("long"), "seq": F.lit(None).cast("int"),
     }
 
 
@@ -115,87 +116,149 @@ def _initial_state(distances: DataFrame, leaves: DataFrame) -> DataFrame:
     return edges.unionByName(clusters)
 
 
+# One round as a single statement over the views {edges} (a < b, d, w) and
+# {clusters} (a, size, made_b, eff_h, eff_a, eff_b). It merges
+#   * every closed clique of the tie graph at the current minimum distance h
+#     (clusters pairwise at rounded distance h with no other h-neighbour): the
+#     sequential procedure merges such a group as a chain, smallest id first;
+#   * every strict mutual nearest pair at a larger distance;
+#   * the globally closest pair, when its tie component is not a clique.
+# A group (k, members) becomes one cluster named k; its merges are the chain
+# k + c2, + c3, ... in id order.
+_ROUND_SQL = """
+WITH dir AS (
+  SELECT a AS src, b AS dst, round(d, {decimals}) AS dr, d FROM {edges}
+  UNION ALL
+  SELECT b AS src, a AS dst, round(d, {decimals}) AS dr, d FROM {edges}
+),
+nn AS (
+  SELECT src,
+         min(named_struct('dr', dr, 'dst', dst)) AS lo,
+         min(named_struct('dr', dr, 'neg', -dst)) AS lo2
+  FROM dir GROUP BY src
+),
+near AS (SELECT src, lo.dst AS nn, lo.dr AS dr, lo.dst = -lo2.neg AS strict FROM nn),
+hmin AS (SELECT min(dr) AS h FROM near),
+tie AS (
+  SELECT /*+ BROADCAST(hmin) */ dir.src, dir.dst FROM dir JOIN hmin ON dir.dr = hmin.h
+),
+lab AS (SELECT src, least(src, min(dst)) AS k, count(*) AS deg FROM tie GROUP BY src),
+grp AS (SELECT k, count(*) AS m FROM lab GROUP BY k),
+inside AS (
+  SELECT /*+ BROADCAST(l1, l2) */ t.src, count(*) AS cnt
+  FROM tie t JOIN lab l1 ON l1.src = t.src JOIN lab l2 ON l2.src = t.dst
+  WHERE l1.k = l2.k GROUP BY t.src
+),
+cliques AS (
+  SELECT /*+ BROADCAST(grp, inside) */ l.k FROM lab l JOIN grp ON grp.k = l.k LEFT JOIN inside i ON i.src = l.src
+  GROUP BY l.k, grp.m
+  HAVING min(CASE WHEN l.deg = grp.m - 1 AND coalesce(i.cnt, 0) = grp.m - 1 THEN 1 ELSE 0 END) = 1
+),
+clique_members AS (
+  SELECT /*+ BROADCAST(cliques) */ l.k, l.src AS c FROM lab l JOIN cliques ON cliques.k = l.k
+),
+mutual AS (
+  SELECT /*+ BROADCAST(y) */ x.src AS a, x.nn AS b
+  FROM near x JOIN near y ON x.nn = y.src AND y.nn = x.src
+  WHERE x.src < y.src AND x.strict AND y.strict AND x.dr > (SELECT h FROM hmin)
+),
+closest AS (
+  SELECT m.a, m.b FROM (
+    SELECT min(named_struct('dr', dr, 'a', least(src, nn), 'b', greatest(src, nn))) AS m FROM near
+  ) WHERE m.a IS NOT NULL
+),
+lone AS (
+  SELECT /*+ BROADCAST(clique_members) */ c.a, c.b FROM closest c
+  LEFT ANTI JOIN clique_members cm ON cm.c = c.a
+),
+pairs AS (SELECT a, b FROM mutual UNION SELECT a, b FROM lone),
+members AS (
+  SELECT k, c FROM clique_members
+  UNION ALL SELECT a AS k, a AS c FROM pairs
+  UNION ALL SELECT a AS k, b AS c FROM pairs
+),
+chain_edges AS (
+  SELECT /*+ BROADCAST(mi, mj) */ mj.k, mj.c, e.d, e.w
+  FROM {edges} e JOIN members mi ON mi.c = e.a JOIN members mj ON mj.c = e.b
+  WHERE mi.k = mj.k
+),
+chain AS (SELECT k, c, {combine} AS d FROM chain_edges GROUP BY k, c),
+steps AS (
+  SELECT /*+ BROADCAST(cc, ck) */ ch.k, ch.c, ch.d,
+         row_number() OVER (PARTITION BY ch.k ORDER BY ch.c) AS seq,
+         ck.size + sum(cc.size) OVER (PARTITION BY ch.k ORDER BY ch.c ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS size,
+         coalesce(lag(ch.c) OVER (PARTITION BY ch.k ORDER BY ch.c), ck.made_b) AS left_made,
+         cc.made_b AS right_made,
+         greatest(
+           max(greatest(
+             named_struct('h', round(ch.d, {decimals}), 'x', ch.k, 'y', ch.c),
+             CASE WHEN cc.eff_h IS NOT NULL THEN named_struct('h', cc.eff_h, 'x', cc.eff_a, 'y', cc.eff_b) END
+           )) OVER (PARTITION BY ch.k ORDER BY ch.c ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           CASE WHEN ck.eff_h IS NOT NULL THEN named_struct('h', ck.eff_h, 'x', ck.eff_a, 'y', ck.eff_b) END
+         ) AS eff
+  FROM chain ch JOIN {clusters} cc ON cc.a = ch.c JOIN {clusters} ck ON ck.a = ch.k
+),
+finals AS (
+  SELECT k, max_by(named_struct('size', size, 'made', c, 'eff', eff), seq) AS f FROM steps GROUP BY k
+),
+tagged AS (
+  SELECT /*+ BROADCAST(ra, rb) */ e.a, e.b, e.d, e.w, ra.k AS xa, rb.k AS xb
+  FROM {edges} e LEFT JOIN members ra ON ra.c = e.a LEFT JOIN members rb ON rb.c = e.b
+),
+new_edges AS (
+  SELECT a, b, d, w FROM tagged WHERE xa IS NULL AND xb IS NULL
+  UNION ALL
+  SELECT least(x, y) AS a, greatest(x, y) AS b, {combine} AS d, sum(w) AS w
+  FROM (SELECT coalesce(xa, a) AS x, coalesce(xb, b) AS y, d, w FROM tagged WHERE xa IS NOT NULL OR xb IS NOT NULL)
+  WHERE x <> y GROUP BY least(x, y), greatest(x, y)
+),
+new_clusters AS (
+  SELECT /*+ BROADCAST(f, gone) */ c.a,
+         coalesce(f.f.size, c.size) AS size,
+         CASE WHEN f.k IS NULL THEN c.made_b ELSE f.f.made END AS made_b,
+         CASE WHEN f.k IS NULL THEN c.eff_h ELSE f.f.eff.h END AS eff_h,
+         CASE WHEN f.k IS NULL THEN c.eff_a ELSE f.f.eff.x END AS eff_a,
+         CASE WHEN f.k IS NULL THEN c.eff_b ELSE f.f.eff.y END AS eff_b
+  FROM {clusters} c
+  LEFT ANTI JOIN (SELECT c FROM members WHERE c <> k) gone ON gone.c = c.a
+  LEFT JOIN finals f ON f.k = c.a
+)
+SELECT 'edge' AS kind, a, b, d, w, CAST(NULL AS BIGINT) AS size, CAST(NULL AS BIGINT) AS made_b,
+       CAST(NULL AS DOUBLE) AS eff_h, CAST(NULL AS BIGINT) AS eff_a, CAST(NULL AS BIGINT) AS eff_b,
+       CAST(NULL AS INT) AS round, CAST(NULL AS BIGINT) AS left_made, CAST(NULL AS BIGINT) AS right_made,
+       CAST(NULL AS INT) AS seq
+FROM new_edges
+UNION ALL
+SELECT 'cluster', a, CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), size, made_b,
+       eff_h, eff_a, eff_b, CAST(NULL AS INT), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS INT)
+FROM new_clusters
+UNION ALL
+SELECT 'merge', k, c, d, CAST(NULL AS DOUBLE), size, CAST(NULL AS BIGINT), eff.h, eff.x, eff.y,
+       {round} AS round, left_made, right_made, CAST(seq AS INT)
+FROM steps
+"""
+
+_COMBINE = {
+    "average": "sum(d * w) / sum(w)",
+    "complete": "max(d)",
+    "single": "min(d)",
+}
+
+
 def _round(state: DataFrame, linkage: str, rnd: int) -> DataFrame:
-    """One round: pick safe merges, relabel and re-aggregate touched edges."""
-    edges = state.filter(F.col("kind") == "edge").select("a", "b", "d", "w")
-    clusters = state.filter(F.col("kind") == "cluster").select("a", "size", "made_b", "eff_h", "eff_a", "eff_b")
-    dr = round_for_compare(F.col("d"), COMPARE_DECIMALS)
-    directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), dr.alias("dr")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), dr.alias("dr"))
-    )
-    # Nearest neighbour of every cluster, and whether it is the only one at that distance.
-    nn = directed.groupBy("src").agg(
-        F.min(F.struct("dr", "dst")).alias("lo"),
-        F.min(F.struct(F.col("dr"), (-F.col("dst")).alias("neg"))).alias("lo2"),
-    ).select("src", F.col("lo.dst").alias("nn"), (F.col("lo.dst") == -F.col("lo2.neg")).alias("strict"))
-    x = nn.alias("x")
-    y = nn.alias("y")
-    mutual = x.join(y, (F.col("x.nn") == F.col("y.src")) & (F.col("y.nn") == F.col("x.src"))).filter(
-        (F.col("x.src") < F.col("y.src")) & F.col("x.strict") & F.col("y.strict")
-    ).select(F.col("x.src").alias("a"), F.col("y.src").alias("b"))
-    closest = edges.agg(F.min(F.struct(dr.alias("dr"), F.col("a"), F.col("b"))).alias("m")).select(
-        F.col("m.a").alias("a"), F.col("m.b").alias("b")
-    ).filter(F.col("a").isNotNull())
-    picks = mutual.unionByName(closest).distinct()
-    ca = clusters.select(F.col("a"), F.col("size").alias("sa"), F.col("made_b").alias("left_made"),
-                         F.struct(F.col("eff_h"), F.col("eff_a"), F.col("eff_b")).alias("ea"))
-    cb = clusters.select(F.col("a").alias("b"), F.col("size").alias("sb"), F.col("made_b").alias("right_made"),
-                         F.struct(F.col("eff_h"), F.col("eff_a"), F.col("eff_b")).alias("eb"))
-    info = picks.join(edges, ["a", "b"]).join(ca, "a").join(cb, "b")
-    key = F.struct(dr.alias("eff_h"), F.col("a").alias("eff_a"), F.col("b").alias("eff_b"))
-    own_key = F.struct(F.col("ea.eff_h").alias("eff_h"), F.col("ea.eff_a").alias("eff_a"), F.col("ea.eff_b").alias("eff_b"))
-    other_key = F.struct(F.col("eb.eff_h").alias("eff_h"), F.col("eb.eff_a").alias("eff_a"), F.col("eb.eff_b").alias("eff_b"))
-    eff = F.greatest(
-        key,
-        F.when(F.col("ea.eff_h").isNotNull(), own_key),
-        F.when(F.col("eb.eff_h").isNotNull(), other_key),
-    )
-    merged = info.select(
-        "a", "b", "d", (F.col("sa") + F.col("sb")).alias("size"), "left_made", "right_made", eff.alias("eff")
+    """One round of safe merges as one Spark SQL statement (see ``_ROUND_SQL``)."""
+    spark = state.sparkSession
+    tag = uuid.uuid4().hex[:12]
+    edges, clusters = f"_mp_edges_{tag}", f"_mp_clusters_{tag}"
+    state.filter(F.col("kind") == "edge").select("a", "b", "d", "w").createOrReplaceTempView(edges)
+    state.filter(F.col("kind") == "cluster").select(
+        "a", "size", "made_b", "eff_h", "eff_a", "eff_b"
+    ).createOrReplaceTempView(clusters)
+    sql = _ROUND_SQL.format(
+        edges=edges, clusters=clusters, decimals=COMPARE_DECIMALS, combine=_COMBINE[linkage], round=rnd
     )
-    merge_rows = _shape(
-        merged, "merge", a=F.col("a"), b=F.col("b"), d=F.col("d"), size=F.col("size"),
-        eff_h=F.col("eff.eff_h"), eff_a=F.col("eff.eff_a"), eff_b=F.col("eff.eff_b"),
-        round=F.lit(rnd), left_made=F.col("left_made"), right_made=F.col("right_made"),
-    )
-    # Clusters: the absorbed side disappears, the surviving side takes the new figures.
-    absorbed = merged.select(F.col("b").alias("a"))
-    survivors = clusters.join(absorbed, "a", "left_anti").join(
-        merged.select("a", F.col("size").alias("new_size"), F.col("b").alias("new_made"), F.col("eff").alias("new_eff")),
-        "a", "left",
-    )
-    touched_c = F.col("new_size").isNotNull()
-    cluster_rows = _shape(
-        survivors, "cluster", a=F.col("a"),
-        size=F.when(touched_c, F.col("new_size")).otherwise(F.col("size")),
-        made_b=F.when(touched_c, F.col("new_made")).otherwise(F.col("made_b")),
-        eff_h=F.when(touched_c, F.col("new_eff.eff_h")).otherwise(F.col("eff_h")),
-        eff_a=F.when(touched_c, F.col("new_eff.eff_a")).otherwise(F.col("eff_a")),
-        eff_b=F.when(touched_c, F.col("new_eff.eff_b")).otherwise(F.col("eff_b")),
-    )
-    # Edges: rename both ends through the merges; only edges at a merged cluster change.
-    relabel = merged.select(F.col("a").alias("old"), F.col("a").alias("new")).unionByName(
-        merged.select(F.col("b").alias("old"), F.col("a").alias("new"))
-    )
-    ra = relabel.select(F.col("old").alias("a"), F.col("new").alias("xa"))
-    rb = relabel.select(F.col("old").alias("b"), F.col("new").alias("xb"))
-    tagged = edges.join(ra, "a", "left").join(rb, "b", "left")
-    touched = F.col("xa").isNotNull() | F.col("xb").isNotNull()
-    kept = tagged.filter(~touched).select("a", "b", "d", "w")
-    moved = tagged.filter(touched).select(
-        F.coalesce("xa", "a").alias("x"), F.coalesce("xb", "b").alias("y"), "d", "w"
-    ).filter(F.col("x") != F.col("y"))
-    if linkage == "average":
-        dist = F.sum(F.col("d") * F.col("w")) / F.sum("w")
-    elif linkage == "complete":
-        dist = F.max("d")
-    else:
-        dist = F.min("d")
-    regrouped = moved.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
-        dist.alias("d"), F.sum("w").alias("w")
-    )
-    edge_rows = _shape(kept.unionByName(regrouped), "edge", a=F.col("a"), b=F.col("b"), d=F.col("d"), w=F.col("w"))
-    return edge_rows.unionByName(cluster_rows).unionByName(merge_rows)
+    out = spark.sql(sql)
+    return out
 
 
 @dataclass(frozen=True)
@@ -247,7 +310,7 @@ def _run_rounds(spark: SparkSession, store: str, distances: DataFrame, leaves: D
 def _ordered_merges(spark: SparkSession, store: str, last: int, n: int) -> DataFrame:
     all_rounds = spark.read.schema(_STATE_SCHEMA + ", r int").parquet(f"{store}/rounds")
     merges = all_rounds.filter((F.col("kind") == "merge") & (F.col("r") <= last) & (F.col("r") >= 1))
-    ranked = with_position(merges, ["eff_h", "eff_a", "eff_b", "round"], "step")
+    ranked = with_position(merges, ["eff_h", "eff_a", "eff_b", "round", "seq"], "step")
     node = ranked.select("a", F.col("b").alias("made"), (F.col("step") + n).alias("node"))
     left = node.select(F.col("a"), F.col("made").alias("left_made"), F.col("node").alias("left_node"))
     right = node.select(F.col("a").alias("b"), F.col("made").alias("right_made"), F.col("node").alias("right_node"))

@@ -15,31 +15,38 @@ DateLike = str | dt.date | None
 Names = Sequence[str] | DataFrame | None
 
 
-def _sort_key(df: DataFrame, date_nulls_last: bool = True):
-    date = F.col("Date").asc_nulls_last() if date_nulls_last else F.col("Date").asc()
-    key = [F.col("Company").asc_nulls_last(), date]
+def _sort_columns(df: DataFrame) -> list[str]:
+    """Company, Date, then file order when known, then Sector (nulls of Company and Date last)."""
+    cols = ["Company", "Date"]
     if SOURCE_PATH in df.columns:
-        key += [F.col(SOURCE_PATH).asc(), F.col(SOURCE_LINE).asc()]
-    key.append(F.col("Sector").asc_nulls_first())
-    return key
+        cols += [SOURCE_PATH, SOURCE_LINE]
+    return cols + ["Sector"]
+
+
+_NULLS_LAST = ("Company", "Date")
+
+
+def _sort_orders(df: DataFrame):
+    return [
+        F.col(c).asc_nulls_last() if c in _NULLS_LAST else F.col(c).asc_nulls_first() for c in _sort_columns(df)
+    ]
 
 
 def sort_bars(bars: DataFrame) -> DataFrame:
     """The bars in (Company, Date, file order, Sector) order, with that order as ``position``.
 
-    Positions run 0..rows-1 without gaps. The sort is a range partitioning, so
-    it spreads over tasks; the order itself is exposed as a column because
-    row order is not kept by later operations.
+    Positions run 0..rows-1 without gaps. The numbering is split over ranges
+    of the sort key, so it spreads over tasks; the order itself is exposed as
+    a column because row order is not kept by later operations.
     """
-    ranked = with_position(bars, _sort_key(bars), "position")
+    ranked = with_position(bars, _sort_columns(bars), "position", nulls_last=_NULLS_LAST)
     return ranked.select(*MASTER_COLUMNS, F.col("position").cast("long").alias("position"))
 
 
 def preview(master: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` master rows in sorted order (Date compared as text), with ``position``."""
-    key = _sort_key(master)
-    top = master.orderBy(*key).limit(n)
-    ranked = with_position(top, key, "position", partitions=1)
+    top = master.orderBy(*_sort_orders(master)).limit(n)
+    ranked = with_position(top, _sort_columns(master), "position", partitions=1, nulls_last=_NULLS_LAST)
     return ranked.select(*MASTER_COLUMNS, F.col("position").cast("int").alias("position"))
 
 

@@ -31,42 +31,81 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _encoded_key(order: Sequence[ColumnLike], nulls_last: Sequence[str]) -> Column:
+    """One struct whose natural (ascending) order is the wanted order."""
+    fields = []
+    for i, c in enumerate(order):
+        col = _col(c)
+        if isinstance(c, str) and c in nulls_last:
+            fields.append(col.isNull().alias(f"n{i}"))
+        fields.append(col.alias(f"k{i}"))
+    return F.struct(*fields)
+
+
+def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Number of ``bounds[lo:hi]`` (sorted) that are <= key, plus ``lo``: a binary search tree."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key >= bounds[mid], _bucket_of(key, bounds, mid + 1, hi)).otherwise(_bucket_of(key, bounds, lo, mid))
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[ColumnLike],
     name: str = "position",
     partition_by: Sequence[str] = (),
     partitions: int | None = None,
+    nulls_last: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: the 0-based rank of each row in ``order`` (within ``partition_by``).
-
-    ``order`` must be a total order on the rows (ties broken by the caller).
-    The rows are range-partitioned on ``partition_by + order``, numbered inside
-    each range, and shifted by the row counts of the earlier ranges, so no task
-    holds more than one range. The counts table has one row per range, a size
-    fixed by the partition count, so it is broadcast.
+    """Add ``name``: the 0-based rank of each row in ascending ``order`` (within ``partition_by``).
+
+    ``order`` must be a total order on the rows (ties broken by the caller);
+    columns listed in ``nulls_last`` sort their nulls last, others first.
+    Ranks must not depend on which task saw which row, so the rows are split
+    into ranges by explicit bounds: a small sample of keys is sorted once and
+    cut into ``partitions`` ranges, and every row finds its range by a binary
+    search over those bounds - a pure function of the row. Each range is
+    numbered in its own task and shifted by the row counts of the earlier
+    ranges (one row per range, broadcast). With ``partitions=1`` the rows are
+    numbered in one task, for inputs bounded by construction (a top-k).
     """
     n = partitions or _partitions(df)
-    keys = [_col(c) for c in partition_by] + [_col(c) for c in order]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
-    local = Window.partitionBy("_range").orderBy(*keys)
-    numbered = ranged.withColumn("_row", F.row_number().over(local))
-    group_keys = list(partition_by)
-    counts = numbered.groupBy("_range", *group_keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # A partition key can span several ranges; rows of a range are numbered from
-    # the range start, so subtract the rows of that range that belong to earlier keys.
-    if group_keys:
-        first_row = numbered.groupBy("_range", *group_keys).agg(F.min("_row").alias("_first"))
-        offsets = offsets.join(first_row, ["_range", *group_keys])
-        out = numbered.join(offsets, ["_range", *group_keys])
+    keys = [_col(c) for c in partition_by] + list(order)
+    key = _encoded_key(keys, nulls_last)
+    keyed = df.withColumn("_key", key)
+    if n <= 1:
+        w = Window.orderBy("_key")
+        ranked = keyed.withColumn("_global", F.row_number().over(w) - 1)
     else:
-        offsets = offsets.withColumn("_first", F.lit(1))
-        out = numbered.join(F.broadcast(offsets), ["_range"])
-    return out.withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first")).cast("long")).drop(
-        "_range", "_row", "_offset", "_first"
-    )
+        total = keyed.count()
+        fraction = min(1.0, 64.0 * n / max(total, 1))
+        sample = [r["_key"] for r in keyed.select("_key").sample(False, fraction, seed=17).orderBy("_key").collect()]
+        key_type = keyed.schema["_key"].dataType
+        picks = sorted({min(len(sample) - 1, (i * len(sample)) // n) for i in range(1, n)}) if sample else []
+        bounds = []
+        for i in picks:
+            row = sample[i]
+            bounds.append(F.struct(*[
+                F.lit(row[j]).cast(f.dataType).alias(f.name) for j, f in enumerate(key_type.fields)
+            ]))
+        bucket = _bucket_of(F.col("_key"), bounds, 0, len(bounds))
+        bucketed = keyed.withColumn("_range", bucket)
+        local = Window.partitionBy("_range").orderBy("_key")
+        numbered = bucketed.withColumn("_row", F.row_number().over(local))
+        counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+        before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        # one row per range: a table bounded by the range count
+        offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+        ranked = numbered.join(F.broadcast(offsets), "_range").withColumn(
+            "_global", F.col("_offset") + F.col("_row") - 1
+        ).drop("_range", "_row", "_offset")
+    if partition_by:
+        starts = ranked.groupBy(*partition_by).agg(F.min("_global").alias("_start"))
+        ranked = ranked.join(starts, list(partition_by)).withColumn(
+            "_global", F.col("_global") - F.col("_start")
+        ).drop("_start")
+    return ranked.withColumn(name, F.col("_global").cast("long")).drop("_global", "_key")
 
 
 def with_previous(
@@ -75,7 +114,7 @@ def with_previous(
     order: Sequence[ColumnLike],
     bucket: ColumnLike,
     carry: Sequence[str],
-    prefix: str = "prev_",
+    prefix: str = "_prev_",
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row.
 

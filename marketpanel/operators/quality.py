@@ -342,9 +342,9 @@ def out_of_order_rows(bars: DataFrame) -> DataFrame:
     are made of.
     """
     prev = with_previous(bars, ["Company"], _source_order(bars), _source_bucket(), ["Date"])
-    return prev.filter(F.col("Date") < F.col("prev_Date")).select(
+    return prev.filter(F.col("Date") < F.col("_prev_Date")).select(
         F.col(SOURCE_PATH).alias("path"), F.col(SOURCE_LINE).cast("long").alias("line_no"),
-        "Company", "Date", F.col("prev_Date").alias("previous_date"),
+        "Company", "Date", F.col("_prev_Date").alias("previous_date"),
     )
 
 
@@ -369,9 +369,9 @@ def duplicate_dates(bars: DataFrame) -> DataFrame:
 
 def _gaps(bars: DataFrame) -> DataFrame:
     prev = with_previous(bars, ["Company"], _date_order(bars), F.year("Date"), ["Date"])
-    return prev.filter(F.col("prev_Date").isNotNull()).select(
-        "Company", F.col("prev_Date").alias("gap_start"), F.col("Date").alias("gap_end"),
-        F.datediff(F.col("Date"), F.col("prev_Date")).cast("int").alias("gap_days"),
+    return prev.filter(F.col("_prev_Date").isNotNull()).select(
+        "Company", F.col("_prev_Date").alias("gap_start"), F.col("Date").alias("gap_end"),
+        F.datediff(F.col("Date"), F.col("_prev_Date")).cast("int").alias("gap_days"),
     )
 
 
@@ -391,7 +391,7 @@ def top_trading_gaps(bars: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` companies with the longest gap, longest first, ties by Company."""
     gaps = max_trading_gap(bars)
     top = gaps.orderBy(F.desc("max_gap_days"), F.asc("Company")).limit(k)
-    return with_position(top, [F.desc("max_gap_days"), F.asc("Company")], "_pos", partitions=1).select(
+    return with_position(top, [-F.col("max_gap_days"), F.col("Company")], "_pos", partitions=1).select(
         (F.col("_pos") + 1).cast("int").alias("rank"), "Company", "max_gap_days", "gap_end"
     )
 

@@ -40,7 +40,7 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     """
     extra = [c for c in (SOURCE_PATH, SOURCE_LINE) if c in bars.columns]
     prev = with_previous(bars, ["Company"], _order(bars), F.year("Date"), ["Close"])
-    ret = (F.try_divide(F.col("Close"), F.col("prev_Close")) - F.lit(1.0)) * F.lit(100.0)
+    ret = (F.try_divide(F.col("Close"), F.col("_prev_Close")) - F.lit(1.0)) * F.lit(100.0)
     return prev.select(*MASTER_COLUMNS, *extra, ret.alias("Daily_Return"))
 
 
@@ -166,7 +166,8 @@ def top_correlated_pairs(correlations: DataFrame, k: int = 10) -> DataFrame:
     measured = correlations.filter(F.col("correlation").isNotNull())
     order = [F.desc("correlation"), F.asc("company_a"), F.asc("company_b")]
     top = measured.orderBy(*order).limit(k)
-    return with_position(top, order, "_pos", partitions=1).select(
+    ranking = [-F.col("correlation"), F.col("company_a"), F.col("company_b")]
+    return with_position(top, ranking, "_pos", partitions=1).select(
         (F.col("_pos") + 1).cast("int").alias("rank"), "company_a", "company_b", "overlap", "correlation"
     )
 
