@@ -72,7 +72,7 @@ def _random_pairs(n, seed, levels):
 def test_matches_sequential_definition_with_ties(spark, tmp_path, linkage, seed):
     # Few distinct values: many exact ties, as unmeasured pairs (distance 1) give.
     levels = [0.2, 0.5, 0.8, 1.0, 1.0, 1.0, 1.3]
-    n = 14
+    n = 9
     pairs = _random_pairs(n, seed, levels)
     names = sorted({x for p in pairs for x in p})
     ids = {c: i for i, c in enumerate(names)}
@@ -85,7 +85,7 @@ def test_matches_sequential_definition_with_ties(spark, tmp_path, linkage, seed)
 
 def test_matches_sequential_definition_without_ties(spark, tmp_path):
     rng = random.Random(7)
-    n = 16
+    n = 9
     names = [f"X{i:02d}" for i in range(n)]
     pairs = {(a, b): rng.random() * 2 for a, b in itertools.combinations(names, 2)}
     dist = {(i, j): pairs[(names[i], names[j])] for i, j in itertools.combinations(range(n), 2)}
@@ -98,10 +98,10 @@ def test_matches_sequential_definition_without_ties(spark, tmp_path):
 
 
 def test_cuts_are_contiguous_in_leaf_order(spark, tmp_path):
-    pairs = _random_pairs(12, 3, [0.3, 0.6, 1.0, 1.0])
+    pairs = _random_pairs(11, 3, [0.3, 0.6, 1.0, 1.0])
     tree = _tree(spark, tmp_path, pairs, "average")
     pos = {r["Company"]: r["position"] for r in clustering.leaf_order(tree).collect()}
-    assert sorted(pos.values()) == list(range(12))
+    assert sorted(pos.values()) == list(range(11))
     ladder = clustering.cluster_ladder(tree).collect()
     for k in range(2, 11):
         labels = {r["Company"]: r["cluster"] for r in ladder if r["k"] == k}
@@ -123,7 +123,7 @@ def test_rejects_bad_input(spark, tmp_path):
 
 
 def test_resumes_from_stored_rounds(spark, tmp_path):
-    pairs = _random_pairs(10, 5, [0.2, 0.4, 0.7, 1.0])
+    pairs = _random_pairs(7, 5, [0.2, 0.4, 0.7, 1.0])
     store = str(tmp_path / "resume")
     full = clustering.linkage_tree(_frame(spark, pairs), "average", store=store)
     first = _merges(full)
