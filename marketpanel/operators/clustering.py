@@ -68,7 +68,7 @@ def leaves_of(distances: DataFrame) -> DataFrame:
     names = distances.select(F.col("company_a").alias("Company")).unionByName(
         distances.select(F.col("company_b").alias("Company"))
     ).distinct()
-    return with_position(names, ["Company"], "leaf")
+    return with_position(names, ["Company"], "leaf", small=True)
 
 
 def _fingerprint(distances: DataFrame) -> str:
@@ -247,7 +247,7 @@ def _run_rounds(spark: SparkSession, store: str, distances: DataFrame, leaves: D
 def _ordered_merges(spark: SparkSession, store: str, last: int, n: int) -> DataFrame:
     all_rounds = spark.read.schema(_STATE_SCHEMA + ", r int").parquet(f"{store}/rounds")
     merges = all_rounds.filter((F.col("kind") == "merge") & (F.col("r") <= last) & (F.col("r") >= 1))
-    ranked = with_position(merges, ["eff_h", "eff_a", "eff_b", "round"], "step")
+    ranked = with_position(merges, ["eff_h", "eff_a", "eff_b", "round"], "step", small=True)
     node = ranked.select("a", F.col("b").alias("made"), (F.col("step") + n).alias("node"))
     left = node.select(F.col("a"), F.col("made").alias("left_made"), F.col("node").alias("left_node"))
     right = node.select(F.col("a").alias("b"), F.col("made").alias("right_made"), F.col("node").alias("right_node"))
@@ -374,7 +374,7 @@ def _label(tree: LinkageTree, roots: DataFrame, name: str) -> DataFrame:
     """Number the groups from 0 by their smallest leaf (= smallest Company)."""
     groups = roots.join(tree.nodes.select(F.col("node").alias("x"), "min_leaf"), "x")
     distinct = groups.select("min_leaf").distinct()
-    ranked = with_position(distinct, ["min_leaf"], "_g")
+    ranked = with_position(distinct, ["min_leaf"], "_g", small=True)
     return groups.join(ranked, "min_leaf").select("Company", F.col("_g").cast("int").alias(name))
 
 

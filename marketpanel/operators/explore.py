@@ -61,7 +61,7 @@ def date_options(bars: DataFrame) -> DataFrame:
     """The distinct trading dates with label ``03-Jan-2000``, ISO value, position and default flags."""
     dates = bars.select("Date").filter(F.col("Date").isNotNull()).distinct()
     bounds = dates.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi")).first()
-    ranked = with_position(dates, ["Date"], "position")
+    ranked = with_position(dates, ["Date"], "position", small=True)
     return ranked.select(
         "Date",
         F.date_format("Date", "dd-MMM-yyyy").alias("label"),
@@ -80,7 +80,7 @@ def category_options(bars: DataFrame) -> DataFrame:
     companies = bars.select(F.lit("company").alias("kind"), F.col("Company").alias("value")).filter(
         F.col("value").isNotNull()
     ).distinct()
-    ranked = with_position(sectors.unionByName(companies), ["value"], "position", partition_by=["kind"])
+    ranked = with_position(sectors.unionByName(companies), ["value"], "position", partition_by=["kind"], small=True)
     return ranked.select("kind", "value", F.col("position").cast("int").alias("position"))
 
 
@@ -150,7 +150,7 @@ def selected_companies(
     else:
         hit = clustered.join(brushed.distinct(), ["row_pos", "col_pos"], "left_semi")
         names = hit.select(F.explode(F.array("company_a", "company_b")).alias("Company")).distinct()
-    ranked = with_position(names, ["Company"], "position")
+    ranked = with_position(names, ["Company"], "position", small=True)
     return ranked.select("Company", F.col("position").cast("int").alias("position"))
 
 

@@ -57,6 +57,7 @@ def with_position(
     partition_by: Sequence[str] = (),
     partitions: int | None = None,
     nulls_last: Sequence[str] = (),
+    small: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 0-based rank of each row in ascending ``order`` (within ``partition_by``).
 
@@ -69,11 +70,15 @@ def with_position(
     numbered in its own task and shifted by the row counts of the earlier
     ranges (one row per range, broadcast). With ``partitions=1`` the rows are
     numbered in one task, for inputs bounded by construction (a top-k).
+    ``small`` marks a table of one row per company, date or category: it is
+    cached so the sampling pass and the numbering read it once.
     """
     n = partitions or _partitions(df)
     keys = [_col(c) for c in partition_by] + list(order)
     key = _encoded_key(keys, nulls_last)
     keyed = df.withColumn("_key", key)
+    if small:
+        keyed = keyed.cache()
     if n <= 1:
         w = Window.orderBy("_key")
         ranked = keyed.withColumn("_global", F.row_number().over(w) - 1)

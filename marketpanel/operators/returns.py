@@ -102,7 +102,7 @@ def kept_companies(cells: DataFrame, min_periods: int = MIN_PERIODS) -> DataFram
     """
     own = cells.groupBy("Company").agg(F.count(F.lit(1)).alias("n"), F.var_pop("Daily_Return").alias("v"))
     kept = own.filter((F.col("n") >= min_periods) & (F.col("v") > 0)).select("Company", "n")
-    return with_position(kept, ["Company"], "leaf")
+    return with_position(kept, ["Company"], "leaf", small=True)
 
 
 def _all_pairs(kept: DataFrame, include_diagonal: bool, upper_only: bool) -> DataFrame:
