@@ -1,0 +1,18 @@
+"""Intermediate tables on the storage that all nodes share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from marketpanel.session import fresh_work_path
+
+
+def stored(df: DataFrame, *name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below ``spark.checkpoint.dir`` and read it back.
+
+    Later steps then start from files: a lost executor costs a re-read, not a
+    recomputation, and the planner knows the table's size.
+    """
+    path = fresh_work_path(df.sparkSession, "llm", *name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
