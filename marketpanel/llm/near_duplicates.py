@@ -28,6 +28,7 @@ HASHES = 64
 TREES = 16
 DEPTH = 3
 DEEPER = (5, 8)
+ORDER = max(DEEPER)  # hashes by which a tree is sorted
 PARTS = 4
 MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=WORD)) | WORD(1)
 SPACES = np.zeros(256, bool)
@@ -102,9 +103,9 @@ def text_key(text: Column) -> Column:
 
 
 def rotated(tree: Column) -> Column:
-    """The signature in the tree's order: from its own starting position around."""
-    start = tree * (HASHES // TREES) * 4
-    return F.concat(F.substring("signature", start + 1, F.lit(HASHES * 4)), F.substring("signature", F.lit(1), start))
+    """The first hashes of the signature in the tree's order: from its own starting position around."""
+    twice = F.concat("signature", F.substring("signature", 1, 4 * ORDER))
+    return F.substring(twice, tree * (HASHES // TREES) * 4 + 1, F.lit(4 * ORDER))
 
 
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +157,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = pairs.filter("100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)").filter(look_alike("sig_a", "sig_b"))
     pairs = stored(pairs.select("a", "b"), "forest", "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = docs.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    # Copies collapse in the partial aggregate, so that no text with very many copies meets in one task of the join.
+    sets = docs.groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key")
     sets = stored(sets.select("key", shingles_of("text").alias("shingles")), "forest", "sets")
     of = lambda side: sets.select(F.col("key").alias(side), F.col("shingles").alias(f"set_{side}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").filter(similar("set_a", "set_b")).select("a", "b")
