@@ -72,11 +72,12 @@ def leaves_of(distances: DataFrame) -> DataFrame:
 
 
 def _fingerprint(distances: DataFrame) -> str:
+    """A key of the distances' content; rounding keeps it clear of the order in which sums were taken."""
     row = distances.agg(
         F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("company_a", "company_b", "distance")).alias("h"),
+        F.sum(F.xxhash64("company_a", "company_b", F.round("distance", 9)).cast("decimal(38,0)")).alias("h"),
     ).first()
-    return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+    return f"{row['n']}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -313,15 +314,15 @@ def linkage_tree(
     left_id < right_id are its children, height the linkage distance and
     size the leaves below. Fewer than two companies is an error.
 
-    The tree is stored under ``store`` (by default a folder below the shared
-    checkpoint root named by the linkage and a fingerprint of the distances),
-    so a second call with the same input reads it back, and a call after a
+    The tree is stored below ``store`` (by default a folder below the shared
+    checkpoint root), in a folder named by the linkage and a fingerprint of the
+    distances, so a second call with the same input reads it back, and a call after a
     stop resumes from the last stored round.
     """
     check_linkage(linkage)
     spark = distances.sparkSession
-    if store is None:
-        store = work_path(spark, "trees", f"{linkage}-{_fingerprint(distances)}")
+    # The key is part of the path, so a stored tree is only ever read for its own input and linkage.
+    store = f"{store or work_path(spark, 'trees')}/{linkage}-{_fingerprint(distances)}"
     done = f"{store}/tree"
     leaves_path = f"{store}/leaves"
     if not _exists(spark, leaves_path):

@@ -133,14 +133,14 @@ def selected_companies(
 ) -> DataFrame:
     """Companies picked by brushing heatmap cells ``(row_pos, col_pos)``.
 
-    With no cells the previous choice stays. Otherwise the result is the
+    With no cells - null, an empty list or an empty table - the previous choice stays. Otherwise the result is the
     distinct company_a and company_b of the brushed cells; cells off the
     matrix add nothing. ``position`` ranks the names in code point order.
     """
     spark = clustered.sparkSession
     if isinstance(cells, DataFrame):
         brushed = cells.select(F.col("row_pos").cast("int").alias("row_pos"), F.col("col_pos").cast("int").alias("col_pos"))
-        has_cells = True
+        has_cells = not cells.isEmpty()
     else:
         cell_list = list(cells or [])
         has_cells = len(cell_list) > 0

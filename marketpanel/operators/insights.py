@@ -12,9 +12,20 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpanel.schema import SOURCE_LINE, SOURCE_PATH
+
 TRADING_DAYS = 252
 
 
+def one_row_per_line(bars: DataFrame) -> DataFrame:
+    """The bars without the extra rows of companies that are listed under several industries.
+
+    Such rows come from one source line and differ only in Sector, which is
+    left null; sums and returns then count each price line once.
+    """
+    return bars.withColumn("Sector", F.lit(None).cast("string")).dropDuplicates([SOURCE_PATH, SOURCE_LINE])
+
+
 def risk_return(returns: DataFrame, sectors: DataFrame, trading_days: int = TRADING_DAYS) -> DataFrame:
     """Per company: how much it earned per day and how much it swung.
 
@@ -41,25 +52,21 @@ def risk_return(returns: DataFrame, sectors: DataFrame, trading_days: int = TRAD
     )
 
 
-def market_days(cells: DataFrame, min_companies: int = 5) -> DataFrame:
+def market_days(cells: DataFrame) -> DataFrame:
     """The equal-weighted market return per date (mean over the companies with a return)."""
-    return (
-        cells.groupBy("Date")
-        .agg(F.avg("Daily_Return").alias("market_return"), F.count(F.lit(1)).alias("companies"))
-        .filter(F.col("companies") >= min_companies)
-    )
+    return cells.groupBy("Date").agg(F.avg("Daily_Return").alias("market_return"), F.count(F.lit(1)).alias("companies"))
 
 
-def market_shock(cells: DataFrame, z: float = 3.0, min_companies: int = 5) -> DataFrame:
+def market_shock(cells: DataFrame, z: float = 3.0) -> DataFrame:
     """Market-wide shock days and how each company moved on them.
 
     A shock day is a date whose equal-weighted market return lies at least
-    ``z`` standard deviations from the mean market return over all dates
-    (dates with fewer than ``min_companies`` returns are ignored). For every
+    ``z`` standard deviations from the mean market return over all dates;
+    ``companies`` tells how many returns it rests on. For every
     company with a return on a shock day: its return and its excess over the
     market.
     """
-    days = market_days(cells, min_companies)
+    days = market_days(cells)
     moments = days.agg(F.avg("market_return").alias("mu"), F.stddev_samp("market_return").alias("sd")).first()
     mu, sd = moments["mu"], moments["sd"]
     if mu is None or not sd:
@@ -111,3 +118,45 @@ def sector_treemap(bars: DataFrame, sectors: DataFrame) -> DataFrame:
         "sector", "Company", "turnover", "rows", "last_date", "sector_turnover",
         F.try_divide(F.col("turnover"), F.col("sector_turnover")).alias("share"),
     )
+
+
+def rolling_volatility(cells: DataFrame, windows: tuple[int, ...] = (20, 60)) -> DataFrame:
+    """Sample standard deviation of each company's last returns, that of the date included.
+
+    Null while a company has fewer returns than the window. Windows count the
+    company's own dates with a return, not calendar days.
+    """
+    by_date = Window.partitionBy("Company").orderBy("Date")
+
+    def volatility(n: int):
+        last = by_date.rowsBetween(1 - n, 0)
+        return F.when(F.count("Daily_Return").over(last) == n, F.stddev_samp("Daily_Return").over(last))
+
+    return cells.select("Company", "Date", *[volatility(n).alias(f"volatility_{n}") for n in windows])
+
+
+def drawdowns(bars: DataFrame) -> DataFrame:
+    """Per company: the lowest Close relative to a Close of an earlier date, in percent, with both dates.
+
+    Ties go to the earliest trough, then the earliest peak. Without any fall
+    the drawdown is 0 and the dates and prices are null. Splits are not
+    adjusted.
+    """
+    days = bars.groupBy("Company", "Date").agg(F.min("Close").alias("low"), F.max("Close").alias("high"))
+    earlier = Window.partitionBy("Company").orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
+    # Of equal peaks the earliest has the largest negated day number.
+    peak = F.max(F.struct("high", (-F.unix_date("Date")).alias("day"))).over(earlier)
+    falls = days.withColumn("peak", peak).select(
+        "Company",
+        F.when(
+            F.col("low") < F.col("peak.high"),
+            F.struct(
+                (F.col("low") / F.col("peak.high")).alias("ratio"), F.col("Date").alias("trough_date"),
+                F.date_from_unix_date(-F.col("peak.day")).alias("peak_date"),
+                F.col("peak.high").alias("peak_close"), F.col("low").alias("trough_close"),
+            ),
+        ).alias("fall"),
+    )
+    worst = falls.groupBy("Company").agg(F.min("fall").alias("f"))
+    drawdown = F.coalesce((F.col("f.ratio") - 1.0) * 100.0, F.lit(0.0)).alias("drawdown")
+    return worst.select("Company", drawdown, "f.peak_date", "f.peak_close", "f.trough_date", "f.trough_close")

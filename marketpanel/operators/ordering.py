@@ -73,7 +73,7 @@ def with_position(
     ``small`` marks a table of one row per company, date or category: it is
     cached so the sampling pass and the numbering read it once.
     """
-    n = partitions or _partitions(df)
+    n = partitions or max(2, _partitions(df))
     keys = [_col(c) for c in partition_by] + list(order)
     key = _encoded_key(keys, nulls_last)
     keyed = df.withColumn("_key", key)

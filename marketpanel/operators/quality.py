@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import percentage_half_even
 from marketpanel.functions.parsing import is_missing
 from marketpanel.operators.ordering import with_position, with_previous
 from marketpanel.schema import MASTER_COLUMNS, OUTLIER_COLUMNS, SOURCE_LINE, SOURCE_PATH
+from marketpanel.session import stored
 
 # Rows per block of source lines when walking a file in line order.
 LINE_BLOCK = 1 << 16
@@ -148,9 +149,7 @@ def exact_quartiles(
     values: DataFrame,
     probabilities: Sequence[float] = (0.25, 0.75),
     accuracy: int = 10000,
-    exact_limit: int = 100_000,
     buckets: int = 1024,
-    max_rounds: int = 8,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles per ``column_name``, without a global sort.
 
@@ -159,14 +158,15 @@ def exact_quartiles(
     every value in one buffer does not scale, so each wanted rank is bracketed:
     ``percentile_approx`` gives values whose ranks lie within ``n / accuracy``
     of the target, and the values below and inside the bracket are counted
-    exactly. While a bracket still holds more than ``exact_limit`` distinct
-    values it is cut into ``buckets`` equal-width slices and narrowed to the
-    slice holding the rank. The values left are grouped (a value repeated a
-    billion times is one row with a count) and ranked exactly.
+    exactly. The bracket is then cut into ``buckets`` equal-width slices and
+    narrowed to the slice that holds the rank. The values left are grouped (a
+    value repeated a billion times is one row with a count) and ranked exactly.
+    Every table takes these same steps, whatever its size.
 
     ``values`` has ``(column_name, value)`` with no nulls. Returns
     ``(column_name, p, value)``.
     """
+    values = stored(values, "quartiles", "values")
     totals = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
     target = None
     for p in probabilities:
@@ -200,34 +200,27 @@ def exact_quartiles(
         F.when(ok, F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
         F.when(ok, F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
         F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"),
-    ).cache()
+    )
     key = ["column_name", "p", "rank"]
-    for _ in range(max_rounds):
-        in_bracket = values.join(F.broadcast(state), "column_name").filter(
-            (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-        )
-        widest = in_bracket.groupBy(*key).agg(F.approx_count_distinct("value").alias("d")).agg(F.max("d")).first()[0]
-        if widest is None or widest <= exact_limit:
-            break
-        width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
-        slot = F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
-        hist = in_bracket.groupBy(*key, "lo", "hi", "below", slot.alias("slot")).agg(
-            F.count(F.lit(1)).alias("m"), F.min("value").alias("smin"), F.max("value").alias("smax")
-        )
-        from pyspark.sql import Window
-
-        upto = Window.partitionBy(*key).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-        hist = hist.withColumn("_upto", F.col("below") + F.sum("m").over(upto))
-        chosen = hist.filter(F.col("_upto") > F.col("rank")).groupBy(*key).agg(
-            F.min_by(F.struct("smin", "smax", (F.col("_upto") - F.col("m")).alias("b")), F.col("slot")).alias("s")
-        )
-        new_state = chosen.select(*key, F.col("s.smin").alias("lo"), F.col("s.smax").alias("hi"),
-                                  F.col("s.b").alias("below")).cache()
-        new_state.count()
-        state.unpersist()
-        state = new_state
-    from pyspark.sql import Window
-
+    state = stored(state, "quartiles", "brackets")
+    in_bracket = values.join(F.broadcast(state), "column_name").filter(
+        (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+    )
+    width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
+    slot = F.coalesce(F.try_divide(F.col("value") - F.col("lo"), width), F.lit(0.0))
+    slot = F.least(F.floor(slot), F.lit(buckets - 1)).cast("int")
+    hist = in_bracket.groupBy(*key, "below", slot.alias("slot")).agg(
+        F.count(F.lit(1)).alias("m"), F.min("value").alias("smin"), F.max("value").alias("smax")
+    )
+    upto = Window.partitionBy(*key).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_upto", F.col("below") + F.sum("m").over(upto))
+    chosen = hist.filter(F.col("_upto") > F.col("rank")).groupBy(*key).agg(
+        F.min_by(F.struct("smin", "smax", (F.col("_upto") - F.col("m")).alias("b")), F.col("slot")).alias("s")
+    )
+    state = stored(
+        chosen.select(*key, F.col("s.smin").alias("lo"), F.col("s.smax").alias("hi"), F.col("s.b").alias("below")),
+        "quartiles", "slices",
+    )
     inside = (
         values.join(F.broadcast(state), "column_name")
         .filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))

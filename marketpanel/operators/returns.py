@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import clip
@@ -210,3 +210,29 @@ def sector_correlation_summary(correlations: DataFrame, sectors: DataFrame) -> D
         F.min("correlation").alias("min_correlation"),
         F.max("correlation").alias("max_correlation"),
     )
+
+
+def split_adjusted_returns(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Close per share of today, and its percent change from the company's previous row.
+
+    ``splits`` has symbol, date and ratio (new shares per old share). A row's
+    factor is the product of its company's ratios after its date. Equal split
+    rows count once, different ratios on one date all apply, and a ratio that
+    is null or no positive finite number is ignored.
+    """
+    usable = F.col("ratio").isNotNull() & ~F.isnan("ratio") & (F.col("ratio") > 0) & (F.col("ratio") < float("inf"))
+    dated = splits.filter(usable).select(F.col("symbol").alias("_symbol"), F.col("date").alias("_until"), "ratio").distinct()
+    dated = dated.groupBy("_symbol", "_until").agg(F.product("ratio").alias("_ratio"))
+    by_date = Window.partitionBy("_symbol").orderBy("_until")
+    factors = dated.select(
+        "_symbol",
+        F.lag("_until").over(by_date).alias("_from"),
+        "_until",
+        F.product("_ratio").over(by_date.rowsBetween(0, Window.unboundedFollowing)).alias("_factor"),
+    )
+    between = (F.col("_from").isNull() | (F.col("Date") >= F.col("_from"))) & (F.col("Date") < F.col("_until"))
+    rows = bars.join(factors, (F.col("Company") == F.col("_symbol")) & between, "left")
+    rows = rows.withColumn("Split_Factor", F.coalesce("_factor", F.lit(1.0))).withColumn("Adjusted_Close", F.col("Close") / F.col("Split_Factor"))
+    prev = with_previous(rows, ["Company"], _order(bars), F.year("Date"), ["Adjusted_Close"])
+    change = (F.try_divide("Adjusted_Close", "_prev_Adjusted_Close") - 1.0) * 100.0
+    return prev.select("Company", "Date", "Close", "Split_Factor", "Adjusted_Close", change.alias("Adjusted_Return"))

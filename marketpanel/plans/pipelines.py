@@ -90,6 +90,8 @@ def run_clean(master: DataFrame, out: str) -> DataFrame:
     to a quarantine table), then audit the survivors.
     """
     spark = master.sparkSession
+    write_table(master, f"{out}/raw_rows")
+    master = _read(spark, f"{out}/raw_rows")
     distinct = cleaning.drop_duplicate_rows(cleaning.coerce_types(master))
     write_table(distinct, f"{out}/distinct_rows")
     distinct = _read(spark, f"{out}/distinct_rows")
@@ -146,7 +148,6 @@ class AnalysisOutputs:
     returns: str
     cells: str
     matrix: str
-    tree: str
     labels: str
     order: str
     page: str
@@ -155,7 +156,7 @@ class AnalysisOutputs:
 def analysis_paths(out: str) -> AnalysisOutputs:
     return AnalysisOutputs(
         returns=f"{out}/daily_returns", cells=f"{out}/returns_long", matrix=f"{out}/correlation_matrix",
-        tree=f"{out}/tree", labels=f"{out}/flat_clusters", order=f"{out}/leaf_order", page=f"{out}/correlation_page",
+        labels=f"{out}/flat_clusters", order=f"{out}/leaf_order", page=f"{out}/correlation_page",
     )
 
 
@@ -165,7 +166,8 @@ def run_analysis(
     """Store returns, the long return matrix, the correlation matrix, the tree, labels, order and page.
 
     Fails before writing anything on a clean table without Company, Date or
-    Close, on fewer than 2 kept companies, or on ``k`` above their number.
+    Close. Fewer than 2 kept companies, or ``k`` above their number, stop it
+    before labels, order and page are written.
     """
     check_analysis_input(bars)
     clustering.check_linkage(linkage)
@@ -176,7 +178,7 @@ def run_analysis(
     write_table(cells, p.cells)
     write_table(returns.correlation_matrix(_read(spark, p.cells), min_periods=min_periods), p.matrix)
     matrix = _read(spark, p.matrix)
-    tree = clustering.linkage_tree(returns.correlation_distance(matrix), linkage, store=p.tree)
+    tree = clustering.linkage_tree(returns.correlation_distance(matrix), linkage)
     if k < 1 or k > tree.n_leaves:
         raise ValueError(f"k must lie in 1..{tree.n_leaves}; got {k}")
     write_table(clustering.leaf_order(tree), p.order)
@@ -187,7 +189,7 @@ def recut(spark: SparkSession, out: str, k: int, linkage: str = "average") -> Da
     """A new k for a stored analysis: only the cut and the page are recomputed."""
     p = analysis_paths(out)
     matrix = _read(spark, p.matrix)
-    tree = clustering.linkage_tree(returns.correlation_distance(matrix), linkage, store=p.tree)
+    tree = clustering.linkage_tree(returns.correlation_distance(matrix), linkage)
     write_table(clustering.flat_clusters(tree, k), p.labels)
     write_table(page_from(matrix, tree, k), p.page)
     return _read(spark, p.page)
@@ -197,11 +199,11 @@ def recut(spark: SparkSession, out: str, k: int, linkage: str = "average") -> Da
 
 
 def input_fingerprint(tables: VendorTables) -> str:
-    """A content fingerprint of a delivery: row counts and xor of row hashes per table."""
+    """A content fingerprint of a delivery: row counts and sums of row hashes per table."""
     parts = []
     for df in (tables.files, tables.lines, tables.meta):
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*df.columns)).alias("h")).first()
-        parts.append(f"{row['n']}.{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:x}")
+        row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+        parts.append(f"{row['n']}.{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:x}")
     return "-".join(parts)
 
 
@@ -240,12 +242,3 @@ def full_refresh(spark: SparkSession, root: str, out: str | None = None, k: int
         run_analysis(_read(spark, f"{out}/clean"), f"{out}/analysis", k=k)
         _mark(spark, out, "analysis", t3)
     return _read(spark, analysis_paths(f"{out}/analysis").page)
-
-
-def stored_clean(spark: SparkSession, out: str) -> DataFrame:
-    """The clean table a refresh stored (with source path and line)."""
-    return _read(spark, f"{out}/clean")
-
-
-def clean_columns_present(df: DataFrame) -> list[str]:
-    return [c for c in MASTER_COLUMNS + [SOURCE_PATH, SOURCE_LINE] if c in df.columns]

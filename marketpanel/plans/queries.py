@@ -8,17 +8,27 @@ choose have keyword defaults that restrict nothing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.operators import audits, cleaning, clustering, explore, insights, quality, returns
 from marketpanel.schema import MASTER_COLUMNS
+from marketpanel.plans.pipelines import run_analysis, run_build_master, run_clean
+from marketpanel.session import fresh_work_path, stored
 from marketpanel.sources.vendor import VendorTables, master_rows, read_vendor_tables, scanned_files
 
 
 # ---------------------------------------------------------------- shared chains
 
 
+log = logging.getLogger(__name__)
+
+# Brush every cell of the heatmap.
+ALL_CELLS = "all cells"
+
+
 def tables(spark: SparkSession, root: str) -> VendorTables:
     return read_vendor_tables(spark, root)
 
@@ -55,14 +65,19 @@ def tree(spark: SparkSession, root: str, linkage: str = "average") -> clustering
 # ---------------------------------------------------------------- ingest and cleaning
 
 
-def build_master(spark: SparkSession, root: str) -> DataFrame:
+def raw_master(spark: SparkSession, root: str) -> DataFrame:
     """Master table: one row of raw text fields per price line, company and sector attached."""
     return master_with_source(spark, root).select(*MASTER_COLUMNS)
 
 
+def build_master(spark: SparkSession, root: str) -> DataFrame:
+    """Write the master table, sorted, and its summary; returns the stored table."""
+    return run_build_master(tables(spark, root), fresh_work_path(spark, "master")).select(*MASTER_COLUMNS)
+
+
 def coerce_types(spark: SparkSession, root: str) -> DataFrame:
     """Typed master rows; bad values are null and no row is dropped."""
-    return cleaning.coerce_types(build_master(spark, root))
+    return cleaning.coerce_types(raw_master(spark, root))
 
 
 def drop_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -71,29 +86,31 @@ def drop_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct typed rows that pass validation (equal to the clean table)."""
-    return cleaning.clean_columns(bars_with_source(spark, root))
+    """Distinct typed rows that pass validation (equal to the clean table); the log tells how many don't."""
+    distinct = stored(distinct_typed(spark, root), "distinct_rows")
+    log.info("cleaning counts: %s", cleaning.cleaning_counts(distinct).first())
+    return cleaning.clean_columns(cleaning.validate_rows(distinct))
 
 
 def invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine: the rows validation removes, with the first rule each breaks."""
-    return cleaning.invalid_rows(distinct_typed(spark, root)).select(*MASTER_COLUMNS, "reason")
+    return stored(cleaning.invalid_rows(distinct_typed(spark, root)).select(*MASTER_COLUMNS, "reason"), "invalid_rows")
 
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:
-    """The clean, typed daily bar table."""
-    return cleaning.clean_columns(bars_with_source(spark, root))
+    """Write the clean, typed daily bar table with its counts, quarantine and quality report; returns the table."""
+    return cleaning.clean_columns(run_clean(master_with_source(spark, root), fresh_work_path(spark, "clean")))
 
 
 # ---------------------------------------------------------------- quality
 
 
 def missing_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.missing_values(build_master(spark, root))
+    return quality.missing_values(raw_master(spark, root))
 
 
 def missing_values_by_company(spark: SparkSession, root: str) -> DataFrame:
-    return quality.missing_values_by_company(build_master(spark, root))
+    return quality.missing_values_by_company(raw_master(spark, root))
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -153,9 +170,10 @@ def trading_gaps(spark: SparkSession, root: str, min_days: int = 30) -> DataFram
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    master = build_master(spark, root)
-    distinct = distinct_typed(spark, root)
-    return quality.quality_report(master, distinct, cleaning.validate_rows(distinct))
+    """Clean the delivery once, store the report beside the clean table and return it."""
+    out = fresh_work_path(spark, "clean")
+    run_clean(master_with_source(spark, root), out)
+    return spark.read.parquet(f"{out}/quality_report")
 
 
 # ---------------------------------------------------------------- delivery audits
@@ -172,7 +190,7 @@ def schema_drift_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmatched_companies(spark: SparkSession, root: str) -> DataFrame:
-    return audits.unmatched_companies(build_master(spark, root), tables(spark, root).meta)
+    return audits.unmatched_companies(raw_master(spark, root), tables(spark, root).meta)
 
 
 def repeated_metadata_symbols(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +215,10 @@ def sort_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, root: str) -> DataFrame:
-    return explore.preview(master_with_source(spark, root))
+    """The first five master rows; each column's name and type goes to the log."""
+    first = explore.preview(master_with_source(spark, root))
+    log.info("preview columns: %s", ", ".join(f"{name} {kind}" for name, kind in first.dtypes))
+    return first
 
 
 def date_options(spark: SparkSession, root: str) -> DataFrame:
@@ -320,44 +341,67 @@ def _all_cells(clustered: DataFrame) -> DataFrame:
     return clustered.select("row_pos", "col_pos")
 
 
-def selected_companies(spark: SparkSession, root: str, cells=None, previous=()) -> DataFrame:
-    """Companies of the brushed cells; by default the whole heatmap is brushed."""
+def selected_companies(spark: SparkSession, root: str, cells=ALL_CELLS, previous=()) -> DataFrame:
+    """Companies of the brushed cells, by default of the whole heatmap; null or no cells keep ``previous``."""
     clustered = clustered_matrix(spark, root)
-    return explore.selected_companies(clustered, _all_cells(clustered) if cells is None else cells, previous)
+    return explore.selected_companies(clustered, _all_cells(clustered) if cells is ALL_CELLS else cells, previous)
 
 
-def brushed_close_series(spark: SparkSession, root: str, cells=None, previous=()) -> DataFrame:
+def brushed_close_series(spark: SparkSession, root: str, cells=ALL_CELLS, previous=()) -> DataFrame:
     clustered = clustered_matrix(spark, root)
     bars = bars_with_source(spark, root)
-    return explore.brushed_close_series(bars, clustered, _all_cells(clustered) if cells is None else cells, previous)
+    return explore.brushed_close_series(bars, clustered, _all_cells(clustered) if cells is ALL_CELLS else cells, previous)
 
 
 def correlation_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """The correlation page in one table: matrix cells with leaf positions and cluster labels."""
-    from marketpanel.plans.pipelines import correlation_page
+    """The correlation page in one table: matrix cells with leaf positions and cluster labels.
 
-    return correlation_page(bars_with_source(spark, root), k=k)
+    Returns, matrix, tree, labels and leaf order are stored, so that another
+    ``k`` needs only ``pipelines.recut``.
+    """
+    bars = stored(bars_with_source(spark, root), "clean_bars")
+    return run_analysis(bars, fresh_work_path(spark, "analysis"), k=k)
 
 
 # ---------------------------------------------------------------- planned pages
 
 
+def line_returns(bars: DataFrame) -> DataFrame:
+    """Returns by date and company, with every price line counted once."""
+    return returns.returns_pivot(returns.daily_returns(insights.one_row_per_line(bars)))
+
+
 def risk_return(spark: SparkSession, root: str) -> DataFrame:
     bars = bars_with_source(spark, root)
-    return insights.risk_return(returns.daily_returns(bars), quality.company_sector(bars))
+    return insights.risk_return(returns.daily_returns(insights.one_row_per_line(bars)), quality.company_sector(bars))
 
 
 def market_shock(spark: SparkSession, root: str) -> DataFrame:
-    return insights.market_shock(return_cells(spark, root))
+    return insights.market_shock(line_returns(bars_with_source(spark, root)))
 
 
 def sector_rotation(spark: SparkSession, root: str) -> DataFrame:
     bars = bars_with_source(spark, root)
-    cells = returns.returns_pivot(returns.daily_returns(bars))
-    return insights.sector_rotation(cells, quality.company_sector(bars))
+    return insights.sector_rotation(line_returns(bars), quality.company_sector(bars))
 
 
 def sector_treemap(spark: SparkSession, root: str) -> DataFrame:
     bars = bars_with_source(spark, root)
-    return insights.sector_treemap(bars, quality.company_sector(bars))
+    return insights.sector_treemap(insights.one_row_per_line(bars), quality.company_sector(bars))
+
+
+
+def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility of each company's last 20 and 60 daily returns, for a risk chart."""
+    return insights.rolling_volatility(line_returns(bars_with_source(spark, root)))
+
+
+def drawdowns(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's deepest fall of Close from a peak to a later trough."""
+    return insights.drawdowns(bars_with_source(spark, root))
+
 
+def split_adjusted_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Closing prices and returns in which a share split is no crash."""
+    bars = insights.one_row_per_line(bars_with_source(spark, root))
+    return returns.split_adjusted_returns(bars, spark.read.parquet(f"{root.rstrip('/')}/splits.parquet"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library is tuned for; a caller's session keeps its own values.
 RECOMMENDED_CONF = {
@@ -51,3 +51,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the checkpoint root (for one run's scratch data)."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, *name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the checkpoint root and read it back.
+
+    Later steps then start from files: a lost executor costs a re-read, not a
+    recomputation, and the planner knows the table's size.
+    """
+    path = fresh_work_path(df.sparkSession, *name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

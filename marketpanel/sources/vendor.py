@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.functions.parsing import company_from_file_name, header_column_name
@@ -57,34 +57,34 @@ def read_vendor_tables(spark: SparkSession, root: str) -> VendorTables:
 def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Read a real vendor folder into the ``price_files`` and ``price_lines`` shapes.
 
-    Each file is read as whole text (a price file is one company's history, a
-    few hundred kilobytes) and split into numbered lines on the executors. The
-    listing comes from the same read, so paths agree; zero-byte files, which a
-    text reader skips, have no lines and therefore no rows to lose.
+    ``folder`` is the delivery's root, the one that holds ``raw``; paths are
+    relative to it. Every file is listed; those of zero bytes, which Spark does
+    not open, have no write time. Any file is read line by line, so a large one is split over tasks. A file's
+    lines are numbered from 1; where a large file was split, numbers go on from
+    the byte at which the part begins, so they still rise but leave gaps.
     """
-    raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(F.col("_metadata.file_path").alias("full_path"),
-                F.col("_metadata.file_modification_time").alias("modified_at"),
-                "value")
+    inside = "/" + folder.rstrip("/").rsplit("/", 1)[-1] + "/"
+
+    def relative(path: Column) -> Column:
+        below = F.substring(path, F.locate(inside, path) + len(inside), F.length(path))
+        return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    written = listing.select(relative(F.col("path")).alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+    # The names are those that the session holds for its own scan.
+    names = spark.createDataFrame([(f,) for f in listing.inputFiles()], "file string").select(relative(F.col("file")).alias("path"))
+    files = names.join(written, "path", "left").select(
+        "path", F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "modified_at"
     )
-    root = folder.rstrip("/")
-    base_name = root.rsplit("/", 1)[-1]
-    rel = F.regexp_extract(F.col("full_path"), r"(?:^|/)(" + base_name + r"/.*)$", 1)
-    rel = F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
-    files = raw.select(
-        rel.alias("path"),
-        F.regexp_extract(rel, r"([^/]*)$", 1).alias("file_name"),
-        F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),
+    text = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        relative(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("text"),
     )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = (
-        raw.select(rel.alias("path"), F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "text"))
-        .select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "text")
-    )
-    return files, lines
+    first = text.groupBy("path", "block").agg(F.min("row").alias("first"))
+    number = F.col("block") + F.col("row") - F.col("first") + 1
+    return files, text.join(first, ["path", "block"]).select("path", number.alias("line_no"), "text")
 
 
 def read_meta_csv(spark: SparkSession, path: str) -> DataFrame:
