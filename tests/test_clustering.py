@@ -131,6 +131,6 @@ def test_resumes_from_stored_rounds(spark, tmp_path):
     import shutil
 
     for part in ("tree", "nodes", "lift"):
-        shutil.rmtree(f"{store}/{part}")
+        shutil.rmtree(f"{full.path}/{part}")
     again = clustering.linkage_tree(_frame(spark, pairs), "average", store=store)
     assert _merges(again) == first
