@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.parsing import is_missing
-from marketpanel.schema import SOURCE_PATH, STANDARD_HEADER
+from marketpanel.schema import REQUIRED_COLUMNS, SOURCE_PATH, STANDARD_HEADER
 from marketpanel.sources.vendor import data_lines, file_headers
 
 
@@ -91,3 +91,17 @@ def file_audit(scanned: DataFrame, lines: DataFrame, bars: DataFrame) -> DataFra
         F.coalesce("clean_rows", F.lit(0)).cast("long").alias("clean_rows"),
         "first_date", "last_date", "modified_at",
     )
+
+
+def combined_file_check(combined: DataFrame, bars: DataFrame) -> DataFrame:
+    """Distinct valid bars of the combined file that no company file reports alike.
+
+    Bars agree when company, date, the four prices and volume are equal; valid
+    bars have no nulls there. ``reason`` tells what the clean table ``bars``
+    lacks: the company, the date of that company, or only the same values.
+    """
+    alone = combined.select(*REQUIRED_COLUMNS).distinct().join(bars, REQUIRED_COLUMNS, "left_anti")
+    dates = bars.select("Company", "Date").distinct().withColumn("_date", F.lit(True))
+    names = bars.select("Company").distinct().withColumn("_name", F.lit(True))
+    reason = F.when(F.col("_name").isNull(), "no company").when(F.col("_date").isNull(), "no date").otherwise("other values")
+    return alone.join(dates, ["Company", "Date"], "left").join(names, "Company", "left").select(*REQUIRED_COLUMNS, reason.alias("reason"))

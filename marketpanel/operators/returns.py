@@ -236,3 +236,26 @@ def split_adjusted_returns(bars: DataFrame, splits: DataFrame) -> DataFrame:
     prev = with_previous(rows, ["Company"], _order(bars), F.year("Date"), ["Adjusted_Close"])
     change = (F.try_divide("Adjusted_Close", "_prev_Adjusted_Close") - 1.0) * 100.0
     return prev.select("Company", "Date", "Close", "Split_Factor", "Adjusted_Close", change.alias("Adjusted_Return"))
+
+
+def most_shared_pair(cells: DataFrame) -> DataFrame:
+    """The two companies with returns on the most common dates; ties go to the smallest names."""
+    shared = pair_moments(cells).select("company_a", "company_b", "overlap")
+    return shared.orderBy(F.desc("overlap"), "company_a", "company_b").limit(1).select("company_a", "company_b")
+
+
+def rolling_correlation(cells: DataFrame, pair: DataFrame, window: int = MIN_PERIODS) -> DataFrame:
+    """Correlation of a pair's returns over its last ``window`` shared dates, for every shared date.
+
+    ``pair`` has company_a and company_b. Null while there are fewer shared
+    dates than ``window``, and where a company's returns in it are all equal.
+    A name without returns gives no rows.
+    """
+    x = cells.select(F.col("Company").alias("company_a"), "Date", F.col("Daily_Return").alias("x"))
+    y = cells.select(F.col("Company").alias("company_b"), "Date", F.col("Daily_Return").alias("y"))
+    both = x.join(pair, "company_a").join(y, ["company_b", "Date"])
+    last = Window.partitionBy("company_a", "company_b").orderBy("Date").rowsBetween(1 - window, 0)
+    varies = lambda c: F.min(c).over(last) < F.max(c).over(last)
+    ready = (F.count(F.lit(1)).over(last) == window) & varies("x") & varies("y")
+    correlation = F.try_divide(F.covar_pop("x", "y").over(last), F.sqrt(F.var_pop("x").over(last) * F.var_pop("y").over(last)))
+    return both.select("company_a", "company_b", "Date", F.when(ready, correlation).alias("correlation"))

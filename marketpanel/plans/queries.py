@@ -17,7 +17,7 @@ from marketpanel.operators import audits, cleaning, clustering, explore, insight
 from marketpanel.schema import MASTER_COLUMNS
 from marketpanel.plans.pipelines import run_analysis, run_build_master, run_clean
 from marketpanel.session import fresh_work_path, stored
-from marketpanel.sources.vendor import VendorTables, master_rows, read_vendor_tables, scanned_files
+from marketpanel.sources.vendor import VendorTables, combined_rows, master_rows, read_vendor_tables, scanned_files
 
 
 # ---------------------------------------------------------------- shared chains
@@ -207,6 +207,12 @@ def file_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.file_audit(scanned_files(t.files), t.lines, bars_with_source(spark, root))
 
 
+def combined_file_check(spark: SparkSession, root: str) -> DataFrame:
+    """Valid bars of the combined file, which the load skips, that the company files lack or report differently."""
+    bars = stored(bars_with_source(spark, root), "clean_bars")
+    return audits.combined_file_check(cleaning.clean_bars(combined_rows(tables(spark, root))), bars)
+
+
 # ---------------------------------------------------------------- dashboard views
 
 
@@ -390,12 +396,23 @@ def sector_treemap(spark: SparkSession, root: str) -> DataFrame:
     return insights.sector_treemap(insights.one_row_per_line(bars), quality.company_sector(bars))
 
 
-
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Volatility of each company's last 20 and 60 daily returns, for a risk chart."""
     return insights.rolling_volatility(line_returns(bars_with_source(spark, root)))
 
 
+def rolling_correlation(
+    spark: SparkSession, root: str, companies: tuple[str, str] | None = None, window: int = returns.MIN_PERIODS
+) -> DataFrame:
+    """How two companies' co-movement changes; by default of the pair with the most shared dates."""
+    cells = stored(line_returns(bars_with_source(spark, root)), "line_returns")
+    if companies is None:
+        pair = returns.most_shared_pair(cells)
+    else:
+        pair = spark.createDataFrame([tuple(sorted(companies))], "company_a string, company_b string")
+    return returns.rolling_correlation(cells, pair, window)
+
+
 def drawdowns(spark: SparkSession, root: str) -> DataFrame:
     """Each company's deepest fall of Close from a peak to a later trough."""
     return insights.drawdowns(bars_with_source(spark, root))

@@ -54,6 +54,9 @@ HEADER_RENAMES = {"%Deliverble": "Percent_Deliverable"}
 # File names in the vendor folder that are not per-company price files.
 EXCLUDED_FILE_NAMES = ["equity_meta.csv", "MKT100_all.csv"]
 
+# The file that repeats recent lines of the largest companies; its Symbol field names the company.
+COMBINED_FILE = "raw/MKT100_all.csv"
+
 # File stems whose company is listed under another symbol in the metadata.
 COMPANY_ALIASES = {"MM": "M&M"}
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.parsing import company_from_file_name, header_column_name
 from marketpanel.schema import (
+    COMBINED_FILE,
     COMPANY_ALIASES,
     COMPANY_META_SCHEMA,
     EXCLUDED_FILE_NAMES,
@@ -98,31 +99,24 @@ def read_meta_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scanned_files(
-    files: DataFrame,
-    folder: str = PRICE_FOLDER,
-    excluded: Sequence[str] = EXCLUDED_FILE_NAMES,
-    aliases: Mapping[str, str] = COMPANY_ALIASES,
-    extension: str = ".csv",
-) -> DataFrame:
-    """The price files the loader reads, each with its company.
+def is_price_file(
+    path: Column, folder: str = PRICE_FOLDER, excluded: Sequence[str] = EXCLUDED_FILE_NAMES, extension: str = ".csv"
+) -> Column:
+    """Whether a path is one that the loader reads.
 
-    A file is scanned when it sits directly in ``folder`` (no deeper folder),
-    its name ends in ``extension`` (case-sensitive, so ``.CSV`` is skipped) and
-    it is not one of the ``excluded`` names (the metadata and combined files).
-    Company is the name with every ``extension`` removed, then aliased.
+    It sits directly in ``folder`` (no deeper folder), ends in ``extension``
+    (case-sensitive, so ``.CSV`` is skipped) and is not one of the ``excluded``
+    names (the metadata and combined files).
     """
     prefix = folder.rstrip("/") + "/"
-    direct = F.col("path") == F.concat(F.lit(prefix), F.col("file_name"))
-    keep = (
-        direct
-        & ~F.col("file_name").contains("/")
-        & F.col("file_name").endswith(extension)
-        & ~F.col("file_name").isin(list(excluded))
-    )
-    return files.filter(keep).select(
-        "path", "file_name", "modified_at",
-        company_from_file_name(F.col("file_name"), aliases, extension).alias("Company"),
+    name = F.substring(path, F.lit(len(prefix) + 1), F.length(path))
+    return path.startswith(prefix) & ~name.contains("/") & name.endswith(extension) & ~name.isin(list(excluded))
+
+
+def scanned_files(files: DataFrame, aliases: Mapping[str, str] = COMPANY_ALIASES) -> DataFrame:
+    """The price files the loader reads, each with its company: the name without ``.csv``, then aliased."""
+    return files.filter(is_price_file(F.col("path")) & F.col("path").endswith(F.concat(F.lit("/"), "file_name"))).select(
+        "path", "file_name", "modified_at", company_from_file_name(F.col("file_name"), aliases).alias("Company")
     )
 
 
@@ -152,25 +146,29 @@ def header_positions(headers: DataFrame, columns: Sequence[str] = FILE_FIELD_COL
     )
 
 
-def price_rows(
-    scanned: DataFrame, lines: DataFrame, columns: Sequence[str] = FILE_FIELD_COLUMNS
-) -> DataFrame:
-    """Data lines of scanned files as rows of raw text fields, aligned by header name.
+def file_layouts(files: DataFrame, lines: DataFrame, columns: Sequence[str] = FILE_FIELD_COLUMNS) -> DataFrame:
+    """``files`` with the field position of each table column: one small table to join the lines with."""
+    return files.join(header_positions(file_headers(lines), columns), "path")
+
+
+def price_rows(layouts: DataFrame, lines: DataFrame, columns: Sequence[str] = FILE_FIELD_COLUMNS) -> DataFrame:
+    """Data lines of the files in ``layouts`` as rows of raw text fields, aligned by header name.
 
     Files are matched by header name, not position, so the older 14-field
     layout lands in the right columns and a column the file lacks is null.
-    Each row keeps its source path and line number.
+    Each row keeps its source path and line number, and gets the further
+    columns of its file. A file with several layout rows gives each line
+    as many times.
     """
-    positions = header_positions(file_headers(lines), columns)
-    body = data_lines(lines).join(scanned.select("path", "Company"), "path")
-    rows = body.join(positions, "path").withColumn("_fields", F.split(F.col("text"), ",", -1))
+    attached = [c for c in layouts.columns if c != "path" and not c.startswith("_pos_")]
+    rows = data_lines(lines).join(layouts, "path").withColumn("_fields", F.split(F.col("text"), ",", -1))
 
     def field(c: str):
         pos = F.col(f"_pos_{c}")
         return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
 
     return rows.select(
-        "Company",
+        *attached,
         *[field(c).alias(c) for c in columns],
         F.col("path").alias(SOURCE_PATH),
         F.col("line_no").alias(SOURCE_LINE),
@@ -180,7 +178,7 @@ def price_rows(
 def sector_dimension(meta: DataFrame) -> DataFrame:
     """The metadata as ``(Symbol, Sector)``: the industry is used as the sector.
 
-    Repeated symbols are kept, so a price row joins once per metadata row.
+    Repeated symbols are kept, so a file joins once per metadata row.
     """
     return meta.select(F.col("symbol").alias("Symbol"), F.col("industry").alias("Sector"))
 
@@ -198,17 +196,31 @@ def attach_sector(rows: DataFrame, meta: DataFrame) -> DataFrame:
     return joined
 
 
-def master_rows(tables: VendorTables, **scan_options) -> DataFrame:
+def master_rows(tables: VendorTables) -> DataFrame:
     """The master table: one row per data line of each scanned file, as raw text.
 
     Columns are the 17 master columns (Symbol is the Company, whatever the file
     says) plus the source path and line number. Repeated lines stay repeated;
-    header-only and zero-byte files add nothing.
+    header-only and zero-byte files add nothing. Company, sector and field
+    positions are joined per file first, so the lines take part in one join,
+    and only those of scanned files.
     """
-    scanned = scanned_files(tables.files, **scan_options)
-    rows = attach_sector(price_rows(scanned, tables.lines), tables.meta)
-    return rows.select(
-        *[F.col("Company").alias("Symbol") if c == "Symbol" else F.col(c) for c in MASTER_COLUMNS],
-        SOURCE_PATH,
-        SOURCE_LINE,
+    files = attach_sector(scanned_files(tables.files), tables.meta).select("path", "Company", "Sector")
+    lines = tables.lines.filter(is_price_file(F.col("path")))
+    rows = price_rows(file_layouts(files, lines), lines)
+    return rows.withColumn("Symbol", F.col("Company")).select(*MASTER_COLUMNS, SOURCE_PATH, SOURCE_LINE)
+
+
+def combined_rows(tables: VendorTables) -> DataFrame:
+    """The combined file's data lines in the shape of ``master_rows``, without sectors.
+
+    Company is each line's Symbol field, exactly as written.
+    """
+    columns = [*FILE_FIELD_COLUMNS, "Symbol"]
+    lines = tables.lines.filter(F.col("path") == COMBINED_FILE)
+    files = tables.files.filter(F.col("path") == COMBINED_FILE).select("path")
+    # One file has one layout row.
+    rows = price_rows(F.broadcast(file_layouts(files, lines, columns)), lines, columns)
+    return rows.withColumns({"Company": F.col("Symbol"), "Sector": F.lit(None).cast("string")}).select(
+        *MASTER_COLUMNS, SOURCE_PATH, SOURCE_LINE
     )

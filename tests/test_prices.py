@@ -6,9 +6,9 @@ import datetime as dt
 
 import pytest
 
-from marketpanel.operators import clustering, explore, insights, quality, returns
+from marketpanel.operators import audits, cleaning, clustering, explore, insights, quality, returns
 from marketpanel.schema import MASTER_COLUMNS, SOURCE_LINE, SOURCE_PATH
-from marketpanel.sources.vendor import VendorTables, master_rows, read_csv_folder
+from marketpanel.sources.vendor import VendorTables, combined_rows, master_rows, read_csv_folder
 
 HEADER = "Date,Symbol,Series,Prev Close,Open,High,Low,Last,Close,VWAP,Volume,Turnover,Trades,Deliverable Volume,%Deliverble"
 
@@ -108,3 +108,40 @@ def test_no_brushed_cells_keep_the_previous_choice(spark):
     grid = spark.createDataFrame([("a", "b", 0, 1)], "company_a string, company_b string, row_pos int, col_pos int")
     for cells in (None, [], grid.filter("false")):
         assert [tuple(r) for r in explore.selected_companies(grid, cells, ["z", "y", "z"]).orderBy("position").collect()] == [("y", 0), ("z", 1)]
+
+
+def test_bars_that_only_the_combined_file_holds(spark):
+    def line(symbol, date, close):
+        return f"{date},{symbol},EQ,1,2,3,1,2,{close},2,100,250,,50,0.5"
+
+    texts = {
+        "raw/A.csv": [HEADER, line("OLD", "2020-01-01", 2), line("OLD", "2020-01-02", 2)],
+        "raw/MKT100_all.csv": [
+            HEADER, line("A", "2020-01-01", "2.0"), line("A", "2020-01-02", 3), line("A", "2020-01-02", 3), line("A", "2020-01-03", 2),
+            line("a", "2020-01-01", 2), line("A", "2020-01-04", 0), line("A", "04-01-2020", 2), "",
+        ],
+    }
+    files = spark.createDataFrame([(p, p[4:], None) for p in texts], "path string, file_name string, modified_at timestamp_ntz")
+    lines = spark.createDataFrame([(p, i + 1, t) for p in texts for i, t in enumerate(texts[p])], "path string, line_no long, text string")
+    meta = spark.createDataFrame([("A", "X", "A", "EQ", None), ("A", "Y", "A", "EQ", None)], "company_name string, industry string, symbol string, series string, isin_code string")
+    tables = VendorTables(files=files, lines=lines, meta=meta)
+    clean = cleaning.clean_bars(master_rows(tables))
+    assert clean.count() == 4
+    found = audits.combined_file_check(cleaning.clean_bars(combined_rows(tables)), clean).collect()
+    assert sorted((r["Company"], str(r["Date"]), r["Close"], r["reason"]) for r in found) == [
+        ("A", "2020-01-02", 3.0, "other values"), ("A", "2020-01-03", 2.0, "no date"), ("a", "2020-01-01", 2.0, "no company"),
+    ]
+
+
+def test_rolling_correlation_uses_shared_dates_only(spark):
+    a = {0: 1.0, 1: 2.0, 2: 3.0, 3: 9.0, 4: 1.0, 5: 1.0, 6: 1.0}
+    b = {0: 2.0, 1: 4.0, 2: 6.0, 4: 9.0, 5: 1.0, 6: 2.0}
+    rows = [(name, day(i), v) for name, series in (("A", a), ("B", b), ("C", {0: 1.0})) for i, v in series.items()]
+    cells = spark.createDataFrame(rows, "Company string, Date date, Daily_Return double")
+    pair = returns.most_shared_pair(cells)
+    assert [tuple(r) for r in pair.collect()] == [("A", "B")]
+    found = {r["Date"]: r["correlation"] for r in returns.rolling_correlation(cells, pair, 3).collect()}
+    assert sorted(found) == [day(i) for i in (0, 1, 2, 4, 5, 6)]
+    assert found[day(0)] is None and found[day(1)] is None and found[day(6)] is None
+    assert found[day(2)] == pytest.approx(1.0)
+    assert found[day(4)] == pytest.approx(-0.596040, abs=1e-6)
