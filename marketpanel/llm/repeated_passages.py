@@ -151,13 +151,17 @@ def without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
 
 
 def settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Runs that are repeated as a whole (key, first, last), and one of each content that is still open."""
-    twice = runs.groupBy("group").count().filter("count > 1").select("group")
+    """Runs that are repeated as a whole (key, first, last), and one of each content that is still open.
+
+    Counts are stored before they are joined: a join of two plain inputs is
+    one that Spark can split where a common passage fills a group.
+    """
+    twice = stored(runs.groupBy("group").count().filter("count > 1").select("group"), "passages", "repeated_groups")
     runs = stored(runs.join(twice, "group"), "passages", "runs")
     dictionary = runs.groupBy("group", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "place")).alias("at"))
     dictionary = stored(dictionary, "passages", "dictionary")
     whole = runs.join(dictionary.filter("n > 1").select("group", "content"), ["group", "content"]).select("key", "first", "last").distinct()
-    several = dictionary.groupBy("group").count().filter("count > 1").select("group")
+    several = stored(dictionary.groupBy("group").count().filter("count > 1").select("group"), "passages", "open_groups")
     return whole, dictionary.join(several, "group").select("at.key", F.struct("group", "at.first", "at.last", "at.place").alias("run"))
 
 
