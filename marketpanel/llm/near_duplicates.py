@@ -208,7 +208,8 @@ def group_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     linkable = texts.filter("n_shingles > 0")
     links = confirmed(candidate_pairs(linkable), linkable, d.select("key", "text"))
     groups = stored(linkable.join(components(links), "key", "left").select("key", "least_id", "n_shingles", F.coalesce("component", "key").alias("component")), "forest", "groups")
-    least = groups.groupBy("component").agg(F.min("least_id").alias("smallest"))
+    # Stored before the join, so that Spark can split it where one component holds many texts.
+    least = stored(groups.groupBy("component").agg(F.min("least_id").alias("smallest")), "forest", "smallest")
     result = groups.join(least, "component").select("key", "n_shingles", "smallest")
 
     carried = [] if row is None else [row.alias("row")]
