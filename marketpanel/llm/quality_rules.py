@@ -96,7 +96,7 @@ def fit_cells(rows: DataFrame) -> DataFrame:
     """Mean and Cholesky root of the covariance of each cell's rows, with the least deviations added."""
     names = list(STATISTICS)
     pairs = [(x, y) for i, x in enumerate(names) for y in names[: i + 1]]
-    # Salted sums first: a cell may hold a third of all rows.
+    # Each task sums its own rows before the shuffle, so a large cell sends no more than a small one.
     f = rows.groupBy("cell").agg(
         *[F.avg(x).alias(f"mean_{x}") for x in names],
         *[F.covar_pop(x, y).alias(f"cov_{x}_{y}") for x, y in pairs],
