@@ -15,19 +15,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from marketpanel.operators import cleaning, clustering, quality, returns
-from marketpanel.schema import ANALYSIS_COLUMNS, MASTER_COLUMNS, SOURCE_LINE, SOURCE_PATH
-from marketpanel.session import work_path
-from marketpanel.sources.vendor import VendorTables, master_rows, read_vendor_tables
+from marketpanel.operators import audits, cleaning, clustering, quality, returns
+from marketpanel.schema import ANALYSIS_COLUMNS, CLEAN_SCHEMA, MASTER_COLUMNS, META_FILE, SOURCE_LINE, SOURCE_PATH
+from marketpanel.session import stored, work_path
+from marketpanel.sources.vendor import CSV_FORMAT, VendorTables, master_rows, read_csv, read_csv_folder, read_meta_csv, read_vendor_tables, scanned_files
 
 PAGE_COLUMNS = ["company_a", "company_b", "correlation", "overlap", "row_pos", "col_pos", "cluster_a", "cluster_b"]
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header (a folder of part files)."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Overwrite ``path`` with ``df`` as CSV with a header (a folder of part files).
+
+    White space is kept, and empty text is quoted to tell it from null;
+    ``read_csv`` gives the same rows back.
+    """
+    df.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -242,3 +247,21 @@ def full_refresh(spark: SparkSession, root: str, out: str | None = None, k: int
         run_analysis(_read(spark, f"{out}/clean"), f"{out}/analysis", k=k)
         _mark(spark, out, "analysis", t3)
     return _read(spark, analysis_paths(f"{out}/analysis").page)
+
+
+def csv_folder_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Load a vendor folder of CSV files and save its master and clean tables as CSV.
+
+    ``folder`` holds ``raw`` with the price files and the metadata file.
+    Replaces ``master``, ``clean`` and ``files_without_rows`` below ``out``;
+    the last names the price files that hold no data. Returns the clean table
+    as read back from its CSV.
+    """
+    files, lines = read_csv_folder(spark, folder)
+    files, lines = stored(files, "csv_folder", "files"), stored(lines, "csv_folder", "lines")
+    tables = VendorTables(files=files, lines=lines, meta=read_meta_csv(spark, f"{folder.rstrip('/')}/{META_FILE}"))
+    write_csv(audits.empty_source_audit(scanned_files(files), lines), f"{out}/files_without_rows")
+    master = stored(master_rows(tables), "csv_folder", "master")
+    write_csv(master.select(*MASTER_COLUMNS), f"{out}/master")
+    write_csv(cleaning.clean_columns(cleaning.clean_bars(master)), f"{out}/clean")
+    return read_csv(spark, f"{out}/clean", CLEAN_SCHEMA)

@@ -57,6 +57,9 @@ EXCLUDED_FILE_NAMES = ["equity_meta.csv", "MKT100_all.csv"]
 # The file that repeats recent lines of the largest companies; its Symbol field names the company.
 COMBINED_FILE = "raw/MKT100_all.csv"
 
+# The company metadata file, below the delivery's root.
+META_FILE = "raw/equity_meta.csv"
+
 # File stems whose company is listed under another symbol in the metadata.
 COMPANY_ALIASES = {"MM": "M&M"}
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketpanel.functions.parsing import company_from_file_name, header_column_name
 from marketpanel.schema import (
@@ -32,6 +33,8 @@ from marketpanel.schema import (
     SOURCE_PATH,
 )
 
+CSV_FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 @dataclass(frozen=True)
 class VendorTables:
@@ -88,15 +91,18 @@ def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return files, text.join(first, ["path", "block"]).select("path", number.alias("line_no"), "text")
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV with a header: an empty field is null, a quoted empty one is empty text."""
+    # Spark reads text equal to nullValue as null, so it is one that no field of a line can hold.
+    reader = spark.read.schema(schema).options(**CSV_FORMAT, nullValue="\n", enforceSchema="false")
+    return reader.csv(path)
+
+
 def read_meta_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the metadata CSV with all five columns as text (no type inference)."""
     header_names = ["Company Name", "Industry", "Symbol", "Series", "ISIN Code"]
-    raw = spark.read.option("header", "true").option("enforceSchema", "false").schema(
-        ", ".join(f"`{h}` string" for h in header_names)
-    ).csv(path)
-    return raw.select(
-        *[F.col(f"`{h}`").alias(f.name) for h, f in zip(header_names, COMPANY_META_SCHEMA.fields)]
-    )
+    raw = read_csv(spark, path, T.StructType([T.StructField(h, T.StringType()) for h in header_names]))
+    return raw.toDF(*COMPANY_META_SCHEMA.fieldNames())
 
 
 def is_price_file(

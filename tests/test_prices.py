@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from marketpanel.operators import audits, cleaning, clustering, explore, insights, quality, returns
+from marketpanel.plans import pipelines
 from marketpanel.schema import MASTER_COLUMNS, SOURCE_LINE, SOURCE_PATH
 from marketpanel.sources.vendor import VendorTables, combined_rows, master_rows, read_csv_folder
 
@@ -145,3 +146,26 @@ def test_rolling_correlation_uses_shared_dates_only(spark):
     assert found[day(0)] is None and found[day(1)] is None and found[day(6)] is None
     assert found[day(2)] == pytest.approx(1.0)
     assert found[day(4)] == pytest.approx(-0.596040, abs=1e-6)
+
+
+def test_csv_tables_read_back_unchanged(spark, tmp_path):
+    rows = [(None, 0.1 + 0.2), ("", 1e16), (" a, b ", None), ('say "x"', -0.0), ("back\\", 5e-324)]
+    df = spark.createDataFrame(rows, "name string, value double")
+    for _ in range(2):
+        pipelines.write_csv(df, str(tmp_path / "t"))
+    assert sorted(map(repr, pipelines.read_csv(spark, str(tmp_path / "t"), df.schema).collect())) == sorted(map(repr, df.collect()))
+
+
+def test_csv_folder_is_cleaned_and_saved(spark, tmp_path):
+    raw = tmp_path / "feed" / "raw"
+    raw.mkdir(parents=True)
+    line = "2020-01-01,OLD,EQ,1,2,3,1,2,2.5,2,100,250,,50,0.5"
+    (raw / "A&B.csv").write_text(f"{HEADER}\n{line}\n{line}\n{line.replace('2020-01-01', 'never')}\n")
+    (raw / "ONLYHEAD.csv").write_text(HEADER + "\n")
+    (raw / "ZERO.csv").write_text("")
+    (raw / "equity_meta.csv").write_text('Company Name,Industry,Symbol,Series,ISIN Code\n"A, B",OIL,A&B,EQ,\n')
+    found = pipelines.csv_folder_refresh(spark, str(tmp_path / "feed"), str(tmp_path / "out")).collect()
+    assert [(r["Company"], r["Sector"], r["Date"], r["Close"], r["Trades"]) for r in found] == [("A&B", "OIL", dt.date(2020, 1, 1), 2.5, None)]
+    without = spark.read.option("header", "true").csv(str(tmp_path / "out" / "files_without_rows")).collect()
+    assert sorted(r["file_name"] for r in without) == ["ONLYHEAD.csv", "ZERO.csv"]
+    assert spark.read.option("header", "true").csv(str(tmp_path / "out" / "master")).count() == 3
