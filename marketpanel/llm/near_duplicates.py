@@ -8,6 +8,11 @@ its deeper prefixes are regions too. Candidates are the neighbours with the
 longest common prefix in each sorted order, and each region's most central
 text, which links groups whose members resemble one original more than each
 other. Every candidate is confirmed on the full shingle sets.
+
+Where many texts share most of their shingles, as pages of one template do, a
+text's neighbours need not be its duplicates. The groups of the forest are
+therefore completed by a join that misses no pair: similar texts always share
+one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +35,8 @@ DEPTH = 3
 DEEPER = (5, 8)
 ORDER = max(DEEPER)  # hashes by which a tree is sorted
 PARTS = 4
+SAMPLE = 16  # one text in so many is read to learn which shingles are common
+COMMON = 2**20  # most shingles that are told apart by how common they are
 MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=WORD)) | WORD(1)
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -64,14 +71,31 @@ def signature(shingles: np.ndarray) -> bytes:
     return least.astype(">u4").tobytes()
 
 
-@F.arrow_udf(T.StructType().add("n_shingles", T.LongType()).add("signature", T.BinaryType()))
-def signed(texts: pa.Array) -> pa.Array:
-    rows = []
-    for text in texts:
-        shingles = shingle_set((text.as_py() or "").encode())
-        rows.append((len(shingles), signature(shingles) if len(shingles) else None))
-    n, signatures = zip(*rows) if rows else ((), ())
-    return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(signatures, pa.binary())], ["n_shingles", "signature"])
+def rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first quarter of a set, and one more, by how common its shingles are and then by hash."""
+    size = len(shingles) // 4 + 1
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        shingles = shingles[np.argsort(np.where(common[at] == shingles, counts[at], 0), kind="stable")]
+    return shingles[:size]
+
+
+def signed(text: Column, common: np.ndarray, counts: np.ndarray) -> Column:
+    """Number of shingles, signature and rarest shingles of a text."""
+
+    @F.arrow_udf("n_shingles bigint, signature binary, rare array<bigint>")
+    def sign(texts: pa.Array) -> pa.Array:
+        rows = []
+        for value in texts:
+            shingles = shingle_set((value.as_py() or "").encode())
+            rows.append((len(shingles), signature(shingles), rarest(shingles, common, counts)) if len(shingles) else (0, None, shingles))
+        n, signatures, rare = zip(*rows) if rows else ((), (), ())
+        ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
+        values = np.concatenate([np.zeros(0, WORD), *rare]).view(np.int64)
+        columns = [pa.array(n, pa.int64()), pa.array(signatures, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "signature", "rare"])
+
+    return sign(text)
 
 
 @F.arrow_udf(T.BinaryType())
@@ -81,9 +105,9 @@ def shingles_of(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.BooleanType())
 def look_alike(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether signatures agree in 54% of the places: true for all but one in 10,000 pairs with a similarity of 0.75."""
+    """Whether signatures agree in 40% of the places: true for all but one in 500 million pairs with a similarity of 0.75."""
     rows = [np.frombuffer(b"".join(x.as_py() for x in side), np.uint32).reshape(-1, HASHES) for side in (a, b)]
-    return pa.array((rows[0] == rows[1]).mean(axis=1) >= 0.54)
+    return pa.array((rows[0] == rows[1]).mean(axis=1) >= 0.4)
 
 
 @F.arrow_udf(T.BooleanType())
@@ -149,6 +173,56 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that a sample of the texts repeats, sorted, and their counts; ``docs`` has key and text.
+
+    They only order the shingles of a text. Any order gives the same pairs; one
+    by true counts gives the fewest candidates.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set((t.as_py() or "").encode()) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, WORD), *sets]).view(np.int64))], ["shingle"])
+
+    sample = docs.filter(F.pmod(F.xxhash64("key"), F.lit(SAMPLE)) == 0).groupBy("key").agg(F.first("text").alias("text"))
+    repeated = sample.select("text").mapInArrow(explode, "shingle bigint").groupBy("shingle").count().filter("count > 2")
+    repeated = stored(repeated, "forest", "common")
+    total = repeated.agg(F.sum("count")).first()[0] or 0
+    found = repeated.filter(F.col("count") * COMMON >= total).toArrow()
+    shingles, counts = found["shingle"].to_numpy().view(WORD), found["count"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], counts[order]
+
+
+def missing_pairs(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of texts in different groups that can be similar by the places of a shared shingle.
+
+    ``texts`` has key, n_shingles and rare; ``groups`` has key and component.
+    Similar sets of m and n shingles share at least 3/7 of m + n. All that they
+    share stands, in either order, from the first shared shingle on, so each
+    set has as many ``left`` from there. This also means that one of the two
+    has 6/7 of its own size left: its ``spare`` is not negative.
+    """
+    places = texts.select(F.xxhash64("key").alias("text"), "n_shingles", F.posexplode("rare").alias("place", "shingle"))
+    places = places.select("shingle", "text", F.col("n_shingles").cast("int").alias("n"), (F.col("n_shingles") - F.col("place")).cast("int").alias("left"))
+    spare = F.col("left").cast("long") * 7 - F.col("n").cast("long") * 6
+    same = Window.partitionBy("shingle")
+    shared = places.withColumns({"texts": F.count("*").over(same), "most": F.max(spare).over(same)}).filter("texts > 1 and most >= 0")
+    shared = stored(shared.select("shingle", "text", "n", "left"), "forest", "shared")
+    named = groups.select(F.xxhash64("key").alias("text"), "key", "component")
+    shared = stored(shared.join(named, "text").select("shingle", "key", "component", "n", "left", spare.alias("spare")), "forest", "places")
+
+    # Groups meet before their texts do, so that a large group is never paired with itself.
+    of = shared.groupBy("shingle", "component").agg(F.max("spare").alias("spare"))
+    other = of.select("shingle", F.col("component").alias("other"), F.col("spare").alias("other_spare"))
+    meet = of.filter("spare >= 0").join(other, "shingle").filter("component != other and spare + other_spare >= 0").select("shingle", "component", "other")
+    a = shared.filter("spare >= 0").select("shingle", "component", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"))
+    b = shared.select("shingle", F.col("component").alias("other"), F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"))
+    pairs = meet.join(a, ["shingle", "component"]).join(b, ["shingle", "other"]).filter("7L * least(left_a, left_b) >= 3L * (n_a + n_b)")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
     """The candidate pairs whose full shingle sets are similar; ``docs`` has key and text."""
     s = texts.select("key", "signature", "n_shingles")
@@ -202,12 +276,19 @@ def group_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     other columns are ignored.
     """
     d = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), text_key(F.col(text_column)).alias("key"))
-    counted = d.select("id", "key", signed("text").alias("s"))
+    counted = d.select("id", "key", signed(F.col("text"), *common_shingles(d)).alias("s"))
     texts = counted.groupBy("key").agg(F.min("id").alias("least_id"), F.first("s").alias("s"))
     texts = stored(texts.select("key", "least_id", "s.*"), "forest", "texts")
     linkable = texts.filter("n_shingles > 0")
     links = confirmed(candidate_pairs(linkable), linkable, d.select("key", "text"))
-    groups = stored(linkable.join(components(links), "key", "left").select("key", "least_id", "n_shingles", F.coalesce("component", "key").alias("component")), "forest", "groups")
+    groups = linkable.join(components(links), "key", "left").select("key", "least_id", "n_shingles", F.coalesce("component", "key").alias("component"))
+    groups = stored(groups, "forest", "groups")
+    links = confirmed(missing_pairs(linkable, groups), linkable, d.select("key", "text"))
+    of = lambda side: groups.select(F.col("key").alias(side), F.col("component").alias(f"group_{side}"))
+    links = links.join(of("a"), "a").join(of("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
+    merged = components(links).select(F.col("key").alias("component"), F.col("component").alias("into"))
+    groups = groups.join(merged, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
+    groups = stored(groups, "forest", "groups")
     # Stored before the join, so that Spark can split it where one component holds many texts.
     least = stored(groups.groupBy("component").agg(F.min("least_id").alias("smallest")), "forest", "smallest")
     result = groups.join(least, "component").select("key", "n_shingles", "smallest")

@@ -97,6 +97,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [found[i]["first"] for i in range(len(texts))] == [i == x for i, x in enumerate(least)]
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    rng = random.Random(8)
+    template, texts = sentence(rng, 104), []
+    for _ in range(400):  # two pages share 0.80 of their shingles if their own parts start alike, else 0.74
+        start = sentence(rng, 5)
+        texts += [f"{template} {start} {sentence(rng, 13)}" for _ in range(2)]
+    sets = list(map(shingles, texts))
+    alike = {(j, i) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 75 * len(a | b)}
+    assert alike == {(i, i + 1) for i in range(0, 800, 2)}
+    found = by_id(near_duplicates.group_duplicates(documents(spark, texts)))
+    assert [found[i]["component"] for i in range(800)] == [i - i % 2 for i in range(800)]
+
+
 def test_grades_hold_on_unseen_texts(spark):
     rng = random.Random(3)
     marks = ["vile nasty", "dull bland", "fine lucid"]
