@@ -110,6 +110,18 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert [found[i]["component"] for i in range(800)] == [i - i % 2 for i in range(800)]
 
 
+def test_near_duplicates_meet_across_partitions(spark):
+    rng = random.Random(11)
+    text = sentence(rng, 100)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")  # more than the two texts have rows in the forest
+    try:
+        found = by_id(near_duplicates.group_duplicates(documents(spark, [text, f"{text} {sentence(rng, 5)}"])))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [found[i]["component"] for i in range(2)] == [0, 0]
+
+
 def test_grades_hold_on_unseen_texts(spark):
     rng = random.Random(3)
     marks = ["vile nasty", "dull bland", "fine lucid"]
