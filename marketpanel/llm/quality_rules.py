@@ -22,6 +22,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_upper", "n_lines", "n_dup_lin
 STATISTICS = {"word_length": 0.5, "symbols": 0.04, "upper_case": 0.08, "dup_lines": 0.25, "repeats": 0.2}
 # Median of the chi-squared distribution with one degree of freedom per statistic.
 CHI2_MEDIAN = 4.351
+PARTS = 16  # tasks over which the rows of one cell or origin are dealt in a join
 
 
 def characters_of(text: Column, character_class: str) -> Column:
@@ -79,10 +80,16 @@ def statistic_vector() -> list[Column]:
     ]
 
 
+def with_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Join to every row what is known of its cell or origin; ``part`` keeps a large one from meeting in one task."""
+    parts = known.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    return rows.join(parts, [key, "part"], "left")
+
+
 def with_distance(rows: DataFrame, fits: DataFrame) -> DataFrame:
     """Squared Mahalanobis distance of each row from the fit of its cell, by forward substitution."""
     names = list(STATISTICS)
-    d = rows.join(fits, "cell", "left")
+    d = with_known(rows, fits, "cell")
     for i, x in enumerate(names):
         rest = F.col(x) - F.col(f"mean_{x}")
         for y in names[:i]:
@@ -121,11 +128,11 @@ def robust_fits(rows: DataFrame, steps: int, core: float) -> DataFrame:
     names = list(STATISTICS)
     medians = rows.groupBy("cell").agg(*[F.percentile_approx(x, 0.5).alias(f"median_{x}") for x in names])
     off = sum((F.pow((F.col(x) - F.col(f"median_{x}")) / s, 2) for x, s in STATISTICS.items()), F.lit(0.0))
-    near = rows.join(medians, "cell").select(*rows.columns, off.alias("distance"))
+    near = with_known(rows, medians, "cell").select(*rows.columns, off.alias("distance"))
     fits = None
     for step in range(steps):
         bound = stored(near.groupBy("cell").agg(F.percentile_approx("distance", core).alias("bound")), "quality", "bounds")
-        closest = near.join(bound, "cell").filter("distance <= bound")
+        closest = with_known(near, bound, "cell").filter("distance <= bound")
         fits = stored(fit_cells(closest).withColumn("scale", F.lit(1.0)), "quality", "fits")
         near = with_distance(rows, fits)
     middle = near.groupBy("cell").agg(F.percentile_approx("distance", 0.5).alias("middle"))
@@ -140,32 +147,38 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``max_repeat_percent`` percent of the words in 3-word windows that occur
     twice. ``kept``: not failed, and a squared robust distance of at most
     ``far``. A language and source with fewer than ``min_rows`` documents that
-    pass is judged with its whole language, a language with fewer with the
-    whole table, and a table with fewer by the fixed limits alone. Null languages and sources are groups of their own;
-    a null or empty text has no words and fails. One result for each input
-    row, repeated ones too. ``row`` is carried along if given; other columns
-    are ignored.
+    pass is judged by all that pass in its language, a language with fewer by
+    all of the table, and a table with fewer by the fixed limits alone. Null
+    languages and sources are groups of their own; a null or empty text has no
+    words and fails. One result for each input row, repeated ones too. ``row``
+    is carried along if given; other columns are ignored.
     """
     keep = [F.col(id_column).alias("id"), F.struct(F.col(lang_column).alias("lang"), F.col(source_column).alias("source")).alias("origin")]
     if row is not None:
         keep.append(row.alias("row"))
     d = text_statistics(docs, keep, F.col(text_column))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent)
-    d = stored(d.withColumn("base_failed", failed).select("*", *statistic_vector()), "quality", "statistics")
+    d = stored(d.withColumn("base_failed", failed).select("*", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int").alias("part"), *statistic_vector()), "quality", "statistics")
 
-    usual = d.filter("not base_failed").select("origin", *STATISTICS)
+    usual = d.filter("not base_failed").select("origin", "part", *STATISTICS)
     sizes = stored(usual.groupBy("origin").count(), "quality", "sizes")
     langs = sizes.groupBy("origin.lang").agg(F.sum("count").alias("in_lang")).select(F.struct("lang").alias("of"), "in_lang")
     total = sizes.agg(F.sum("count")).first()[0] or 0
     pooled = F.when(F.col("count") >= min_rows, 0).when(F.col("in_lang") >= min_rows, 1).otherwise(2)
-    cell = F.struct(
-        pooled.alias("pooled"),
-        F.when(pooled < 2, F.col("origin.lang")).alias("lang"),
-        F.when(pooled < 1, F.col("origin.source")).alias("source"),
+    # Level 0 is one language and source, 1 a language, 2 the table.
+    cell = lambda level: F.struct(
+        F.lit(level).alias("level"),
+        F.when(F.lit(level < 2), F.col("origin.lang")).alias("lang"),
+        F.when(F.lit(level < 1), F.col("origin.source")).alias("source"),
     )
-    cells = sizes.withColumn("of", F.struct("origin.lang")).join(langs, "of").select("origin", cell.alias("cell"))
+    own = F.when(pooled == 0, cell(0)).when(pooled == 1, cell(1)).otherwise(cell(2))
+    cells = sizes.withColumn("of", F.struct("origin.lang")).join(langs, "of").select("origin", own.alias("cell"))
     cells = stored(cells.filter(F.lit(total >= min_rows)), "quality", "cells")
-    fits = robust_fits(usual.join(cells, "origin").select("cell", *STATISTICS), steps, core)
-    judged = with_distance(d.join(cells, "origin", "left"), fits)
+    # A document counts in every cell that it belongs to and some origin is judged by.
+    member = sizes.select("origin", F.explode(F.array(*map(cell, range(3)))).alias("cell"))
+    member = member.join(cells.select("cell").distinct(), "cell").groupBy("origin").agg(F.collect_list("cell").alias("cells"))
+    member = stored(member, "quality", "members")
+    fits = robust_fits(with_known(usual, member, "origin").select("part", F.explode("cells").alias("cell"), *STATISTICS), steps, core)
+    judged = with_distance(with_known(d, cells, "origin"), fits)
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= far)
     return judged.withColumn("kept", kept)

@@ -172,6 +172,16 @@ def test_quality_counts_and_outliers(spark):
     assert {i for i in found if not found[i]["kept"]} == set(range(300, 305))
 
 
+def test_rare_sources_are_judged_by_their_language(spark):
+    rng = random.Random(9)
+    junk = lambda: " | ".join(sentence(rng, 100).split())
+    rows = [(i, sentence(rng, 100), "en", "large") for i in range(250)]
+    rows += [(250 + i, junk(), *origin) for i, origin in enumerate([("en", "rare")] * 3 + [("xx", "large")] * 3 + [(None, None)])]
+    rows += [(257, sentence(rng, 100), "en", "rare"), (258, sentence(rng, 100), "xx", None)]
+    found = by_id(quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert {i for i in found if not found[i]["kept"]} == set(range(250, 257)) and len(found) == 259
+
+
 def test_longest_rule_wins(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/fr/", "allow"), ("a.com", "/fr/", "block"), ("", "/x", "block")]
     urls = [None, "no scheme", "http://Example.ORG/es/1?q#f", "http://www.example.org/en", "http://badexample.org/es/", "http://b.com/fr/", "http://z.a.com/fr/", "http://org", "ftp://net/xy", "http://b.net/y"]
