@@ -148,10 +148,10 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     twice. ``kept``: not failed, and a squared robust distance of at most
     ``far``. A language and source with fewer than ``min_rows`` documents that
     pass is judged by all that pass in its language, a language with fewer by
-    all of the table, and a table with fewer by the fixed limits alone. Null
-    languages and sources are groups of their own; a null or empty text has no
-    words and fails. One result for each input row, repeated ones too. ``row``
-    is carried along if given; other columns are ignored.
+    all of the table, however few. Null languages and sources are groups of
+    their own; a null or empty text has no words and fails. One result for each
+    input row, repeated ones too. ``row`` is carried along if given; other
+    columns are ignored.
     """
     keep = [F.col(id_column).alias("id"), F.struct(F.col(lang_column).alias("lang"), F.col(source_column).alias("source")).alias("origin")]
     if row is not None:
@@ -163,7 +163,6 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     usual = d.filter("not base_failed").select("origin", "part", *STATISTICS)
     sizes = stored(usual.groupBy("origin").count(), "quality", "sizes")
     langs = sizes.groupBy("origin.lang").agg(F.sum("count").alias("in_lang")).select(F.struct("lang").alias("of"), "in_lang")
-    total = sizes.agg(F.sum("count")).first()[0] or 0
     pooled = F.when(F.col("count") >= min_rows, 0).when(F.col("in_lang") >= min_rows, 1).otherwise(2)
     # Level 0 is one language and source, 1 a language, 2 the table.
     cell = lambda level: F.struct(
@@ -173,7 +172,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     own = F.when(pooled == 0, cell(0)).when(pooled == 1, cell(1)).otherwise(cell(2))
     cells = sizes.withColumn("of", F.struct("origin.lang")).join(langs, "of").select("origin", own.alias("cell"))
-    cells = stored(cells.filter(F.lit(total >= min_rows)), "quality", "cells")
+    cells = stored(cells, "quality", "cells")
     # A document counts in every cell that it belongs to and some origin is judged by.
     member = sizes.select("origin", F.explode(F.array(*map(cell, range(3)))).alias("cell"))
     member = member.join(cells.select("cell").distinct(), "cell").groupBy("origin").agg(F.collect_list("cell").alias("cells"))

@@ -182,6 +182,13 @@ def test_rare_sources_are_judged_by_their_language(spark):
     assert {i for i in found if not found[i]["kept"]} == set(range(250, 257)) and len(found) == 259
 
 
+def test_outliers_of_a_small_table_are_rejected(spark):
+    rng = random.Random(10)
+    texts = [sentence(rng, 100) for _ in range(40)] + [" | ".join(sentence(rng, 100).split())]
+    found = by_id(quality_rules.judge_quality(documents(spark, texts)))
+    assert [i for i in found if not found[i]["kept"]] == [40]
+
+
 def test_longest_rule_wins(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/fr/", "allow"), ("a.com", "/fr/", "block"), ("", "/x", "block")]
     urls = [None, "no scheme", "http://Example.ORG/es/1?q#f", "http://www.example.org/en", "http://badexample.org/es/", "http://b.com/fr/", "http://z.a.com/fr/", "http://org", "ftp://net/xy", "http://b.net/y"]
