@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.operators.ordering import with_position
+from marketpanel.operators.ordering import with_position, with_rank
 from marketpanel.schema import MASTER_COLUMNS, SOURCE_LINE, SOURCE_PATH
 
 DateLike = str | dt.date | None
@@ -46,7 +46,7 @@ def sort_bars(bars: DataFrame) -> DataFrame:
 def preview(master: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` master rows in sorted order (Date compared as text), with ``position``."""
     top = master.orderBy(*_sort_orders(master)).limit(n)
-    ranked = with_position(top, _sort_columns(master), "position", partitions=1, nulls_last=_NULLS_LAST)
+    ranked = with_rank(top, _sort_orders(master), "position")
     return ranked.select(*MASTER_COLUMNS, F.col("position").cast("int").alias("position"))
 
 
@@ -61,7 +61,7 @@ def date_options(bars: DataFrame) -> DataFrame:
     """The distinct trading dates with label ``03-Jan-2000``, ISO value, position and default flags."""
     dates = bars.select("Date").filter(F.col("Date").isNotNull()).distinct()
     bounds = dates.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi")).first()
-    ranked = with_position(dates, ["Date"], "position", small=True)
+    ranked = with_position(dates, ["Date"], "position")
     return ranked.select(
         "Date",
         F.date_format("Date", "dd-MMM-yyyy").alias("label"),
@@ -80,7 +80,7 @@ def category_options(bars: DataFrame) -> DataFrame:
     companies = bars.select(F.lit("company").alias("kind"), F.col("Company").alias("value")).filter(
         F.col("value").isNotNull()
     ).distinct()
-    ranked = with_position(sectors.unionByName(companies), ["value"], "position", partition_by=["kind"], small=True)
+    ranked = with_position(sectors.unionByName(companies), ["value"], "position", partition_by=["kind"])
     return ranked.select("kind", "value", F.col("position").cast("int").alias("position"))
 
 
@@ -150,7 +150,7 @@ def selected_companies(
     else:
         hit = clustered.join(brushed.distinct(), ["row_pos", "col_pos"], "left_semi")
         names = hit.select(F.explode(F.array("company_a", "company_b")).alias("Company")).distinct()
-    ranked = with_position(names, ["Company"], "position", small=True)
+    ranked = with_position(names, ["Company"], "position")
     return ranked.select("Company", F.col("position").cast("int").alias("position"))
 
 

@@ -7,8 +7,8 @@ Two patterns recur across the reports:
 
 A plain ``row_number()`` over an unpartitioned window, or a ``lag`` over a
 window partitioned only by company, sends a whole table or a whole company to
-one task. The helpers here split the work: positions come from a range
-partitioning plus per-partition offsets, and lags are taken inside bounded
+one task. The helpers here split the work: positions come from rows stored in
+sorted ranges plus the offset of each range, and lags are taken inside bounded
 buckets (a year, a block of lines) and stitched across bucket borders from a
 one-row-per-bucket summary.
 """
@@ -16,10 +16,14 @@ one-row-per-bucket summary.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpanel.session import stored
+
 ColumnLike = str | Column
 
 
@@ -27,90 +31,43 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def _encoded_key(order: Sequence[ColumnLike], nulls_last: Sequence[str]) -> Column:
-    """One struct whose natural (ascending) order is the wanted order."""
-    fields = []
-    for i, c in enumerate(order):
-        col = _col(c)
-        if isinstance(c, str) and c in nulls_last:
-            fields.append(col.isNull().alias(f"n{i}"))
-        fields.append(col.alias(f"k{i}"))
-    return F.struct(*fields)
-
-
-def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of ``bounds[lo:hi]`` (sorted) that are <= key, plus ``lo``: a binary search tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key >= bounds[mid], _bucket_of(key, bounds, mid + 1, hi)).otherwise(_bucket_of(key, bounds, lo, mid))
-
-
 def with_position(
     df: DataFrame,
     order: Sequence[ColumnLike],
     name: str = "position",
     partition_by: Sequence[str] = (),
-    partitions: int | None = None,
     nulls_last: Sequence[str] = (),
-    small: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 0-based rank of each row in ascending ``order`` (within ``partition_by``).
 
-    ``order`` must be a total order on the rows (ties broken by the caller);
-    columns listed in ``nulls_last`` sort their nulls last, others first.
-    Ranks must not depend on which task saw which row, so the rows are split
-    into ranges by explicit bounds: a small sample of keys is sorted once and
-    cut into ``partitions`` ranges, and every row finds its range by a binary
-    search over those bounds - a pure function of the row. Each range is
-    numbered in its own task and shifted by the row counts of the earlier
-    ranges (one row per range, broadcast). With ``partitions=1`` the rows are
-    numbered in one task, for inputs bounded by construction (a top-k).
-    ``small`` marks a table of one row per company, date or category: it is
-    cached so the sampling pass and the numbering read it once.
+    ``order`` must be a total order on the rows; rows that tie in all of it are
+    numbered in any order. Nulls sort first, but last in the columns listed in
+    ``nulls_last``. The rows are sorted by range and stored once with the number
+    of their range and their row in it, so the ranks don't change when a task
+    runs again. Each range is then shifted by the rows of the ranges before it.
     """
-    n = partitions or max(2, _partitions(df))
-    keys = [_col(c) for c in partition_by] + list(order)
-    key = _encoded_key(keys, nulls_last)
-    keyed = df.withColumn("_key", key)
-    if small:
-        keyed = keyed.cache()
-    if n <= 1:
-        w = Window.orderBy("_key")
-        ranked = keyed.withColumn("_global", F.row_number().over(w) - 1)
-    else:
-        total = keyed.count()
-        fraction = min(1.0, 64.0 * n / max(total, 1))
-        sample = [r["_key"] for r in keyed.select("_key").sample(False, fraction, seed=17).orderBy("_key").collect()]
-        key_type = keyed.schema["_key"].dataType
-        picks = sorted({min(len(sample) - 1, (i * len(sample)) // n) for i in range(1, n)}) if sample else []
-        bounds = []
-        for i in picks:
-            row = sample[i]
-            bounds.append(F.struct(*[
-                F.lit(row[j]).cast(f.dataType).alias(f.name) for j, f in enumerate(key_type.fields)
-            ]))
-        bucket = _bucket_of(F.col("_key"), bounds, 0, len(bounds))
-        bucketed = keyed.withColumn("_range", bucket)
-        local = Window.partitionBy("_range").orderBy("_key")
-        numbered = bucketed.withColumn("_row", F.row_number().over(local))
-        counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-        before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        # one row per range: a table bounded by the range count
-        offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-        ranked = numbered.join(F.broadcast(offsets), "_range").withColumn(
-            "_global", F.col("_offset") + F.col("_row") - 1
-        ).drop("_range", "_row", "_offset")
+    keys = [_col(c) for c in partition_by]
+    for c in order:
+        keys.append(F.asc_nulls_last(c) if isinstance(c, str) and c in nulls_last else _col(c).asc())
+    sorted_rows = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The generated id counts a partition's rows from 0 in its lower 33 bits.
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    rows = stored(sorted_rows.withColumns({"_range": F.spark_partition_id(), "_row": row}), "sorted_rows")
+    counts = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range, so both the window and the broadcast are small.
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = rows.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_offset") + F.col("_row"))
     if partition_by:
-        starts = ranked.groupBy(*partition_by).agg(F.min("_global").alias("_start"))
-        ranked = ranked.join(starts, list(partition_by)).withColumn(
-            "_global", F.col("_global") - F.col("_start")
-        ).drop("_start")
-    return ranked.withColumn(name, F.col("_global").cast("long")).drop("_global", "_key")
+        starts = ranked.groupBy(*[F.col(c).alias(f"_key_{c}") for c in partition_by]).agg(F.min(name).alias("_start"))
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in partition_by])
+        ranked = ranked.join(starts, same).withColumn(name, F.col(name) - F.col("_start"))
+    return ranked.select(*df.columns, name)
+
+
+def with_rank(df: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:
+    """``with_position`` for a table that is already cut to a few rows: one task numbers them."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long") - 1)
 
 
 def with_previous(

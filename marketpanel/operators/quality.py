@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import percentage_half_even
 from marketpanel.functions.parsing import is_missing
-from marketpanel.operators.ordering import with_position, with_previous
+from marketpanel.operators.ordering import with_previous, with_rank
 from marketpanel.schema import MASTER_COLUMNS, OUTLIER_COLUMNS, SOURCE_LINE, SOURCE_PATH
 from marketpanel.session import stored
 
@@ -384,7 +384,7 @@ def top_trading_gaps(bars: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` companies with the longest gap, longest first, ties by Company."""
     gaps = max_trading_gap(bars)
     top = gaps.orderBy(F.desc("max_gap_days"), F.asc("Company")).limit(k)
-    return with_position(top, [-F.col("max_gap_days"), F.col("Company")], "_pos", partitions=1).select(
+    return with_rank(top, [F.desc("max_gap_days"), F.asc("Company")], "_pos").select(
         (F.col("_pos") + 1).cast("int").alias("rank"), "Company", "max_gap_days", "gap_end"
     )
 

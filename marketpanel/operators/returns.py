@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import clip
-from marketpanel.operators.ordering import with_position, with_previous
+from marketpanel.operators.ordering import with_position, with_previous, with_rank
 from marketpanel.schema import MASTER_COLUMNS, SOURCE_LINE, SOURCE_PATH
 
 MIN_PERIODS = 60
@@ -102,7 +102,7 @@ def kept_companies(cells: DataFrame, min_periods: int = MIN_PERIODS) -> DataFram
     """
     own = cells.groupBy("Company").agg(F.count(F.lit(1)).alias("n"), F.var_pop("Daily_Return").alias("v"))
     kept = own.filter((F.col("n") >= min_periods) & (F.col("v") > 0)).select("Company", "n")
-    return with_position(kept, ["Company"], "leaf", small=True)
+    return with_position(kept, ["Company"], "leaf")
 
 
 def _all_pairs(kept: DataFrame, include_diagonal: bool, upper_only: bool) -> DataFrame:
@@ -166,8 +166,7 @@ def top_correlated_pairs(correlations: DataFrame, k: int = 10) -> DataFrame:
     measured = correlations.filter(F.col("correlation").isNotNull())
     order = [F.desc("correlation"), F.asc("company_a"), F.asc("company_b")]
     top = measured.orderBy(*order).limit(k)
-    ranking = [-F.col("correlation"), F.col("company_a"), F.col("company_b")]
-    return with_position(top, ranking, "_pos", partitions=1).select(
+    return with_rank(top, order, "_pos").select(
         (F.col("_pos") + 1).cast("int").alias("rank"), "company_a", "company_b", "overlap", "correlation"
     )
 

@@ -53,6 +53,40 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made, on whatever storage it lies."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+class Scratch:
+    """Intermediate tables of one computation, deleted once nothing reads them any more.
+
+    ``store`` works like ``stored``. ``drop`` deletes single tables early; leaving
+    the ``with`` block deletes the rest, so what the computation returns must be
+    stored elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, *name: str):
+        self.spark = spark
+        self.folder = fresh_work_path(spark, *name)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            delete_folder(self.spark, f"{self.folder}/{name}")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        delete_folder(self.spark, self.folder)
+
+
 def stored(df: DataFrame, *name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder below the checkpoint root and read it back.
 
