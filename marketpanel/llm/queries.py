@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm import decontamination, mixture, near_duplicates, personal_data, quality_grades, quality_rules, repeated_passages, token_counts, url_rules, warc_archive
+from marketpanel.llm import collocations, decontamination, merkle_manifest, mixture, near_duplicates, personal_data, quality_grades, quality_rules, repeated_passages, token_counts, url_rules, warc_archive
 from marketpanel.session import fresh_work_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+DOCUMENT_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
 # Host, path and verdict of the site rules applied to crawled pages.
 SITE_RULES = [
     ("org", "/", "allow"),
@@ -108,3 +112,31 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere."""
     return repeated_passages.remove_repeats(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the dataset's root, a fifth of them after a change to their text.
+
+    The change lower-cases the ASCII letters of documents whose id has a
+    CRC-32 divisible by 5; those that hold capitals must fail.
+    """
+    docs = table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    text = F.when(changed, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    now = merkle_manifest.leaf_digest([text if c == "text" else F.col(c) for c in DOCUMENT_COLUMNS])
+    proofs = merkle_manifest.prove_rows(merkle_manifest.build_manifest(docs, DOCUMENT_COLUMNS, row=now))
+    folded = proofs.withColumn("folded_root", merkle_manifest.fold_path(F.col("row"), F.col("path")))
+    return folded.select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        merkle_manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language, from all documents."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))
