@@ -7,11 +7,13 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm import collocations, decontamination, merkle_manifest, mixture, near_duplicates, personal_data, quality_grades, quality_rules, repeated_passages, token_counts, url_rules, warc_archive
+from marketpanel.llm import byte_pairs, collocations, decontamination, merkle_manifest, mixture, near_duplicates, personal_data, quality_grades, quality_rules, repeated_passages, token_counts, url_rules, warc_archive
 from marketpanel.session import fresh_work_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
 DOCUMENT_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
 
 # Host, path and verdict of the site rules applied to crawled pages.
@@ -140,3 +142,16 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest collocations of each language, from all documents."""
     return collocations.mine_collocations(table(spark, folder, "documents"))
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode the ids again, and report digests of both."""
+    vocabulary = byte_pairs.read_ranks(RANK_FILE)
+    encoded = byte_pairs.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    decoded = byte_pairs.decode_ids(encoded, vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,4 @@ def test_only_changed_documents_fail(spark, tmp_path):
     rows = [(i, "a", "en", 1, text) for i, text in enumerate(["Capital", "lower", None, ""] * 20)]
     as_table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     failed = {r["doc_id"] for r in document_manifest(spark, str(tmp_path)).filter("not verified").collect()}
-    import zlib
-
     assert failed == {r[0] for r in rows if r[4] == "Capital" and zlib.crc32(str(r[0]).encode()) % 5 == 0} and failed
