@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from marketpanel.llm.token_counts import PIECES, UNSETTLED
 
 # Characters of the texts that are cut at a time, and pieces that a task remembers.
-GROUP = 4_000_000
-REMEMBERED = 1_000_000
+GROUP = 1_000_000
+REMEMBERED = 250_000
 
 
 @dataclass(frozen=True)
