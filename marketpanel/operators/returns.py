@@ -8,12 +8,11 @@ the dates both companies have, so nothing is filled or standardised up front.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import clip
+from marketpanel.operators.comoments import pair_moments
 from marketpanel.operators.ordering import with_position, with_previous, with_rank
 from marketpanel.schema import MASTER_COLUMNS, SOURCE_LINE, SOURCE_PATH
 
@@ -53,42 +52,17 @@ def returns_pivot(returns: DataFrame) -> DataFrame:
     )
 
 
-def wide_returns(cells: DataFrame, companies: Sequence[str]) -> DataFrame:
-    """The same cells laid out wide, one column per company in ``companies``.
-
-    Only for display: the column list must be given, and it is bounded by what
-    a screen shows. No other operator depends on the wide form.
-    """
-    return cells.groupBy("Date").pivot("Company", list(companies)).agg(F.first("Daily_Return"))
-
-
-def pair_moments(cells: DataFrame) -> DataFrame:
-    """For each pair a < b with a shared date: overlap and the co-moments over shared dates.
-
-    The pair rows are made by an equi-join on Date (each date holds at most
-    one cell per company) and folded straight into a partial aggregate, so the
-    joined rows are never stored. Co-moments use Spark's one-pass
-    ``covar_pop`` / ``var_pop``, which stay accurate for long series.
-    """
-    x = cells.select("Date", F.col("Company").alias("company_a"), F.col("Daily_Return").alias("x"))
-    y = cells.select("Date", F.col("Company").alias("company_b"), F.col("Daily_Return").alias("y"))
-    pairs = x.join(y, "Date").filter(F.col("company_a") < F.col("company_b"))
-    return pairs.groupBy("company_a", "company_b").agg(
-        F.count(F.lit(1)).alias("overlap"),
-        F.covar_pop("x", "y").alias("cov"),
-        F.var_pop("x").alias("var_x"),
-        F.var_pop("y").alias("var_y"),
-    )
-
-
-def pair_correlation(cells: DataFrame, min_periods: int = MIN_PERIODS) -> DataFrame:
+def pair_correlation(cells: DataFrame, min_periods: int = MIN_PERIODS, only: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of each pair over the dates both have.
 
+    ``cells`` is read twice, so store it first; with ``only``, a table of
+    companies, pairs of two others are left out.
+
     Null when the overlap is below ``min_periods`` (60 passes, 59 does not) or
     either series is constant on the shared dates; it never raises. Pairs with
     no shared date are absent.
     """
-    m = pair_moments(cells)
+    m = pair_moments(cells, only)
     ok = (F.col("overlap") >= min_periods) & (F.col("var_x") > 0) & (F.col("var_y") > 0)
     corr = F.when(ok, F.try_divide(F.col("cov"), F.sqrt(F.col("var_x") * F.col("var_y"))))
     return m.select("company_a", "company_b", F.col("overlap").cast("long").alias("overlap"), corr.alias("correlation"))
@@ -105,27 +79,23 @@ def kept_companies(cells: DataFrame, min_periods: int = MIN_PERIODS) -> DataFram
     return with_position(kept, ["Company"], "leaf")
 
 
-def _all_pairs(kept: DataFrame, include_diagonal: bool, upper_only: bool) -> DataFrame:
-    """Every (a, b) of kept companies, built by expanding each company over the id range.
+def half_matrix(cells: DataFrame, correlations: DataFrame | None = None, min_periods: int = MIN_PERIODS) -> DataFrame:
+    """Each pair a < b of kept companies with its correlation, or 0 where it is null or unmeasured.
 
-    Each company row is expanded to the ids it pairs with (``sequence``), so
-    the work spreads over the tasks holding the companies; ids are then
-    resolved to names by an equi-join.
+    ``overlap`` is the number of shared dates (0 if none), so a filled 0 can be
+    told from a measured one. Every company is expanded to the ids behind its
+    own, so no table is crossed with another.
     """
-    n = kept.count()
-    if n == 0:
-        return kept.select(
-            F.col("Company").alias("company_a"), F.col("Company").alias("company_b"),
-            F.col("leaf").alias("leaf_a"), F.col("leaf").alias("leaf_b"),
-        ).limit(0)
-    start = (F.col("leaf") + (F.lit(0) if include_diagonal else F.lit(1))) if upper_only else F.lit(0)
-    a = kept.select(F.col("Company").alias("company_a"), F.col("leaf").alias("leaf_a"), start.alias("_s"))
-    a = a.filter(F.col("_s") <= F.lit(n - 1))
-    ex = a.select("company_a", "leaf_a", F.explode(F.sequence(F.col("_s"), F.lit(n - 1).cast("long"))).alias("leaf_b"))
-    if not include_diagonal and not upper_only:
-        ex = ex.filter(F.col("leaf_a") != F.col("leaf_b"))
-    b = kept.select(F.col("Company").alias("company_b"), F.col("leaf").alias("leaf_b"))
-    return ex.join(b, "leaf_b").select("company_a", "company_b", "leaf_a", "leaf_b")
+    kept = kept_companies(cells, min_periods)
+    measured = correlations if correlations is not None else pair_correlation(cells, min_periods)
+    last = kept.agg(F.max("leaf")).first()[0] or 0
+    a = kept.filter(F.col("leaf") < last).select(
+        F.col("Company").alias("company_a"), F.explode(F.sequence(F.col("leaf") + 1, F.lit(last))).alias("leaf")
+    )
+    pairs = a.join(kept.select(F.col("Company").alias("company_b"), "leaf"), "leaf").select("company_a", "company_b")
+    return pairs.join(measured, ["company_a", "company_b"], "left").select(
+        "company_a", "company_b", F.coalesce("correlation", F.lit(0.0)).alias("correlation"), F.coalesce("overlap", F.lit(0)).cast("long").alias("overlap")
+    )
 
 
 def correlation_matrix(
@@ -133,25 +103,18 @@ def correlation_matrix(
 ) -> DataFrame:
     """The full square matrix of kept companies, both orders and the diagonal.
 
-    Off the diagonal: the pair's correlation, or 0 where it is null or the
-    pair shares no date; ``overlap`` is the shared-date count (0 if none), so a
-    filled 0 can be told from a measured one. Diagonal: 1 and the company's
-    own number of returns.
+    Off the diagonal as in ``half_matrix``; on it 1 and the company's own
+    number of returns.
     """
-    kept = kept_companies(cells, min_periods)
-    pc = correlations if correlations is not None else pair_correlation(cells, min_periods)
-    both = pc.select("company_a", "company_b", "overlap", "correlation").unionByName(
-        pc.select(F.col("company_b").alias("company_a"), F.col("company_a").alias("company_b"), "overlap", "correlation")
-    )
-    pairs = _all_pairs(kept, include_diagonal=True, upper_only=False)
-    own = kept.select(F.col("Company").alias("company_a"), F.col("n").alias("_n"))
-    out = pairs.join(both, ["company_a", "company_b"], "left").join(own, "company_a")
-    diag = F.col("company_a") == F.col("company_b")
-    return out.select(
-        "company_a", "company_b",
-        F.when(diag, F.lit(1.0)).otherwise(F.coalesce(F.col("correlation"), F.lit(0.0))).alias("correlation"),
-        F.when(diag, F.col("_n")).otherwise(F.coalesce(F.col("overlap"), F.lit(0))).cast("long").alias("overlap"),
-    )
+    return full_matrix(half_matrix(cells, correlations, min_periods), kept_companies(cells, min_periods))
+
+
+def full_matrix(half: DataFrame, kept: DataFrame) -> DataFrame:
+    """Mirror a half matrix and add the diagonal."""
+    sides = lambda a, b: F.struct(F.col(a).alias("company_a"), F.col(b).alias("company_b"))
+    both = half.select(F.explode(F.array(sides("company_a", "company_b"), sides("company_b", "company_a"))).alias("s"), "correlation", "overlap")
+    own = kept.select(F.col("Company").alias("company_a"), F.col("Company").alias("company_b"), F.lit(1.0).alias("correlation"), F.col("n").alias("overlap"))
+    return both.select("s.*", "correlation", "overlap").unionByName(own)
 
 
 def correlation_distance(matrix: DataFrame) -> DataFrame:

@@ -52,9 +52,14 @@ def return_cells(spark: SparkSession, root: str) -> DataFrame:
     return returns.returns_pivot(returns.daily_returns(bars_with_source(spark, root)))
 
 
+def stored_cells(bars: DataFrame) -> DataFrame:
+    """The long return matrix of ``bars``, stored because correlations read it more than once."""
+    return stored(returns.returns_pivot(returns.daily_returns(bars)), "return_cells")
+
+
 def distances(spark: SparkSession, root: str, min_periods: int = returns.MIN_PERIODS) -> DataFrame:
-    cells = return_cells(spark, root)
-    return returns.correlation_distance(returns.correlation_matrix(cells, min_periods=min_periods))
+    cells = stored_cells(bars_with_source(spark, root))
+    return returns.correlation_distance(returns.half_matrix(cells, min_periods=min_periods))
 
 
 def tree(spark: SparkSession, root: str, linkage: str = "average") -> clustering.LinkageTree:
@@ -262,11 +267,11 @@ def returns_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_correlation(spark: SparkSession, root: str, min_periods: int = returns.MIN_PERIODS) -> DataFrame:
-    return returns.pair_correlation(return_cells(spark, root), min_periods)
+    return returns.pair_correlation(stored_cells(bars_with_source(spark, root)), min_periods)
 
 
 def correlation_matrix(spark: SparkSession, root: str, min_periods: int = returns.MIN_PERIODS) -> DataFrame:
-    return returns.correlation_matrix(return_cells(spark, root), min_periods=min_periods)
+    return returns.correlation_matrix(stored_cells(bars_with_source(spark, root)), min_periods=min_periods)
 
 
 def correlation_distance(spark: SparkSession, root: str, min_periods: int = returns.MIN_PERIODS) -> DataFrame:
@@ -287,12 +292,12 @@ def slice_correlation(
 ) -> DataFrame:
     """Pair correlations recomputed on a slice: the slice's first row per company has no return."""
     sliced = explore.slice_bars(bars_with_source(spark, root), start, end, sectors, companies)
-    return returns.pair_correlation(returns.returns_pivot(returns.daily_returns(sliced)), min_periods)
+    return returns.pair_correlation(stored_cells(sliced), min_periods)
 
 
 def sector_correlation_summary(spark: SparkSession, root: str) -> DataFrame:
     bars = bars_with_source(spark, root)
-    pc = returns.pair_correlation(returns.returns_pivot(returns.daily_returns(bars)))
+    pc = returns.pair_correlation(stored_cells(bars))
     return returns.sector_correlation_summary(pc, quality.company_sector(bars))
 
 
