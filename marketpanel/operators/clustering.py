@@ -3,53 +3,49 @@
 The result must equal the textbook procedure: start from one cluster per
 company, repeatedly merge the two closest clusters (distances compared after
 rounding to 12 decimals, ties to the smallest pair of cluster ids, a cluster's
-id being its smallest leaf id), and record each merge. Doing that one merge
-per job would take N - 1 jobs, so merges are made in rounds instead.
-
-Average, complete and single linkage are *reducible*: merging two clusters
-never brings a third one closer than the nearer of the two was. Hence in any
-state
-
-* the globally closest pair is the next merge, and
-* a pair of clusters that are each other's *strictly* nearest neighbour (no
-  other cluster at the same rounded distance) is merged by the sequential
-  procedure at that distance whatever happens elsewhere first.
-
-Each round merges the closest pair plus all strict mutual nearest pairs, so
-ties are never resolved in parallel. The edges are re-aggregated only where a
-merge touched them (weighted mean for average, max for complete, min for
-single), and each round is written as Parquet under the shared checkpoint
-folder with a progress record, so a stopped run resumes from its last round
-and the finished tree is stored for later cuts.
-
-The step order of the sequential procedure is recovered from the merge set:
-a merge happens as soon as it is the smallest available key, which equals
-sorting by the largest key in its subtree (kept per cluster during the rounds)
-and then by round.
-
-Cuts and orders use binary lifting on the parent table (``2**j``-th
-ancestors), so every derived output is a few equi-joins of N rows.
+id being its smallest leaf id), and record each merge. One merge per job would
+take N - 1 jobs, so many are made at once.
+
+**Average and complete linkage** go in rounds. Merging two clusters brings no
+third one closer than the nearer of the two was, so a round may merge
+
+* every group of clusters that all are each other's nearest, at one distance, and
+* every pair that is first in order among all nearest pairs of both clusters.
+
+**Single linkage** follows the minimum spanning tree. The longest edge of any
+cycle is not in it, so each task keeps only a spanning forest of the edges it
+reads. Where edges of that tree tie, their order depends on edges outside it,
+and rounds are made instead.
+
+Several trees can grow in the same rounds: every table has a ``tree`` column.
+A tree of N companies rests on N * N / 2 distances. These stay spread over the
+tasks; tables of N rows are their square root and may be broadcast, or numbered
+in one task for each tree.
+
+Every merge joins two neighbouring stretches of the leaf order at one border.
+Undoing merges cuts the order at their borders, so any cut is a range lookup.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from marketpanel.functions.numeric import round_for_compare
 from marketpanel.operators.ordering import with_position
-from marketpanel.session import work_path
+from marketpanel.session import delete_folder, fresh_work_path, is_complete
 
 LINKAGES = ("average", "complete", "single")
 COMPARE_DECIMALS = 12
 
-_STATE_SCHEMA = (
-    "kind string, a long, b long, d double, w double, size long, made_b long, "
-    "eff_h double, eff_a long, eff_b long, round int, left_made long, right_made long"
-)
+EDGE = "tree int, a long, b long, distance double, weight double"
+MERGE = "tree int, a long, b long, height double"
+NODE = "tree int, step int, left_id long, right_id long, height double, size long, start long, border long, n long"
 
 
 def check_linkage(linkage: str) -> str:
@@ -63,360 +59,282 @@ def check_linkage(linkage: str) -> str:
     return linkage
 
 
-def leaves_of(distances: DataFrame) -> DataFrame:
-    """The companies of a condensed distance table, with leaf ids by name order."""
-    names = distances.select(F.col("company_a").alias("Company")).unionByName(
-        distances.select(F.col("company_b").alias("Company"))
-    ).distinct()
-    return with_position(names, ["Company"], "leaf")
-
-
-def _fingerprint(distances: DataFrame) -> str:
-    """A key of the distances' content; rounding keeps it clear of the order in which sums were taken."""
-    row = distances.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("company_a", "company_b", F.round("distance", 9)).cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return f"{row['n']}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def _empty_cols() -> dict[str, Column]:
-    return {
-        "kind": F.lit(None).cast("string"), "a": F.lit(None).cast("long"), "b": F.lit(None).cast("long"),
-        "d": F.lit(None).cast("double"), "w": F.lit(None).cast("double"), "size": F.lit(None).cast("long"),
-        "made_b": F.lit(None).cast("long"), "eff_h": F.lit(None).cast("double"),
-        "eff_a": F.lit(None).cast("long"), "eff_b": F.lit(None).cast("long"),
-        "round": F.lit(None).cast("int"), "left_made": F.lit(None).cast("long"),
-        "right_made": F.lit(None).cast("long"),
-    }
-
-
-def _shape(df: DataFrame, kind: str, **cols: Column) -> DataFrame:
-    spec = _empty_cols()
-    spec["kind"] = F.lit(kind)
-    spec.update(cols)
-    return df.select(*[v.alias(k) for k, v in spec.items()])
-
-
-def _initial_state(distances: DataFrame, leaves: DataFrame) -> DataFrame:
-    la = leaves.select(F.col("Company").alias("company_a"), F.col("leaf").alias("la"))
-    lb = leaves.select(F.col("Company").alias("company_b"), F.col("leaf").alias("lb"))
-    e = distances.join(la, "company_a").join(lb, "company_b")
-    edges = _shape(e, "edge", a=F.least("la", "lb"), b=F.greatest("la", "lb"),
-                   d=F.col("distance").cast("double"), w=F.lit(1.0))
-    clusters = _shape(leaves, "cluster", a=F.col("leaf"), size=F.lit(1).cast("long"))
-    return edges.unionByName(clusters)
-
-
-def _round(state: DataFrame, linkage: str, rnd: int) -> DataFrame:
-    """One round: pick safe merges, relabel and re-aggregate touched edges."""
-    edges = state.filter(F.col("kind") == "edge").select("a", "b", "d", "w")
-    clusters = state.filter(F.col("kind") == "cluster").select("a", "size", "made_b", "eff_h", "eff_a", "eff_b")
-    dr = round_for_compare(F.col("d"), COMPARE_DECIMALS)
-    directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), dr.alias("dr")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), dr.alias("dr"))
-    )
-    # Nearest neighbour of every cluster, and whether it is the only one at that distance.
-    nn = directed.groupBy("src").agg(
-        F.min(F.struct("dr", "dst")).alias("lo"),
-        F.min(F.struct(F.col("dr"), (-F.col("dst")).alias("neg"))).alias("lo2"),
-    ).select("src", F.col("lo.dst").alias("nn"), (F.col("lo.dst") == -F.col("lo2.neg")).alias("strict"))
-    x = nn.alias("x")
-    y = nn.alias("y")
-    mutual = x.join(y, (F.col("x.nn") == F.col("y.src")) & (F.col("y.nn") == F.col("x.src"))).filter(
-        (F.col("x.src") < F.col("y.src")) & F.col("x.strict") & F.col("y.strict")
-    ).select(F.col("x.src").alias("a"), F.col("y.src").alias("b"))
-    closest = edges.agg(F.min(F.struct(dr.alias("dr"), F.col("a"), F.col("b"))).alias("m")).select(
-        F.col("m.a").alias("a"), F.col("m.b").alias("b")
-    ).filter(F.col("a").isNotNull())
-    picks = mutual.unionByName(closest).distinct()
-    ca = clusters.select(F.col("a"), F.col("size").alias("sa"), F.col("made_b").alias("left_made"),
-                         F.struct(F.col("eff_h"), F.col("eff_a"), F.col("eff_b")).alias("ea"))
-    cb = clusters.select(F.col("a").alias("b"), F.col("size").alias("sb"), F.col("made_b").alias("right_made"),
-                         F.struct(F.col("eff_h"), F.col("eff_a"), F.col("eff_b")).alias("eb"))
-    info = picks.join(edges, ["a", "b"]).join(ca, "a").join(cb, "b")
-    key = F.struct(dr.alias("eff_h"), F.col("a").alias("eff_a"), F.col("b").alias("eff_b"))
-    own_key = F.struct(F.col("ea.eff_h").alias("eff_h"), F.col("ea.eff_a").alias("eff_a"), F.col("ea.eff_b").alias("eff_b"))
-    other_key = F.struct(F.col("eb.eff_h").alias("eff_h"), F.col("eb.eff_a").alias("eff_a"), F.col("eb.eff_b").alias("eff_b"))
-    eff = F.greatest(
-        key,
-        F.when(F.col("ea.eff_h").isNotNull(), own_key),
-        F.when(F.col("eb.eff_h").isNotNull(), other_key),
-    )
-    merged = info.select(
-        "a", "b", "d", (F.col("sa") + F.col("sb")).alias("size"), "left_made", "right_made", eff.alias("eff")
-    )
-    merge_rows = _shape(
-        merged, "merge", a=F.col("a"), b=F.col("b"), d=F.col("d"), size=F.col("size"),
-        eff_h=F.col("eff.eff_h"), eff_a=F.col("eff.eff_a"), eff_b=F.col("eff.eff_b"),
-        round=F.lit(rnd), left_made=F.col("left_made"), right_made=F.col("right_made"),
-    )
-    # Clusters: the absorbed side disappears, the surviving side takes the new figures.
-    absorbed = merged.select(F.col("b").alias("a"))
-    survivors = clusters.join(absorbed, "a", "left_anti").join(
-        merged.select("a", F.col("size").alias("new_size"), F.col("b").alias("new_made"), F.col("eff").alias("new_eff")),
-        "a", "left",
-    )
-    touched_c = F.col("new_size").isNotNull()
-    cluster_rows = _shape(
-        survivors, "cluster", a=F.col("a"),
-        size=F.when(touched_c, F.col("new_size")).otherwise(F.col("size")),
-        made_b=F.when(touched_c, F.col("new_made")).otherwise(F.col("made_b")),
-        eff_h=F.when(touched_c, F.col("new_eff.eff_h")).otherwise(F.col("eff_h")),
-        eff_a=F.when(touched_c, F.col("new_eff.eff_a")).otherwise(F.col("eff_a")),
-        eff_b=F.when(touched_c, F.col("new_eff.eff_b")).otherwise(F.col("eff_b")),
-    )
-    # Edges: rename both ends through the merges; only edges at a merged cluster change.
-    relabel = merged.select(F.col("a").alias("old"), F.col("a").alias("new")).unionByName(
-        merged.select(F.col("b").alias("old"), F.col("a").alias("new"))
+# ---------------------------------------------------------------- rounds
+
+
+def nearest_groups(edges: DataFrame) -> DataFrame:
+    """For each cluster: its nearest distance, the first edge at it, and a mark of all clusters there.
+
+    Clusters that are each other's nearest, and nobody else's, have the same
+    ``mark`` and ``n``.
+    """
+    rounded = edges.select("tree", "a", "b", round_for_compare(F.col("distance"), COMPARE_DECIMALS).alias("height"))
+    ends = rounded.select("tree", "height", F.explode(F.array("a", "b")).alias("cluster"))
+    # One row for each cluster.
+    nearest = F.broadcast(ends.groupBy("tree", "cluster").agg(F.min("height").alias("nearest")))
+    of = lambda side: nearest.withColumnsRenamed({"cluster": side, "nearest": f"nearest_{side}"})
+    near = rounded.join(of("a"), ["tree", "a"]).join(of("b"), ["tree", "b"])
+    sides = [F.struct(F.col(c).alias("cluster"), F.col(o).alias("other"), F.col(f"nearest_{c}").alias("nearest")) for c, o in ("ab", "ba")]
+    ties = near.select("tree", "height", F.struct("a", "b").alias("edge"), F.explode(F.array(*sides)).alias("s")).filter("height = s.nearest")
+    mark = F.sum(F.xxhash64("s.other").cast("decimal(38,0)")) + F.xxhash64("cluster").cast("decimal(38,0)")
+    return ties.groupBy("tree", F.col("s.cluster").alias("cluster"), "height").agg(
+        F.min("edge").alias("edge"), (F.count(F.lit(1)) + 1).alias("n"), mark.alias("mark")
     )
-    ra = relabel.select(F.col("old").alias("a"), F.col("new").alias("xa"))
-    rb = relabel.select(F.col("old").alias("b"), F.col("new").alias("xb"))
-    tagged = edges.join(ra, "a", "left").join(rb, "b", "left")
-    touched = F.col("xa").isNotNull() | F.col("xb").isNotNull()
-    kept = tagged.filter(~touched).select("a", "b", "d", "w")
-    moved = tagged.filter(touched).select(
-        F.coalesce("xa", "a").alias("x"), F.coalesce("xb", "b").alias("y"), "d", "w"
-    ).filter(F.col("x") != F.col("y"))
-    if linkage == "average":
-        dist = F.sum(F.col("d") * F.col("w")) / F.sum("w")
-    elif linkage == "complete":
-        dist = F.max("d")
+
+
+def round_merges(groups: DataFrame, linkage: str) -> DataFrame:
+    """The merges that can be made at once: cluster ``b`` goes into ``a``."""
+    whole = groups.groupBy("tree", "height", "mark", "n").agg(F.min("cluster").alias("a"), F.count(F.lit(1)).alias("members"))
+    whole = whole.filter("members = n")
+    if linkage == "single":
+        # Merged clusters can come to tie with others, so only lone pairs are safe, and the closest pair of all.
+        whole = whole.filter("n = 2")
+        first = groups.groupBy("tree").agg(F.min(F.struct("height", "edge")).alias("first")).select("tree", "first.*")
     else:
-        dist = F.min("d")
-    regrouped = moved.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
-        dist.alias("d"), F.sum("w").alias("w")
-    )
-    edge_rows = _shape(kept.unionByName(regrouped), "edge", a=F.col("a"), b=F.col("b"), d=F.col("d"), w=F.col("w"))
-    return edge_rows.unionByName(cluster_rows).unionByName(merge_rows)
+        first = groups.groupBy("tree", "height", "edge").agg(F.count(F.lit(1)).alias("ends")).filter("ends = 2")
+    members = groups.join(whole.drop("members"), ["tree", "height", "mark", "n"]).filter("cluster != a")
+    return members.select("tree", "a", F.col("cluster").alias("b"), "height").union(first.select("tree", "edge.a", "edge.b", "height")).distinct()
+
+
+def merged_edges(edges: DataFrame, merges: DataFrame, linkage: str) -> DataFrame:
+    """Distances between the clusters that a round leaves."""
+    into = lambda side: F.broadcast(merges.select("tree", F.col("b").alias(side), F.col("a").alias(f"into_{side}")))
+    moved = edges.join(into("a"), ["tree", "a"], "left").join(into("b"), ["tree", "b"], "left")
+    moved = moved.select("tree", F.coalesce("into_a", "a").alias("x"), F.coalesce("into_b", "b").alias("y"), "distance", "weight").filter("x != y")
+    distance = {
+        "average": F.sum(F.col("distance") * F.col("weight")) / F.sum("weight"),
+        "complete": F.max("distance"),
+        "single": F.min("distance"),
+    }[linkage]
+    pair = F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
+    return moved.groupBy("tree", *pair).agg(distance.alias("distance"), F.sum("weight").alias("weight"))
+
+
+def run_rounds(spark: SparkSession, store: str, linkage: str) -> DataFrame:
+    """Merge until each tree has one cluster left; starts from the last stored round.
+
+    Every round stores its merges, then the distances of the next one.
+    """
+    read = lambda name, schema, r: spark.read.schema(schema).parquet(f"{store}/{name}/round={r}")
+    done = 0
+    while is_complete(spark, f"{store}/merges/round={done}"):
+        done += 1
+    if done and not is_complete(spark, f"{store}/edges/round={done}"):
+        done -= 1
+    edges = read("edges", EDGE, done)
+    while not edges.isEmpty():
+        if not is_complete(spark, f"{store}/merges/round={done}"):
+            scratch = fresh_work_path(spark, "nearest")
+            nearest_groups(edges).write.parquet(scratch)
+            round_merges(spark.read.parquet(scratch), linkage).write.mode("overwrite").parquet(f"{store}/merges/round={done}")
+            delete_folder(spark, scratch)
+        merged_edges(edges, read("merges", MERGE, done), linkage).write.mode("overwrite").parquet(f"{store}/edges/round={done + 1}")
+        done += 1
+        edges = read("edges", EDGE, done)
+    return spark.read.schema(f"{MERGE}, round int").parquet(f"{store}/merges")
+
+
+# ---------------------------------------------------------------- spanning tree
+
+
+def find_root(into: dict, x: tuple[int, int]) -> tuple[int, int]:
+    while into.get(x, x) != x:
+        into[x] = into.get(into[x], into[x])
+        x = into[x]
+    return x
+
+
+def spanning_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of a task that close no cycle with shorter ones."""
+    kept = None
+    for batch in batches:
+        edges = batch.to_pandas()
+        edges = (edges if kept is None else pd.concat([kept, edges])).sort_values(["height", "a", "b"])
+        into: dict = {}
+        chosen = []
+        for tree, a, b in zip(edges["tree"], edges["a"], edges["b"]):
+            x, y = find_root(into, (tree, a)), find_root(into, (tree, b))
+            into[x] = y
+            chosen.append(x != y)
+        kept = edges[chosen]
+    if kept is not None:
+        yield pa.RecordBatch.from_pandas(kept, preserve_index=False)
+
+
+def spanning_tree(edges: DataFrame) -> DataFrame:
+    """The N - 1 edges of each tree's minimum spanning tree, as merges of one round."""
+    found = edges.select("tree", "a", "b", round_for_compare(F.col("distance"), COMPARE_DECIMALS).alias("height"))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while parts:
+        # Forests of 16 tasks are joined in one, until a single one holds them all.
+        found = found.mapInArrow(spanning_forest, MERGE).repartition(-(-parts // 16), F.xxhash64("a", "b"))
+        parts = -(-parts // 16) if parts > 16 else 0
+    return found.coalesce(1).mapInArrow(spanning_forest, MERGE).withColumn("round", F.lit(0))
+
+
+# ---------------------------------------------------------------- the finished tree
+
+
+def number_merges(merges: pd.DataFrame) -> pd.DataFrame:
+    """Steps, node ids and leaf positions of one tree; a leaf has the step -1.
+
+    A merge is made as soon as it is the first in order of all that are
+    possible, so merges follow each other by the last key of their subtree.
+    """
+    merges = merges.sort_values(["round", "height", "a", "b"])
+    n = len(merges) + 1
+    into: dict = {}
+    made = {(0, leaf): leaf for leaf in range(n)}
+    keys, children = [], []
+    for i, (a, b, height) in enumerate(zip(merges["a"], merges["b"], merges["height"])):
+        x, y = sorted((find_root(into, (0, a)), find_root(into, (0, b))))
+        pair = made[x], made[y]
+        keys.append(max([(height, x[1], y[1]), *(keys[c - n] for c in pair if c >= n)]))
+        children.append(pair)
+        into[y] = x
+        made[x] = n + i
+    order = sorted(range(n - 1), key=lambda i: (keys[i], i))
+    node = list(range(n)) + [0] * (n - 1)
+    for step, i in enumerate(order):
+        node[n + i] = n + step
+    size, sides = [1] * (2 * n - 1), []
+    for step, i in enumerate(order):
+        sides.append(sorted(node[c] for c in children[i]))
+        size[n + step] = sum(size[c] for c in sides[-1])
+    start = [0] * (2 * n - 1)
+    for step in reversed(range(n - 1)):
+        left, right = sides[step]
+        start[left] = start[n + step]
+        start[right] = start[n + step] + size[left]
+    tree = merges["tree"].iloc[0]
+    leaves = [(tree, -1, leaf, None, 0.0, 1, start[leaf], None, n) for leaf in range(n)]
+    inner = [
+        (tree, step, *sides[step], keys[i][0], size[n + step], start[n + step], start[sides[step][1]], n) for step, i in enumerate(order)
+    ]
+    return pd.DataFrame(leaves + inner, columns=[c.split()[0] for c in NODE.split(", ")]).astype({"right_id": "Int64", "border": "Int64"})
 
 
 @dataclass(frozen=True)
 class LinkageTree:
-    """A finished merge tree and the tables derived from it.
+    """A stored merge tree, or several.
 
-    ``merges``: step, left_id, right_id, height, size (N - 1 rows).
-    ``leaves``: Company, leaf.
-    ``nodes``: node, step (-1 for leaves), height, size, min_leaf, parent, offset.
-    ``lifting``: node, level, ancestor (the ``2**level``-th ancestor).
+    ``merges``: tree, step, left_id, right_id, height, size, border (the leaf
+    position at which its two sides meet) and n (leaves of the tree).
+    ``leaves``: tree, Company, leaf, position and n.
     """
 
     merges: DataFrame
     leaves: DataFrame
-    nodes: DataFrame
-    lifting: DataFrame
-    n_leaves: int
-    path: str
-
-
-def _run_rounds(spark: SparkSession, store: str, distances: DataFrame, leaves: DataFrame, linkage: str) -> int:
-    rounds = f"{store}/rounds"
-    progress = f"{store}/progress"
-    last, left = -1, None
-    if _exists(spark, progress):
-        row = spark.read.parquet(progress).agg(F.max_by(F.struct("round", "left"), "round").alias("p")).first()["p"]
-        if row is not None:
-            last, left = row["round"], row["left"]
-    if last < 0:
-        _initial_state(distances, leaves).write.mode("overwrite").parquet(f"{rounds}/r=0")
-        left = spark.read.parquet(f"{rounds}/r=0").filter(F.col("kind") == "cluster").count()
-        spark.createDataFrame([(0, left)], "round int, left long").write.mode("append").parquet(progress)
-        last = 0
-    while left > 1:
-        state = spark.read.schema(_STATE_SCHEMA).parquet(f"{rounds}/r={last}")
-        nxt = _round(state, linkage, last + 1)
-        nxt.write.mode("overwrite").parquet(f"{rounds}/r={last + 1}")
-        made = spark.read.schema(_STATE_SCHEMA).parquet(f"{rounds}/r={last + 1}").filter(
-            F.col("kind") == "merge"
-        ).count()
-        if made == 0:
-            raise RuntimeError("clustering round made no merge; the distance table is not complete")
-        left -= made
-        last += 1
-        spark.createDataFrame([(last, left)], "round int, left long").write.mode("append").parquet(progress)
-    return last
-
-
-def _ordered_merges(spark: SparkSession, store: str, last: int, n: int) -> DataFrame:
-    all_rounds = spark.read.schema(_STATE_SCHEMA + ", r int").parquet(f"{store}/rounds")
-    merges = all_rounds.filter((F.col("kind") == "merge") & (F.col("r") <= last) & (F.col("r") >= 1))
-    ranked = with_position(merges, ["eff_h", "eff_a", "eff_b", "round"], "step")
-    node = ranked.select("a", F.col("b").alias("made"), (F.col("step") + n).alias("node"))
-    left = node.select(F.col("a"), F.col("made").alias("left_made"), F.col("node").alias("left_node"))
-    right = node.select(F.col("a").alias("b"), F.col("made").alias("right_made"), F.col("node").alias("right_node"))
-    j = ranked.join(left, ["a", "left_made"], "left").join(right, ["b", "right_made"], "left")
-    ln = F.coalesce(F.col("left_node"), F.col("a"))
-    rn = F.coalesce(F.col("right_node"), F.col("b"))
-    return j.select(
-        F.col("step").cast("int").alias("step"),
-        F.least(ln, rn).cast("long").alias("left_id"),
-        F.greatest(ln, rn).cast("long").alias("right_id"),
-        F.col("d").alias("height"),
-        F.col("size").cast("long").alias("size"),
-        F.col("a").alias("min_leaf"),
-    )
 
+    @property
+    def n_leaves(self) -> int:
+        """Leaves of the smallest tree."""
+        return self.leaves.agg(F.min("n")).first()[0]
 
-def _index(spark: SparkSession, store: str, merges: DataFrame, leaves: DataFrame, n: int) -> None:
-    """Write the node table with leaf-order offsets, and the binary lifting table."""
-    internal = merges.select(
-        (F.col("step") + n).cast("long").alias("node"), F.col("step").cast("long").alias("step"),
-        "height", "size", "min_leaf", "left_id", "right_id",
-    )
-    leaf_nodes = leaves.select(
-        F.col("leaf").cast("long").alias("node"), F.lit(-1).cast("long").alias("step"),
-        F.lit(0.0).alias("height"), F.lit(1).cast("long").alias("size"), F.col("leaf").alias("min_leaf"),
-        F.lit(None).cast("long").alias("left_id"), F.lit(None).cast("long").alias("right_id"),
-    )
-    nodes = internal.unionByName(leaf_nodes)
-    sizes = nodes.select(F.col("node").alias("left_id"), F.col("size").alias("left_size"))
-    kids = internal.join(sizes, "left_id").select("node", "left_id", "right_id", "left_size")
-    as_left = kids.select(F.col("left_id").alias("node"), F.col("node").alias("parent"), F.lit(0).cast("long").alias("acc"))
-    as_right = kids.select(F.col("right_id").alias("node"), F.col("node").alias("parent"),
-                           F.col("left_size").cast("long").alias("acc"))
-    up = nodes.select("node").join(as_left.unionByName(as_right), "node", "left").select(
-        "node", "parent", F.coalesce("acc", F.lit(0)).alias("acc")
-    )
-    up.write.mode("overwrite").parquet(f"{store}/lift/j=0")
-    level = 0
-    while True:
-        cur = spark.read.parquet(f"{store}/lift/j={level}")
-        if cur.filter(F.col("parent").isNotNull()).limit(1).count() == 0:
-            break
-        nxt_src = cur.select(F.col("node").alias("parent"), F.col("parent").alias("pp"), F.col("acc").alias("pacc"))
-        nxt = cur.join(nxt_src, "parent", "left").select(
-            "node", F.col("pp").alias("parent"),
-            (F.col("acc") + F.coalesce(F.col("pacc"), F.lit(0))).alias("acc"),
-        )
-        level += 1
-        nxt.write.mode("overwrite").parquet(f"{store}/lift/j={level}")
-    final = spark.read.parquet(f"{store}/lift/j={level}").select("node", F.col("acc").alias("offset"))
-    parent0 = spark.read.parquet(f"{store}/lift/j=0").select("node", "parent")
-    nodes.join(parent0, "node").join(final, "node").write.mode("overwrite").parquet(f"{store}/nodes")
-
-
-def linkage_tree(
-    distances: DataFrame, linkage: str = "average", store: str | None = None
-) -> LinkageTree:
-    """Build (or load) the full merge tree of the companies in ``distances``.
+
+def load_tree(spark: SparkSession, store: str) -> LinkageTree | None:
+    """The tree that ``linkage_tree`` has finished below ``store``, if there is one."""
+    if not is_complete(spark, f"{store}/nodes"):
+        return None
+    nodes = spark.read.schema(NODE).parquet(f"{store}/nodes")
+    names = spark.read.parquet(f"{store}/leaves")
+    places = nodes.filter("step = -1").select("tree", F.col("left_id").alias("leaf"), F.col("start").alias("position"), "n")
+    return LinkageTree(nodes.filter("step >= 0").drop("start"), names.join(places, ["tree", "leaf"]))
+
+
+def linkage_tree(distances: DataFrame, linkage: str, store: str) -> LinkageTree:
+    """Build the full merge tree of the companies in ``distances``, or load it.
 
     ``distances`` is the condensed table ``(company_a, company_b, distance)``
-    with ``company_a < company_b`` and every pair present. Leaves are the
+    with ``company_a < company_b`` and every pair present; with a column
+    ``tree`` (int) it holds one such table for each tree. Leaves are the
     companies, ids 0..N-1 in code point order. Step i creates node N + i;
-    left_id < right_id are its children, height the linkage distance and
-    size the leaves below. Fewer than two companies is an error.
+    left_id < right_id are its children, height the linkage distance rounded to
+    12 decimals and size the leaves below. Fewer than two companies is an error.
 
-    The tree is stored below ``store`` (by default a folder below the shared
-    checkpoint root), in a folder named by the linkage and a fingerprint of the
-    distances, so a second call with the same input reads it back, and a call after a
-    stop resumes from the last stored round.
+    ``store`` belongs to these distances and this linkage: a finished tree is
+    read from there, and a build that was stopped goes on from its last round.
     """
     check_linkage(linkage)
     spark = distances.sparkSession
-    # The key is part of the path, so a stored tree is only ever read for its own input and linkage.
-    store = f"{store or work_path(spark, 'trees')}/{linkage}-{_fingerprint(distances)}"
-    done = f"{store}/tree"
-    leaves_path = f"{store}/leaves"
-    if not _exists(spark, leaves_path):
-        leaves_of(distances).write.mode("overwrite").parquet(leaves_path)
-    leaves = spark.read.parquet(leaves_path)
-    n = leaves.count()
-    if n < 2:
-        raise ValueError(f"clustering needs at least 2 companies; got {n}")
-    if not _exists(spark, f"{store}/nodes"):
-        if not _exists(spark, done):
-            last = _run_rounds(spark, store, distances, leaves, linkage)
-            _ordered_merges(spark, store, last, n).write.mode("overwrite").parquet(done)
-        _index(spark, store, spark.read.parquet(done), leaves, n)
-    merges = spark.read.parquet(done)
-    nodes = spark.read.parquet(f"{store}/nodes")
-    lifting = spark.read.parquet(f"{store}/lift").withColumnRenamed("j", "level")
-    return LinkageTree(
-        merges=merges.select("step", "left_id", "right_id", "height", "size"),
-        leaves=leaves,
-        nodes=nodes,
-        lifting=lifting.select("node", "level", F.col("parent").alias("ancestor")),
-        n_leaves=n,
-        path=store,
-    )
+    if is_complete(spark, f"{store}/nodes"):
+        return load_tree(spark, store)
+    if not is_complete(spark, f"{store}/edges/round=0") and not is_complete(spark, f"{store}/merges/round=0"):
+        d = distances if "tree" in distances.columns else distances.withColumn("tree", F.lit(0))
+        names = d.select("tree", F.explode(F.array("company_a", "company_b")).alias("Company")).distinct()
+        with_position(names, ["Company"], "leaf", partition_by=["tree"]).write.mode("overwrite").parquet(f"{store}/leaves")
+        leaf = lambda side: spark.read.parquet(f"{store}/leaves").select("tree", F.col("Company").alias(f"company_{side}"), F.col("leaf").alias(side))
+        edges = d.join(leaf("a"), ["tree", "company_a"]).join(leaf("b"), ["tree", "company_b"])
+        edges = edges.select("tree", "a", "b", F.col("distance").cast("double"), F.lit(1.0).alias("weight"))
+        edges.write.mode("overwrite").parquet(f"{store}/edges/round=0")
+    if spark.read.parquet(f"{store}/leaves").isEmpty():
+        raise ValueError("clustering needs at least 2 companies")
+    merges = None
+    if linkage == "single" and not is_complete(spark, f"{store}/merges/round=0"):
+        spanning_tree(spark.read.schema(EDGE).parquet(f"{store}/edges/round=0")).write.mode("overwrite").parquet(f"{store}/spanning_tree")
+        merges = spark.read.parquet(f"{store}/spanning_tree")
+        if not merges.groupBy("tree", "height").count().filter("count > 1").isEmpty():
+            merges = None
+    if merges is None:
+        merges = run_rounds(spark, store, linkage)
+    merges.groupBy("tree").applyInPandas(number_merges, NODE).write.mode("overwrite").parquet(f"{store}/nodes")
+    return load_tree(spark, store)
+
+
+# ---------------------------------------------------------------- cuts and orders
+
+
+def cut_at(tree: LinkageTree, undone: DataFrame) -> DataFrame:
+    """Clusters that are left when merges are undone: tree, cut, Company and cluster.
+
+    ``undone`` has tree, cut and border, a row for each merge to undo, and one
+    with border 0 for each cut. Clusters are numbered from 0 in code point
+    order of their smallest company.
+    """
+    cut = Window.partitionBy("tree", "cut")
+    ends = undone.join(tree.leaves.select("tree", "n").distinct(), "tree")
+    ends = ends.select("tree", "cut", "border", F.coalesce(F.lead("border").over(cut.orderBy("border")), "n").alias("end"))
+    places = ends.select("tree", "cut", "border", F.explode(F.sequence(F.col("border"), F.col("end") - 1)).alias("position"))
+    members = places.join(tree.leaves, ["tree", "position"])
+    groups = members.groupBy("tree", "cut", "border").agg(F.min("leaf").alias("first"))
+    groups = groups.withColumn("cluster", F.row_number().over(cut.orderBy("first")) - 1)
+    return members.join(groups, ["tree", "cut", "border"]).select("tree", "cut", "Company", "cluster")
 
 
-def _climb(tree: LinkageTree, accept: Column) -> DataFrame:
-    """For each leaf, its highest ancestor satisfying ``accept`` (a monotone test on node columns).
-
-    ``accept`` is evaluated on the ancestor's node row (``step``, ``height``);
-    along a path from a leaf to the root it must hold on a prefix, which is
-    true of ``step < S`` and ``height < t`` because parents are created later
-    and never lower than their children.
-    """
-    nodes = tree.nodes
-    levels = sorted(r["level"] for r in tree.lifting.select("level").distinct().collect())
-    cur = tree.leaves.select("Company", F.col("leaf").cast("long").alias("x"))
-    info = nodes.select(F.col("node").alias("cand"), accept.alias("ok"))
-    for level in reversed(levels):
-        lift = tree.lifting.filter(F.col("level") == level).select(F.col("node").alias("x"), F.col("ancestor").alias("cand"))
-        step = cur.join(lift, "x", "left").join(info, "cand", "left")
-        cur = step.select(
-            "Company", F.when(F.col("cand").isNotNull() & F.coalesce(F.col("ok"), F.lit(False)), F.col("cand"))
-            .otherwise(F.col("x")).alias("x")
-        )
-    return cur
-
-
-def _label(tree: LinkageTree, roots: DataFrame, name: str) -> DataFrame:
-    """Number the groups from 0 by their smallest leaf (= smallest Company)."""
-    groups = roots.join(tree.nodes.select(F.col("node").alias("x"), "min_leaf"), "x")
-    distinct = groups.select("min_leaf").distinct()
-    ranked = with_position(distinct, ["min_leaf"], "_g")
-    return groups.join(ranked, "min_leaf").select("Company", F.col("_g").cast("int").alias(name))
+def cut_into(tree: LinkageTree, ks: Sequence[int]) -> DataFrame:
+    """Cut every tree into k clusters, for each k of ``ks``; trees with fewer leaves are left out."""
+    wanted = F.explode(F.array(*map(F.lit, ks))).alias("cut")
+    whole = tree.leaves.filter("leaf = 0").select("tree", "n", F.lit(0).cast("long").alias("border"), wanted).filter("cut <= n")
+    last = tree.merges.select("tree", "n", "step", "border", wanted).filter("cut <= n and step >= n - cut")
+    return cut_at(tree, whole.select("tree", "cut", "border").union(last.select("tree", "cut", "border")))
 
 
 def flat_clusters(tree: LinkageTree, k: int = 5) -> DataFrame:
-    """Cut the tree into exactly ``k`` clusters: apply the merges of steps 0..N-k-1.
+    """Cut the tree into exactly ``k`` clusters: undo its last k - 1 merges.
 
     Clusters are numbered from 0 in code point order of their smallest
     Company. ``k`` below 1 or above N is an error.
     """
     if k < 1 or k > tree.n_leaves:
         raise ValueError(f"k must lie in 1..{tree.n_leaves}; got {k}")
-    roots = _climb(tree, (F.col("step") >= 0) & (F.col("step") < F.lit(tree.n_leaves - k)))
-    return _label(tree, roots, "cluster")
+    return cut_into(tree, [k]).select("Company", "cluster")
 
 
 def height_clusters(tree: LinkageTree, ratio: float = 0.7) -> DataFrame:
     """Groups joined below ``ratio`` times the top height (strictly); lone leaves stay alone."""
-    top = tree.merges.agg(F.max("height")).first()[0]
-    threshold = ratio * top
-    roots = _climb(tree, (F.col("step") >= 0) & (F.col("height") < F.lit(threshold)))
-    return _label(tree, roots, "color_group")
+    top = tree.merges.groupBy("tree").agg((F.max("height") * ratio).alias("cut"))
+    high = tree.merges.join(top, "tree").filter("height >= cut").select("tree", "cut", "border")
+    return cut_at(tree, top.select("tree", "cut", F.lit(0).cast("long").alias("border")).union(high)).select("Company", F.col("cluster").alias("color_group"))
 
 
 def leaf_order(tree: LinkageTree) -> DataFrame:
     """Left-to-right position of each company in the tree (left subtree first)."""
-    return tree.leaves.join(
-        tree.nodes.select(F.col("node").alias("leaf"), "offset"), "leaf"
-    ).select("Company", F.col("offset").cast("int").alias("position"))
+    return tree.leaves.select("Company", F.col("position").cast("int").alias("position"))
 
 
-def cluster_ladder(tree: LinkageTree, ks: range = range(2, 11)) -> DataFrame:
-    """Flat cluster labels for every k offered (k <= N), from the same tree."""
-    parts = [
-        flat_clusters(tree, k).select(F.lit(k).cast("int").alias("k"), "Company", "cluster")
-        for k in ks
-        if k <= tree.n_leaves
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def cluster_ladder(tree: LinkageTree, ks: Sequence[int] = range(2, 11)) -> DataFrame:
+    """Flat cluster labels for every k offered (k <= N), from one pass over the tree."""
+    return cut_into(tree, ks).select(F.col("cut").alias("k"), "Company", "cluster")
 
 
 def clustered_matrix(matrix: DataFrame, order: DataFrame) -> DataFrame:
@@ -452,3 +370,21 @@ def cluster_sector_mix(clusters: DataFrame, sectors: DataFrame) -> DataFrame:
     return j.groupBy(F.col("cluster").cast("int").alias("cluster"), F.col("sector")).agg(
         F.count(F.lit(1)).cast("long").alias("companies")
     )
+
+
+def cluster_stability(labels: DataFrame) -> DataFrame:
+    """How often each pair of companies is in one cluster.
+
+    ``labels`` has year, Company and cluster; cluster numbers mean nothing
+    across years. Pairs that no year holds together are left out.
+    """
+    side = lambda s: labels.select("year", F.col("Company").alias(f"company_{s}"), F.col("cluster").alias(f"cluster_{s}"))
+    pairs = side("a").join(side("b"), "year").filter("company_a < company_b")
+    together = F.col("cluster_a") == F.col("cluster_b")
+    found = pairs.groupBy("company_a", "company_b").agg(
+        F.count(F.lit(1)).cast("int").alias("years_measured"),
+        F.count_if(together).cast("int").alias("years_together"),
+        F.max(F.when(together, F.col("year"))).alias("last_together"),
+    )
+    share = F.col("years_together") / F.col("years_measured")
+    return found.select("company_a", "company_b", "years_measured", "years_together", share.alias("share_together"), "last_together")

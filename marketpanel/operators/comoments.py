@@ -78,16 +78,17 @@ def block_sums(key: tuple, packed: pa.Table) -> pa.Table:
     first = lambda p, q: np.where(swap, q, p)
     x, y = list(map(first, x, y)), list(map(first, y, x))
     sums = [n[i, j], x[0], y[0], x[1], y[1], (a.value @ b.value.T)[i, j], x[2], x[3], y[2], y[3]]
-    columns = [pa.array(first(*names), pa.string()), pa.array(first(*names[::-1]), pa.string()), *map(pa.array, sums)]
-    return pa.table(columns, names=NAMES + SUMS + BOUNDS)
+    columns = [pa.repeat(key[0], len(i)), pa.array(first(*names), pa.string()), pa.array(first(*names[::-1]), pa.string()), *map(pa.array, sums)]
+    return pa.table(columns, names=["range", *NAMES, *SUMS, *BOUNDS])
 
 
-def pair_moments(cells: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def pair_moments(cells: DataFrame, only: DataFrame | None = None, yearly: bool = False) -> DataFrame:
     """For each pair a < b with a shared date: overlap, and cov, var_x and var_y over the shared dates.
 
     ``cells`` holds at most one return for each company and date; it is read
     twice, so store it first. With ``only``, a table of companies, pairs of two
     others are left out. A variance is exactly 0 if the returns are all equal.
+    ``yearly`` gives a row for each ``year`` in which the pair shares a date.
     """
     if only is None:
         known = cells.withColumn("chosen", F.lit(True))
@@ -101,23 +102,24 @@ def pair_moments(cells: DataFrame, only: DataFrame | None = None) -> DataFrame:
     block = F.when(F.col("chosen"), share(first)).otherwise(share(rest) + first)
     day = F.datediff("Date", F.lit("1970-01-01").cast("date"))
     placed = known.filter(F.lit(first > 0)).select(
-        "Company", "Daily_Return", F.floor(day / DAYS).cast("int").alias("range"), F.pmod(day, F.lit(DAYS)).alias("day"), block.alias("block")
+        "Company", "Daily_Return", (F.year("Date") if yearly else F.floor(day / DAYS).cast("int")).alias("range"), F.pmod(day, F.lit(DAYS)).alias("day"), block.alias("block")
     )
     packed = placed.groupBy("range", "block").applyInArrow(pack, "range int, block int, names array<string>, returns binary")
     last = F.when(F.col("block") < first, first + rest - 1).otherwise(max(first, 1) - 1)
     met = packed.select("*", F.explode(F.sequence(F.lit(0), last)).alias("partner"))
     met = met.select("range", F.least("block", "partner").alias("a"), F.greatest("block", "partner").alias("b"), "names", "returns")
-    schema = ", ".join([f"{c} string" for c in NAMES] + [f"{c} double" for c in SUMS + BOUNDS])
+    schema = ", ".join(["range int"] + [f"{c} string" for c in NAMES] + [f"{c} double" for c in SUMS + BOUNDS])
     sums = met.groupBy("range", "a", "b").applyInArrow(block_sums, schema)
 
-    total = sums.groupBy(*NAMES).agg(
+    keys = [F.col("range").alias("year"), *NAMES] if yearly else NAMES
+    total = sums.groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in SUMS],
         *[(F.min if c.startswith("low") else F.max)(c).alias(c) for c in BOUNDS],
     )
     mean = lambda c: F.col(c) / F.col("n")
     variance = lambda c: F.when(F.col(f"low_{c}") == F.col(f"high_{c}"), 0.0).otherwise(mean(c + c) - mean(c) * mean(c))
     return total.select(
-        *NAMES,
+        *total.columns[: len(keys)],
         F.col("n").cast("long").alias("overlap"),
         (mean("xy") - mean("x") * mean("y")).alias("cov"),
         variance("x").alias("var_x"),

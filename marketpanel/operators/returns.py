@@ -28,17 +28,19 @@ def _order(bars: DataFrame):
     return order
 
 
-def daily_returns(bars: DataFrame) -> DataFrame:
+def daily_returns(bars: DataFrame, yearly: bool = False) -> DataFrame:
     """Percent change of Close from the company's previous row.
 
     Rows of a company are ordered by Date, then file order, then Sector. The
     previous row is the one just before, however old and even on the same
     date; a company's first row is null. Prev_Close is ignored and splits are
-    not adjusted. The lag runs per (company, year) and is stitched across
+    not adjusted. With ``yearly``, each year starts afresh, without a return on
+    a company's first row. The lag runs per (company, year) and is stitched across
     years, so a long history is split over tasks.
     """
     extra = [c for c in (SOURCE_PATH, SOURCE_LINE) if c in bars.columns]
-    prev = with_previous(bars, ["Company"], _order(bars), F.year("Date"), ["Close"])
+    dated = bars.withColumn("_year", F.year("Date"))
+    prev = with_previous(dated, ["Company", "_year"] if yearly else ["Company"], _order(bars), "_year", ["Close"])
     ret = (F.try_divide(F.col("Close"), F.col("_prev_Close")) - F.lit(1.0)) * F.lit(100.0)
     return prev.select(*MASTER_COLUMNS, *extra, ret.alias("Daily_Return"))
 
@@ -52,49 +54,58 @@ def returns_pivot(returns: DataFrame) -> DataFrame:
     )
 
 
-def pair_correlation(cells: DataFrame, min_periods: int = MIN_PERIODS, only: DataFrame | None = None) -> DataFrame:
+def pair_correlation(
+    cells: DataFrame, min_periods: int = MIN_PERIODS, only: DataFrame | None = None, yearly: bool = False
+) -> DataFrame:
     """Pearson correlation of each pair over the dates both have.
 
     ``cells`` is read twice, so store it first; with ``only``, a table of
-    companies, pairs of two others are left out.
+    companies, pairs of two others are left out; ``yearly`` correlates each
+    calendar year for itself.
 
     Null when the overlap is below ``min_periods`` (60 passes, 59 does not) or
     either series is constant on the shared dates; it never raises. Pairs with
     no shared date are absent.
     """
-    m = pair_moments(cells, only)
+    m = pair_moments(cells, only, yearly)
     ok = (F.col("overlap") >= min_periods) & (F.col("var_x") > 0) & (F.col("var_y") > 0)
     corr = F.when(ok, F.try_divide(F.col("cov"), F.sqrt(F.col("var_x") * F.col("var_y"))))
-    return m.select("company_a", "company_b", F.col("overlap").cast("long").alias("overlap"), corr.alias("correlation"))
+    return m.select(*["year"] * yearly, "company_a", "company_b", F.col("overlap").cast("long").alias("overlap"), corr.alias("correlation"))
 
 
-def kept_companies(cells: DataFrame, min_periods: int = MIN_PERIODS) -> DataFrame:
+def kept_companies(cells: DataFrame, min_periods: int = MIN_PERIODS, yearly: bool = False) -> DataFrame:
     """Companies the correlation matrix keeps: at least ``min_periods`` returns, non-zero variance.
 
     Adds ``n`` (own returns) and ``leaf``, the 0-based rank of the name in code
-    point order.
+    point order. ``yearly`` judges and numbers them for each ``year``.
     """
-    own = cells.groupBy("Company").agg(F.count(F.lit(1)).alias("n"), F.var_pop("Daily_Return").alias("v"))
-    kept = own.filter((F.col("n") >= min_periods) & (F.col("v") > 0)).select("Company", "n")
-    return with_position(kept, ["Company"], "leaf")
+    by = ["year"] * yearly
+    own = cells.withColumn("year", F.year("Date")).groupBy(*by, "Company").agg(F.count(F.lit(1)).alias("n"), F.var_pop("Daily_Return").alias("v"))
+    kept = own.filter((F.col("n") >= min_periods) & (F.col("v") > 0)).select(*by, "Company", "n")
+    return with_position(kept, ["Company"], "leaf", partition_by=by)
 
 
-def half_matrix(cells: DataFrame, correlations: DataFrame | None = None, min_periods: int = MIN_PERIODS) -> DataFrame:
+def half_matrix(cells: DataFrame, correlations: DataFrame | None = None, min_periods: int = MIN_PERIODS, kept: DataFrame | None = None) -> DataFrame:
     """Each pair a < b of kept companies with its correlation, or 0 where it is null or unmeasured.
 
     ``overlap`` is the number of shared dates (0 if none), so a filled 0 can be
     told from a measured one. Every company is expanded to the ids behind its
-    own, so no table is crossed with another.
+    own, so no table is crossed with another. If ``kept`` has a ``year``, so
+    has the result, with the pairs of each.
     """
-    kept = kept_companies(cells, min_periods)
-    measured = correlations if correlations is not None else pair_correlation(cells, min_periods)
-    last = kept.agg(F.max("leaf")).first()[0] or 0
-    a = kept.filter(F.col("leaf") < last).select(
-        F.col("Company").alias("company_a"), F.explode(F.sequence(F.col("leaf") + 1, F.lit(last))).alias("leaf")
+    kept = kept_companies(cells, min_periods) if kept is None else kept
+    by = ["year"] * ("year" in kept.columns)
+    measured = correlations if correlations is not None else pair_correlation(cells, min_periods, yearly=bool(by))
+    # One row for each company.
+    last = F.max("leaf").over(Window.partitionBy(*by))
+    a = kept.withColumn("last", last).filter("leaf < last").select(
+        *by, F.col("Company").alias("company_a"), F.explode(F.sequence(F.col("leaf") + 1, F.col("last"))).alias("leaf")
     )
-    pairs = a.join(kept.select(F.col("Company").alias("company_b"), "leaf"), "leaf").select("company_a", "company_b")
-    return pairs.join(measured, ["company_a", "company_b"], "left").select(
-        "company_a", "company_b", F.coalesce("correlation", F.lit(0.0)).alias("correlation"), F.coalesce("overlap", F.lit(0)).cast("long").alias("overlap")
+    pairs = a.join(kept.select(*by, F.col("Company").alias("company_b"), "leaf"), [*by, "leaf"])
+    return pairs.join(measured, [*by, "company_a", "company_b"], "left").select(
+        *by, "company_a", "company_b",
+        F.coalesce("correlation", F.lit(0.0)).alias("correlation"),
+        F.coalesce("overlap", F.lit(0)).cast("long").alias("overlap"),
     )
 
 
@@ -120,7 +131,7 @@ def full_matrix(half: DataFrame, kept: DataFrame) -> DataFrame:
 def correlation_distance(matrix: DataFrame) -> DataFrame:
     """``1 - correlation`` clipped to [0, 2], for each pair a < b (the condensed triangle)."""
     return matrix.filter(F.col("company_a") < F.col("company_b")).select(
-        "company_a", "company_b", clip(F.lit(1.0) - F.col("correlation"), 0.0, 2.0).alias("distance")
+        *["year"] * ("year" in matrix.columns), "company_a", "company_b", clip(F.lit(1.0) - F.col("correlation"), 0.0, 2.0).alias("distance")
     )
 
 

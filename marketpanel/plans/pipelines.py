@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from marketpanel.operators import audits, cleaning, clustering, quality, returns
 from marketpanel.schema import ANALYSIS_COLUMNS, CLEAN_SCHEMA, MASTER_COLUMNS, META_FILE, SOURCE_LINE, SOURCE_PATH
-from marketpanel.session import stored, work_path
+from marketpanel.session import fresh_work_path, stored, work_path
 from marketpanel.sources.vendor import CSV_FORMAT, VendorTables, master_rows, read_csv, read_csv_folder, read_meta_csv, read_vendor_tables, scanned_files
 
 PAGE_COLUMNS = ["company_a", "company_b", "correlation", "overlap", "row_pos", "col_pos", "cluster_a", "cluster_b"]
@@ -119,26 +119,6 @@ def check_analysis_input(bars: DataFrame) -> None:
         raise ValueError(f"clean table lacks required columns: {', '.join(missing)}")
 
 
-def correlation_page(
-    bars: DataFrame,
-    k: int = 5,
-    min_periods: int = returns.MIN_PERIODS,
-    linkage: str = "average",
-    tree: clustering.LinkageTree | None = None,
-) -> DataFrame:
-    """Every ordered pair of kept companies with correlation, leaf positions and cluster labels.
-
-    Laws: symmetric with a unit diagonal; each cluster occupies consecutive
-    positions; positions run over 0..N-1. Only the labels depend on ``k``.
-    """
-    check_analysis_input(bars)
-    cells = returns.returns_pivot(returns.daily_returns(bars))
-    matrix = returns.correlation_matrix(cells, min_periods=min_periods)
-    if tree is None:
-        tree = clustering.linkage_tree(returns.correlation_distance(matrix), linkage)
-    return page_from(matrix, tree, k)
-
-
 def page_from(matrix: DataFrame, tree: clustering.LinkageTree, k: int) -> DataFrame:
     order = clustering.leaf_order(tree)
     labels = clustering.flat_clusters(tree, k)
@@ -155,13 +135,14 @@ class AnalysisOutputs:
     matrix: str
     labels: str
     order: str
+    tree: str
     page: str
 
 
 def analysis_paths(out: str) -> AnalysisOutputs:
     return AnalysisOutputs(
         returns=f"{out}/daily_returns", cells=f"{out}/returns_long", matrix=f"{out}/correlation_matrix",
-        labels=f"{out}/flat_clusters", order=f"{out}/leaf_order", page=f"{out}/correlation_page",
+        labels=f"{out}/flat_clusters", order=f"{out}/leaf_order", tree=f"{out}/tree", page=f"{out}/correlation_page",
     )
 
 
@@ -183,23 +164,49 @@ def run_analysis(
     write_table(cells, p.cells)
     write_table(returns.correlation_matrix(_read(spark, p.cells), min_periods=min_periods), p.matrix)
     matrix = _read(spark, p.matrix)
-    tree = clustering.linkage_tree(returns.correlation_distance(matrix), linkage)
+    # The tree gets a folder of its own; the record of it is what a later cut follows.
+    store = fresh_work_path(spark, "trees", linkage)
+    tree = clustering.linkage_tree(returns.correlation_distance(matrix), linkage, store)
+    write_table(spark.createDataFrame([(store,)], "store string"), p.tree)
     if k < 1 or k > tree.n_leaves:
         raise ValueError(f"k must lie in 1..{tree.n_leaves}; got {k}")
     write_table(clustering.leaf_order(tree), p.order)
-    return recut(spark, out, k, linkage)
+    return recut(spark, out, k)
 
 
-def recut(spark: SparkSession, out: str, k: int, linkage: str = "average") -> DataFrame:
+def recut(spark: SparkSession, out: str, k: int) -> DataFrame:
     """A new k for a stored analysis: only the cut and the page are recomputed."""
     p = analysis_paths(out)
     matrix = _read(spark, p.matrix)
-    tree = clustering.linkage_tree(returns.correlation_distance(matrix), linkage)
+    tree = clustering.load_tree(spark, _read(spark, p.tree).first()["store"])
     write_table(clustering.flat_clusters(tree, k), p.labels)
     write_table(page_from(matrix, tree, k), p.page)
     return _read(spark, p.page)
 
 
+def run_stability(bars: DataFrame, out: str, k: int = 5, min_periods: int = returns.MIN_PERIODS) -> DataFrame:
+    """Cluster every calendar year for itself, all in the same rounds, and count who stays together.
+
+    Years with fewer than ``k`` kept companies, or fewer than two, are left
+    out. Stores each year's labels and the result below ``out``.
+    """
+    spark = bars.sparkSession
+    write_table(returns.returns_pivot(returns.daily_returns(bars, yearly=True)), f"{out}/returns_long")
+    cells = _read(spark, f"{out}/returns_long")
+    kept = returns.kept_companies(cells, min_periods, yearly=True)
+    full = kept.groupBy("year").count().filter(F.col("count") >= max(k, 2)).select("year")
+    write_table(returns.half_matrix(cells, min_periods=min_periods, kept=kept.join(full, "year")), f"{out}/half_matrix")
+    half = _read(spark, f"{out}/half_matrix")
+    labels = spark.createDataFrame([], "year int, Company string, cluster int")
+    if not half.isEmpty():
+        distances = returns.correlation_distance(half).withColumnRenamed("year", "tree")
+        tree = clustering.linkage_tree(distances, "average", f"{out}/trees")
+        labels = clustering.cut_into(tree, [k]).select(F.col("tree").alias("year"), "Company", "cluster")
+    write_table(labels, f"{out}/labels")
+    write_table(clustering.cluster_stability(_read(spark, f"{out}/labels")), f"{out}/stability")
+    return _read(spark, f"{out}/stability")
+
+
 # ---------------------------------------------------------------- the whole refresh
 
 
@@ -219,7 +226,8 @@ def _stage_done(spark: SparkSession, out: str, stage: str, token: str) -> bool:
     return _read(spark, path).filter(F.col("token") == token).limit(1).count() > 0
 
 
-def _mark(spark: SparkSession, out: str, stage: str, token: str) -> None:
+def _mark(spark: SparkSession, out: str, stage: str, token: str | None) -> None:
+    """Record that a stage's output belongs to ``token``, or to nothing while it is being replaced."""
     spark.createDataFrame([(token,)], "token string").write.mode("overwrite").parquet(f"{out}/_stages/{stage}")
 
 
@@ -234,18 +242,19 @@ def full_refresh(spark: SparkSession, root: str, out: str | None = None, k: int
     token = input_fingerprint(tables)
     if out is None:
         out = work_path(spark, "refresh", token)
-    t1 = f"{token}/master"
-    if not _stage_done(spark, out, "master", t1):
-        run_build_master(tables, out)
-        _mark(spark, out, "master", t1)
-    t2 = f"{t1}/clean"
-    if not _stage_done(spark, out, "clean", t2):
-        run_clean(_read(spark, f"{out}/master"), out)
-        _mark(spark, out, "clean", t2)
-    t3 = f"{t2}/analysis/{k}"
-    if not _stage_done(spark, out, "analysis", t3):
-        run_analysis(_read(spark, f"{out}/clean"), f"{out}/analysis", k=k)
-        _mark(spark, out, "analysis", t3)
+    stages = [
+        ("master", "master", lambda: run_build_master(tables, out)),
+        ("clean", "clean", lambda: run_clean(_read(spark, f"{out}/master"), out)),
+        ("analysis", f"analysis/{k}", lambda: run_analysis(_read(spark, f"{out}/clean"), f"{out}/analysis", k=k)),
+    ]
+    for i, (stage, name, run) in enumerate(stages):
+        token = f"{token}/{name}"
+        if not _stage_done(spark, out, stage, token):
+            # A stop from here on must not leave a record of outputs that are half replaced or rest on older ones.
+            for later, _, _ in stages[i:]:
+                _mark(spark, out, later, None)
+            run()
+            _mark(spark, out, stage, token)
     return _read(spark, analysis_paths(f"{out}/analysis").page)
 
 

@@ -8,23 +8,19 @@ choose have keyword defaults that restrict nothing.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.operators import audits, cleaning, clustering, explore, insights, quality, returns
 from marketpanel.schema import MASTER_COLUMNS
-from marketpanel.plans.pipelines import run_analysis, run_build_master, run_clean
-from marketpanel.session import fresh_work_path, stored
+from marketpanel.plans.pipelines import input_fingerprint, run_analysis, run_build_master, run_clean, run_stability, write_table
+from marketpanel.session import fresh_work_path, is_complete, stored, work_path
 from marketpanel.sources.vendor import VendorTables, combined_rows, master_rows, read_vendor_tables, scanned_files
 
 
 # ---------------------------------------------------------------- shared chains
 
 
-log = logging.getLogger(__name__)
-
 # Brush every cell of the heatmap.
 ALL_CELLS = "all cells"
 
@@ -62,9 +58,31 @@ def distances(spark: SparkSession, root: str, min_periods: int = returns.MIN_PER
     return returns.correlation_distance(returns.half_matrix(cells, min_periods=min_periods))
 
 
+def analysis_store(spark: SparkSession, root: str) -> str:
+    """Where the matrix and trees of this delivery are stored; equal deliveries share them."""
+    return work_path(spark, "analyses", f"{input_fingerprint(tables(spark, root))}-{returns.MIN_PERIODS}")
+
+
+def stored_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The half correlation matrix of the delivery and its kept companies, computed once."""
+    store = analysis_store(spark, root)
+    if not is_complete(spark, f"{store}/half"):
+        cells = stored_cells(bars_with_source(spark, root))
+        returns.kept_companies(cells).write.mode("overwrite").parquet(f"{store}/kept")
+        returns.half_matrix(cells).write.mode("overwrite").parquet(f"{store}/half")
+    return spark.read.parquet(f"{store}/half"), spark.read.parquet(f"{store}/kept")
+
+
 def tree(spark: SparkSession, root: str, linkage: str = "average") -> clustering.LinkageTree:
+    """The merge tree of the delivery, built once; it is found by the input, without its correlations."""
     clustering.check_linkage(linkage)
-    return clustering.linkage_tree(distances(spark, root), linkage)
+    store = f"{analysis_store(spark, root)}/{linkage}"
+    found = clustering.load_tree(spark, store)
+    return found or clustering.linkage_tree(returns.correlation_distance(stored_matrix(spark, root)[0]), linkage, store)
+
+
+def merge_steps(found: clustering.LinkageTree) -> DataFrame:
+    return found.merges.select("step", "left_id", "right_id", "height", "size")
 
 
 # ---------------------------------------------------------------- ingest and cleaning
@@ -91,10 +109,12 @@ def drop_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct typed rows that pass validation (equal to the clean table); the log tells how many don't."""
+    """Distinct typed rows that pass validation (equal to the clean table), stored with the counts of those that don't."""
+    out = fresh_work_path(spark, "valid_rows")
     distinct = stored(distinct_typed(spark, root), "distinct_rows")
-    log.info("cleaning counts: %s", cleaning.cleaning_counts(distinct).first())
-    return cleaning.clean_columns(cleaning.validate_rows(distinct))
+    write_table(cleaning.cleaning_counts(distinct), f"{out}/cleaning_counts")
+    write_table(cleaning.clean_columns(cleaning.validate_rows(distinct)), f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows")
 
 
 def invalid_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -226,9 +246,11 @@ def sort_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, root: str) -> DataFrame:
-    """The first five master rows; each column's name and type goes to the log."""
-    first = explore.preview(master_with_source(spark, root))
-    log.info("preview columns: %s", ", ".join(f"{name} {kind}" for name, kind in first.dtypes))
+    """The first five master rows, stored with a table of each column's name and type."""
+    out = fresh_work_path(spark, "preview")
+    write_table(explore.preview(master_with_source(spark, root)), f"{out}/rows")
+    first = spark.read.parquet(f"{out}/rows")
+    write_table(explore.column_types(first), f"{out}/column_types")
     return first
 
 
@@ -305,15 +327,15 @@ def sector_correlation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linkage_tree(spark: SparkSession, root: str) -> DataFrame:
-    return tree(spark, root, "average").merges
+    return merge_steps(tree(spark, root, "average"))
 
 
 def complete_linkage_tree(spark: SparkSession, root: str) -> DataFrame:
-    return tree(spark, root, "complete").merges
+    return merge_steps(tree(spark, root, "complete"))
 
 
 def single_linkage_tree(spark: SparkSession, root: str) -> DataFrame:
-    return tree(spark, root, "single").merges
+    return merge_steps(tree(spark, root, "single"))
 
 
 def flat_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -333,13 +355,13 @@ def cluster_ladder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clustered_matrix(spark: SparkSession, root: str) -> DataFrame:
-    matrix = correlation_matrix(spark, root)
+    matrix = returns.full_matrix(*stored_matrix(spark, root))
     return clustering.clustered_matrix(matrix, clustering.leaf_order(tree(spark, root)))
 
 
 def cluster_correlation_summary(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return clustering.cluster_correlation_summary(
-        clustering.flat_clusters(tree(spark, root), k), correlation_matrix(spark, root)
+        clustering.flat_clusters(tree(spark, root), k), stored_matrix(spark, root)[0]
     )
 
 
@@ -374,6 +396,11 @@ def correlation_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFram
     return run_analysis(bars, fresh_work_path(spark, "analysis"), k=k)
 
 
+def cluster_stability(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """How many calendar years each pair of companies spends in the same correlation cluster."""
+    return run_stability(bars_with_source(spark, root), fresh_work_path(spark, "stability"), k)
+
+
 # ---------------------------------------------------------------- planned pages
 
 

@@ -122,15 +122,45 @@ def test_rejects_bad_input(spark, tmp_path):
         clustering.flat_clusters(tree, 6)
 
 
-def test_resumes_from_stored_rounds(spark, tmp_path):
-    pairs = _random_pairs(7, 5, [0.2, 0.4, 0.7, 1.0])
-    store = str(tmp_path / "resume")
-    full = clustering.linkage_tree(_frame(spark, pairs), "average", store=store)
-    first = _merges(full)
-    # Drop the finished tree and its index; the rounds stay and the tree is rebuilt from them.
-    import shutil
-
-    for part in ("tree", "nodes", "lift"):
-        shutil.rmtree(f"{full.path}/{part}")
-    again = clustering.linkage_tree(_frame(spark, pairs), "average", store=store)
-    assert _merges(again) == first
+@pytest.mark.parametrize("stopped_in", ["nearest_groups", "merged_edges"])
+def test_a_stopped_build_resumes(spark, tmp_path, monkeypatch, stopped_in):
+    pairs = _random_pairs(8, 5, [0.2, 0.4, 0.7, 1.0])
+    whole = _merges(_tree(spark, tmp_path / "whole", pairs, "average"))
+    step, calls = getattr(clustering, stopped_in), []
+
+    def second_fails(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return step(*args)
+
+    monkeypatch.setattr(clustering, stopped_in, second_fails)
+    with pytest.raises(KeyboardInterrupt):
+        _tree(spark, tmp_path / "part", pairs, "average")
+    monkeypatch.undo()
+    written = lambda: {f.name: f.stat().st_mtime for f in (tmp_path / "part/average/merges/round=0").iterdir()}
+    first = written()
+    assert _merges(_tree(spark, tmp_path / "part", pairs, "average")) == whole
+    assert written() == first
+
+
+def test_many_ties_take_few_rounds(spark, tmp_path):
+    names = [f"C{i:02d}" for i in range(24)]
+    # Two blocks of companies at one distance within, and at another across.
+    pairs = {(a, b): 0.5 if (int(a[1:]) < 12) == (int(b[1:]) < 12) else 1.0 for a, b in itertools.combinations(names, 2)}
+    tree = _tree(spark, tmp_path, pairs, "average")
+    dist = {(int(a[1:]), int(b[1:])): d for (a, b), d in pairs.items()}
+    assert _merges(tree) == [(l, r, round(h, 6), s) for l, r, h, s in sequential_tree(24, dist, "average")]
+    assert len(list((tmp_path / "average/merges").glob("round=*"))) == 2
+
+
+def test_trees_that_grow_together_equal_single_ones(spark, tmp_path):
+    parts = {7: _random_pairs(6, 1, [0.1, 0.4, 0.9]), 3: _random_pairs(9, 2, [0.2, 0.5]), 5: {("A", "B"): 0.5}}
+    table = None
+    for year, pairs in parts.items():
+        one = _frame(spark, pairs).selectExpr("*", f"{year} as tree")
+        table = one if table is None else table.unionByName(one)
+    together = clustering.linkage_tree(table, "average", str(tmp_path / "all"))
+    for year, pairs in parts.items():
+        own = clustering.LinkageTree(together.merges.filter(f"tree = {year}"), together.leaves.filter(f"tree = {year}"))
+        assert _merges(own) == _merges(_tree(spark, tmp_path / str(year), pairs, "average"))
