@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketpanel.llm.hashing import POLYNOMIALS, WORD, mix
-from marketpanel.session import stored
+from marketpanel.session import Scratch, stored
 
 SHINGLE = 5
 HASHES = 64
@@ -146,7 +146,7 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
+def candidate_pairs(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of text keys from the forest; ``texts`` has key and signature."""
     tree = texts.select("key", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     tree = tree.select("key", "tree", rotated(F.col("tree")).alias("sorted"))
@@ -154,7 +154,7 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     shallow = tree.select("key", "tree", region(DEPTH).alias("region"))
     shared = shallow.groupBy("region").count().filter("count > 1")
     members = tree.withColumn("region", region(DEPTH)).join(shared, "region")
-    members = stored(members.select("key", "tree", "sorted", "region", "count"), "forest", "members")
+    members = scratch.store(members.select("key", "tree", "sorted", "region", "count"), "members")
 
     n = max(1, int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     in_order = members.select("key", "tree", "sorted").repartitionByRange(n, "tree", "sorted", "key").sortWithinPartitions("tree", "sorted", "key")
@@ -173,7 +173,7 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(docs: DataFrame, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that a sample of the texts repeats, sorted, and their counts; ``docs`` has key and text.
 
     They only order the shingles of a text. Any order gives the same pairs; one
@@ -187,7 +187,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     sample = docs.filter(F.pmod(F.xxhash64("key"), F.lit(SAMPLE)) == 0).groupBy("key").agg(F.first("text").alias("text"))
     repeated = sample.select("text").mapInArrow(explode, "shingle bigint").groupBy("shingle").count().filter("count > 2")
-    repeated = stored(repeated, "forest", "common")
+    repeated = scratch.store(repeated, "common")
     total = repeated.agg(F.sum("count")).first()[0] or 0
     found = repeated.filter(F.col("count") * COMMON >= total).toArrow()
     shingles, counts = found["shingle"].to_numpy().view(WORD), found["count"].to_numpy()
@@ -195,7 +195,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], counts[order]
 
 
-def missing_pairs(texts: DataFrame, groups: DataFrame) -> DataFrame:
+def missing_pairs(texts: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
     """All pairs of texts in different groups that can be similar by the places of a shared shingle.
 
     ``texts`` has key, n_shingles and rare; ``groups`` has key and component.
@@ -209,9 +209,9 @@ def missing_pairs(texts: DataFrame, groups: DataFrame) -> DataFrame:
     spare = F.col("left").cast("long") * 7 - F.col("n").cast("long") * 6
     same = Window.partitionBy("shingle")
     shared = places.withColumns({"texts": F.count("*").over(same), "most": F.max(spare).over(same)}).filter("texts > 1 and most >= 0")
-    shared = stored(shared.select("shingle", "text", "n", "left"), "forest", "shared")
+    shared = scratch.store(shared.select("shingle", "text", "n", "left"), "shared")
     named = groups.select(F.xxhash64("key").alias("text"), "key", "component")
-    shared = stored(shared.join(named, "text").select("shingle", "key", "component", "n", "left", spare.alias("spare")), "forest", "places")
+    shared = scratch.store(shared.join(named, "text").select("shingle", "key", "component", "n", "left", spare.alias("spare")), "places")
 
     # Groups meet before their texts do, so that a large group is never paired with itself.
     of = shared.groupBy("shingle", "component").agg(F.max("spare").alias("spare"))
@@ -223,37 +223,37 @@ def missing_pairs(texts: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The candidate pairs whose full shingle sets are similar; ``docs`` has key and text."""
     s = texts.select("key", "signature", "n_shingles")
     of = lambda side: s.select(F.col("key").alias(side), F.col("signature").alias(f"sig_{side}"), F.col("n_shingles").alias(f"n_{side}"))
     pairs = pairs.join(of("a"), "a").join(of("b"), "b")
     pairs = pairs.filter("100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)").filter(look_alike("sig_a", "sig_b"))
-    pairs = stored(pairs.select("a", "b"), "forest", "pairs")
+    pairs = scratch.store(pairs.select("a", "b"), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     # Copies collapse in the partial aggregate, so that no text with very many copies meets in one task of the join.
     sets = docs.groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key")
-    sets = stored(sets.select("key", shingles_of("text").alias("shingles")), "forest", "sets")
+    sets = scratch.store(sets.select("key", shingles_of("text").alias("shingles")), "sets")
     of = lambda side: sets.select(F.col("key").alias(side), F.col("shingles").alias(f"set_{side}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").filter(similar("set_a", "set_b")).select("a", "b")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Component of every linked key: columns key and component, a key of its own group.
 
     Each round merges every key into its least neighbour and keeps the links
     between what remains, until none are left; then the merges are followed
     back. Rounds grow with the logarithm of the longest chain.
     """
-    links = stored(links, "components", "links")
+    links = scratch.store(links, "links")
     merges = []
     while not links.isEmpty():
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
-        merges.append(stored(least.select(F.col("a").alias("key"), F.least("a", "least").alias("into")), "components", "merges"))
+        merges.append(scratch.store(least.select(F.col("a").alias("key"), F.least("a", "least").alias("into")), f"merges_{len(merges)}"))
         into = lambda side: merges[-1].select(F.col("key").alias(side), F.col("into").alias(f"new_{side}"))
         links = links.join(into("a"), "a").join(into("b"), "b").filter("new_a != new_b")
-        links = stored(links.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(), "components", "links")
+        links = scratch.store(links.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(), f"links_{len(merges)}")
     if not merges:
         return links.select(F.col("a").alias("key"), F.col("b").alias("component"))
     group = merges[0].select("key", F.col("into").alias("component"))
@@ -276,22 +276,25 @@ def group_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     other columns are ignored.
     """
     d = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), text_key(F.col(text_column)).alias("key"))
-    counted = d.select("id", "key", signed(F.col("text"), *common_shingles(d)).alias("s"))
-    texts = counted.groupBy("key").agg(F.min("id").alias("least_id"), F.first("s").alias("s"))
-    texts = stored(texts.select("key", "least_id", "s.*"), "forest", "texts")
-    linkable = texts.filter("n_shingles > 0")
-    links = confirmed(candidate_pairs(linkable), linkable, d.select("key", "text"))
-    groups = linkable.join(components(links), "key", "left").select("key", "least_id", "n_shingles", F.coalesce("component", "key").alias("component"))
-    groups = stored(groups, "forest", "groups")
-    links = confirmed(missing_pairs(linkable, groups), linkable, d.select("key", "text"))
-    of = lambda side: groups.select(F.col("key").alias(side), F.col("component").alias(f"group_{side}"))
-    links = links.join(of("a"), "a").join(of("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
-    merged = components(links).select(F.col("key").alias("component"), F.col("component").alias("into"))
-    groups = groups.join(merged, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
-    groups = stored(groups, "forest", "groups")
-    # Stored before the join, so that Spark can split it where one component holds many texts.
-    least = stored(groups.groupBy("component").agg(F.min("least_id").alias("smallest")), "forest", "smallest")
-    result = groups.join(least, "component").select("key", "n_shingles", "smallest")
+    # Each part's tables go once its groups are stored, so that no more than one part fills the disk.
+    with Scratch(docs.sparkSession, "near_duplicates", "groups") as kept:
+        with Scratch(docs.sparkSession, "near_duplicates", "forest") as scratch:
+            counted = d.select("id", "key", signed(F.col("text"), *common_shingles(d, scratch)).alias("s"))
+            texts = counted.groupBy("key").agg(F.min("id").alias("least_id"), F.first("s").alias("s"))
+            linkable = kept.store(texts.select("key", "least_id", "s.*"), "texts").filter("n_shingles > 0")
+            links = confirmed(candidate_pairs(linkable, scratch), linkable, d.select("key", "text"), scratch)
+            groups = linkable.join(components(links, scratch), "key", "left")
+            groups = kept.store(groups.select("key", "least_id", "n_shingles", F.coalesce("component", "key").alias("component")), "forest_groups")
+        with Scratch(docs.sparkSession, "near_duplicates", "missing") as scratch:
+            links = confirmed(missing_pairs(linkable, groups, scratch), linkable, d.select("key", "text"), scratch)
+            of = lambda side: groups.select(F.col("key").alias(side), F.col("component").alias(f"group_{side}"))
+            links = links.join(of("a"), "a").join(of("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
+            merged = components(links, scratch).select(F.col("key").alias("component"), F.col("component").alias("into"))
+            groups = groups.join(merged, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
+            groups = kept.store(groups, "all_groups")
+        # Stored before the join, so that Spark can split it where one component holds many texts.
+        least = kept.store(groups.groupBy("component").agg(F.min("least_id").alias("smallest")), "smallest")
+        result = stored(groups.join(least, "component").select("key", "n_shingles", "smallest"), "near_duplicates", "result")
 
     carried = [] if row is None else [row.alias("row")]
     rows = docs.select(F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("key"), *carried).join(result, "key", "left")
