@@ -33,10 +33,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data and credentials in the texts by the name of their kind."""
-    found = personal_data.find_personal_data(docs, row=F.struct(*docs.columns)).select("row.*", "spans")
-    text = F.when(F.size("spans") > 0, personal_data.redacted("text", "spans")).otherwise(F.col("text"))
-    redacted = found.withColumn("text", text).withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return redacted.select(*docs.columns)
+    found = personal_data.find_personal_data(docs, row=F.struct(*docs.columns)).select("row", "spans", F.col("row.text").alias("text"))
+    some = F.size("spans") > 0
+    found = found.select("row", some.alias("some"), F.when(some, personal_data.redacted("text", "spans")).otherwise(F.col("text")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("some"), F.length("text").cast("long")).otherwise(F.col("row")["n_chars"])}
+    return found.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,13 +45,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     ``pieces`` holds slot, first_word and n_words in the order of the slots;
     ``taken`` is the sum of their words. Documents that the mixture doesn't
-    need, or without words, are left out.
+    need, or without words, are left out. These two columns replace any of the
+    same name.
     """
     pieces, _, _ = mixture.mix(docs)
-    plan = pieces.groupBy("id").agg(
+    plan = pieces.groupBy(F.col("id").alias("mixed_document")).agg(
         F.sum("n_words").alias("taken"), F.array_sort(F.collect_list(F.struct("slot", "first_word", "n_words"))).alias("pieces")
     )
-    return docs.join(plan, docs["doc_id"].eqNullSafe(plan["id"])).drop("id")
+    kept = [c for c in docs.columns if c not in ("taken", "pieces")]
+    mixed = docs.select(F.struct(*kept).alias("row")).join(plan, F.col("row.doc_id").eqNullSafe(F.col("mixed_document")))
+    return mixed.select("row.*", "taken", "pieces")
 
 
 STAGES = [
