@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketpanel.llm import collocations
@@ -77,3 +79,15 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, b, c, d = 10**13 + 7, 10**14 + 3, 10**13 + 9, 10**13 + 11
     row = spark.range(1).select(collocations.floor_ratio(F.lit(a), F.lit(b), F.lit(c), F.lit(d)).alias("x")).first()
     assert row["x"] == 1000 * a * b // (c * d)
+
+
+def test_crowded_tiles_are_counted_like_the_rest(monkeypatch):
+    monkeypatch.setattr(collocations, "CROWDED", 50)
+    rng = np.random.default_rng(1)
+    ids = np.concatenate([rng.integers(-1, 3000, 5000), rng.integers(-1, 20, 5000), rng.integers(60_000, 90_000, 500), [-1]]).astype(np.int32)
+    batch = pa.record_batch({"ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids))})
+    found = Counter()
+    for part in collocations.count_pairs(iter([batch])):
+        for row in part.to_pylist():
+            found[row["left"], row["right"]] += row["n"]
+    assert found == Counter((a, b) for a, b in zip(ids.tolist(), ids[1:].tolist()) if a >= 0 and b >= 0)
