@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", app_name: str = "marketpanel", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings plus ``conf``."""
@@ -66,6 +68,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def write_table(df: DataFrame, path: str, **options: str) -> None:
+    """Write ``df`` as Parquet to ``path`` and delete its shuffle files at once.
+
+    Spark otherwise keeps them until its driver next collects garbage, so a job
+    of many stored steps would hold the shuffles of all of them on disk.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
 class Scratch:
     """Intermediate tables of one computation, deleted once nothing reads them any more.
 
@@ -79,7 +96,7 @@ class Scratch:
         self.folder = fresh_work_path(spark, *name)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{self.folder}/{name}")
+        write_table(df, f"{self.folder}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
     def drop(self, *names: str) -> None:
@@ -100,5 +117,5 @@ def stored(df: DataFrame, *name: str) -> DataFrame:
     recomputation, and the planner knows the table's size.
     """
     path = fresh_work_path(df.sparkSession, *name)
-    df.write.parquet(path)
+    write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
