@@ -263,29 +263,22 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return group
 
 
-def group_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", row: Column | None = None) -> DataFrame:
-    """Group documents whose 5-word shingle sets have a similarity of 0.75 or more, directly or by a chain.
+def text_groups(d: DataFrame) -> DataFrame:
+    """The group of every distinct text with words; ``d`` has id, text and key.
 
-    Returns id, n_shingles, component (the smallest id of the group) and
-    ``first``: whether this row is the one to keep of its group. Equal texts
-    are one text throughout, so copies cost nothing beyond their row. Texts
-    that are null, empty or without words have no shingles and are linked with
-    nothing: each is its own component. Rows without an id can't name a
-    group; one is kept only where its group has no id at all. Of rows with the
-    same id and group, all count as first. ``row`` is carried along if given;
-    other columns are ignored.
+    Returns key, n_shingles, ``smallest`` (the least id of the group) and
+    ``keeper`` (the key of the text that has it; the least key if several do).
     """
-    d = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), text_key(F.col(text_column)).alias("key"))
     # Each part's tables go once its groups are stored, so that no more than one part fills the disk.
-    with Scratch(docs.sparkSession, "near_duplicates", "groups") as kept:
-        with Scratch(docs.sparkSession, "near_duplicates", "forest") as scratch:
+    with Scratch(d.sparkSession, "near_duplicates", "groups") as kept:
+        with Scratch(d.sparkSession, "near_duplicates", "forest") as scratch:
             counted = d.select("id", "key", signed(F.col("text"), *common_shingles(d, scratch)).alias("s"))
             texts = counted.groupBy("key").agg(F.min("id").alias("least_id"), F.first("s").alias("s"))
             linkable = kept.store(texts.select("key", "least_id", "s.*"), "texts").filter("n_shingles > 0")
             links = confirmed(candidate_pairs(linkable, scratch), linkable, d.select("key", "text"), scratch)
             groups = linkable.join(components(links, scratch), "key", "left")
             groups = kept.store(groups.select("key", "least_id", "n_shingles", F.coalesce("component", "key").alias("component")), "forest_groups")
-        with Scratch(docs.sparkSession, "near_duplicates", "missing") as scratch:
+        with Scratch(d.sparkSession, "near_duplicates", "missing") as scratch:
             links = confirmed(missing_pairs(linkable, groups, scratch), linkable, d.select("key", "text"), scratch)
             of = lambda side: groups.select(F.col("key").alias(side), F.col("component").alias(f"group_{side}"))
             links = links.join(of("a"), "a").join(of("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
@@ -293,17 +286,45 @@ def group_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
             groups = groups.join(merged, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
             groups = kept.store(groups, "all_groups")
         # Stored before the join, so that Spark can split it where one component holds many texts.
-        least = kept.store(groups.groupBy("component").agg(F.min("least_id").alias("smallest")), "smallest")
-        result = stored(groups.join(least, "component").select("key", "n_shingles", "smallest"), "near_duplicates", "result")
+        first = F.min(F.struct(F.col("least_id").isNull(), F.col("least_id").alias("id"), "key")).alias("first")
+        least = kept.store(groups.groupBy("component").agg(first), "smallest")
+        result = groups.join(least, "component").select("key", "n_shingles", F.col("first.id").alias("smallest"), F.col("first.key").alias("keeper"))
+        return stored(result, "near_duplicates", "result")
+
 
-    carried = [] if row is None else [row.alias("row")]
-    rows = docs.select(F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("key"), *carried).join(result, "key", "left")
-    alone = F.col("n_shingles").isNull()
-    component = F.when(alone, F.col("id")).otherwise(F.col("smallest"))
+def group_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Group documents whose 5-word shingle sets have a similarity of 0.75 or more, directly or by a chain.
+
+    Returns id, n_shingles, component (the smallest id of the group) and
+    ``first``: whether the row has that id. Equal texts are one text
+    throughout, so copies cost nothing beyond their row. Texts that are null,
+    empty or without words have no shingles and are linked with nothing: each
+    is its own component. Rows without an id can't name a group; they count as
+    first only where their group has no id at all. Of rows with the same id
+    and group, all count as first. Other columns are ignored.
+    """
+    d = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), text_key(F.col(text_column)).alias("key"))
+    rows = d.select("id", "key").join(text_groups(d).drop("keeper"), "key", "left")
+    component = F.when(F.col("n_shingles").isNull(), F.col("id")).otherwise(F.col("smallest"))
     return rows.select(
-        "id",
-        *["row"] * len(carried),
-        F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-        component.alias("component"),
-        F.col("id").eqNullSafe(component).alias("first"),
+        "id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), component.alias("component"), F.col("id").eqNullSafe(component).alias("first")
     )
+
+
+def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of each group of near duplicates, with all its columns.
+
+    The row with the smallest id stays; rows without an id stay only where
+    their group has no other. Rows that share id and text are one document, of
+    which one row stays, whatever their other columns hold. Texts without
+    words are linked with nothing, so each such document stays.
+    """
+    text = F.col(text_column)
+    d = docs.select(F.col(id_column).alias("id"), text.alias("text"), text_key(text).alias("key"))
+    name = lambda id: F.coalesce(F.concat(F.lit("="), id.cast("string")), F.lit(""))
+    keepers = text_groups(d).filter("key = keeper").select("key", name(F.col("smallest")).alias("name"), F.lit(True).alias("keeps"))
+    has_words = F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.select(text_key(text).alias("key"), name(F.col(id_column)).alias("name"), has_words.alias("has_words"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.join(keepers, ["key", "name"], "left").filter("keeps or not has_words")
+    copy = F.row_number().over(Window.partitionBy("key", "name").orderBy(F.lit(0)))
+    return rows.withColumn("copy", copy).filter("copy = 1").select("row.*")

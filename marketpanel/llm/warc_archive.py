@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpanel.session import Scratch, write_table
+
 LINE_END = "\r\n"
 
 
@@ -68,13 +70,15 @@ def write_archive(pages: DataFrame, path: str, id_column: str = "page_id", url_c
     page = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"))
     page = page.withColumn("digest", F.sha2("payload", 256))
     # The partial aggregate keeps one copy per task, so a payload with very many copies is shuffled only a few times.
-    page.groupBy("digest").agg(F.first("payload").alias("payload")).write.option("compression", "zstd").parquet(archive.payloads)
+    write_table(page.groupBy("digest").agg(F.first("payload").alias("payload")), archive.payloads, compression="zstd")
 
     facts = page.select("id", "url", "digest", F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("n_bytes"))
     latest = facts.filter(F.col("n_bytes") >= revisit_from).groupBy("digest").agg(F.max("id").alias("latest"))
-    typed = facts.join(latest, "digest", "left")
     record_type = F.when(F.col("latest").isNotNull() & ~F.col("id").eqNullSafe(F.col("latest")), "revisit").otherwise("response")
-    typed.select("digest", record_header(record_type, date).alias("header")).write.parquet(archive.headers)
+    with Scratch(pages.sparkSession, "archive") as scratch:
+        # Stored before the join, so that Spark can split it where one payload has very many records.
+        typed = facts.join(scratch.store(latest, "latest"), "digest", "left")
+        write_table(typed.select("digest", record_header(record_type, date).alias("header")), archive.headers)
     return archive
 
 
