@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.llm import decontamination, mixture, near_duplicates, personal_data, quality_rules
-from marketpanel.session import stored
+from marketpanel.session import Scratch
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -21,8 +21,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return near_duplicates.group_duplicates(docs, row=F.struct(*docs.columns)).filter("first").select("row.*")
+    """Keep the document with the smallest id of each group of near duplicates; repeated rows leave one."""
+    return near_duplicates.drop_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,8 +67,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is stored and read by the next."""
+    """Apply all stages to the documents table; each stage's result is stored, and deleted once the next one is."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    scratch, read = Scratch(spark, "pipeline"), []
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), "pipeline", name.replace(" ", "_"))
+        docs = scratch.store(stage(spark, docs, folder), name.replace(" ", "_"))
+        scratch.drop(*read)
+        read = [name.replace(" ", "_")]
     return STAGES[-1][1](spark, docs, folder)
