@@ -394,6 +394,54 @@ def trading_gaps(bars: DataFrame, min_days: int = 30) -> DataFrame:
     return _gaps(bars).filter(F.col("gap_days") >= min_days)
 
 
+def market_calendar(days: DataFrame) -> DataFrame:
+    """Every date on which some company traded, with the market dates around it.
+
+    ``days`` has one row per Company and Date. A market date is one on which
+    more than half of the companies trade that are then between their first and
+    last date. Columns: Date, ``market``, ``until`` (market dates up to this
+    date), ``earlier`` and ``later`` (the nearest market dates on either side).
+    """
+    spans = days.groupBy("Company").agg(F.min("Date").alias("first"), F.max("Date").alias("last"))
+    starts = spans.groupBy(F.col("first").alias("Date")).agg(F.count("*").alias("starts"))
+    ends = spans.groupBy(F.col("last").alias("Date")).agg(F.count("*").alias("ends"))
+    dates = days.groupBy("Date").agg(F.count("*").alias("traded")).join(starts, "Date", "left").join(ends, "Date", "left").na.fill(0)
+    # One row per calendar day, however many companies there are, so these windows may run in one task.
+    order = Window.orderBy("Date")
+    so_far, before, after = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    active = F.sum("starts").over(so_far) - F.coalesce(F.sum("ends").over(before), F.lit(0))
+    dates = dates.select("Date", (2 * F.col("traded") > active).alias("market"))
+    open_date = F.when(F.col("market"), F.col("Date"))
+    return dates.select(
+        "Date", "market", F.count(open_date).over(so_far).alias("until"), F.max(open_date).over(before).alias("earlier"), F.min(open_date).over(after).alias("later")
+    )
+
+
+def missing_bars(days: DataFrame) -> DataFrame:
+    """Runs of market dates that a company lacks between two of its clean dates.
+
+    ``days`` has one row per Company and Date that the vendor sent, with
+    ``clean``: whether a row of that day survived cleaning. ``rejected_days``
+    counts the missing dates of which cleaning dropped all rows; the others
+    never came with a readable date. Nothing is missing before a company's
+    first clean date or after its last.
+    """
+    placed = days.join(market_calendar(days.filter("clean").select("Company", "Date")), "Date", "left")
+    order = Window.partitionBy("Company").orderBy("Date")
+    rejected = F.count_if(~F.col("clean") & F.coalesce("market", F.lit(False))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = placed.withColumn("rejected", rejected).filter("clean")
+    previous = F.lag(F.struct("until", "later", "rejected")).over(order)
+    gaps = placed.withColumn("previous", previous)
+    missing = F.col("until") - F.col("market").cast("long") - F.col("previous.until")
+    return gaps.select(
+        "Company",
+        F.col("previous.later").alias("first_missing"),
+        F.col("earlier").alias("last_missing"),
+        missing.alias("missing_days"),
+        (F.col("rejected") - F.col("previous.rejected")).alias("rejected_days"),
+    ).filter("missing_days > 0")
+
+
 # ---------------------------------------------------------------- the report
 
 

@@ -232,6 +232,13 @@ def file_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.file_audit(scanned_files(t.files), t.lines, bars_with_source(spark, root))
 
 
+def missing_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days that companies lack while the market was open, and how many of them cleaning dropped."""
+    typed = cleaning.coerce_types(master_with_source(spark, root)).filter("Company is not null and Date is not null")
+    days = typed.groupBy("Company", "Date").agg(F.bool_or(~cleaning.is_invalid()).alias("clean"))
+    return quality.missing_bars(stored(days, "trading_days"))
+
+
 def combined_file_check(spark: SparkSession, root: str) -> DataFrame:
     """Valid bars of the combined file, which the load skips, that the company files lack or report differently."""
     bars = stored(bars_with_source(spark, root), "clean_bars")

@@ -203,6 +203,18 @@ g AS (SELECT "Company", lag("Date") OVER (PARTITION BY "Company" ORDER BY rn) AS
 SELECT "Company", gap_start, gap_end, CAST(gap_end - gap_start AS INT) AS gap_days
 FROM g WHERE gap_end - gap_start >= 30"""
 
+MISSING_BARS_SQL = f"""WITH {CLEAN_BARS_CTE},
+days AS (SELECT DISTINCT "Company", "Date" FROM clean),
+sent AS (SELECT DISTINCT "Company", "Date" FROM distinct_typed),
+spans AS (SELECT "Company", min("Date") AS f, max("Date") AS l FROM days GROUP BY "Company"),
+market AS (SELECT "Date" AS m FROM days GROUP BY "Date"
+           HAVING 2 * count(*) > (SELECT count(*) FROM spans WHERE days."Date" BETWEEN f AND l)),
+g AS (SELECT "Company", lag("Date") OVER (PARTITION BY "Company" ORDER BY "Date") AS p, "Date" AS d FROM days)
+SELECT g."Company", min(m) AS first_missing, max(m) AS last_missing, CAST(count(*) AS BIGINT) AS missing_days,
+       CAST(count(sent."Date") AS BIGINT) AS rejected_days
+FROM g JOIN market ON m > p AND m < d LEFT JOIN sent ON sent."Company" = g."Company" AND sent."Date" = m
+GROUP BY g."Company", p"""
+
 CHRONOLOGY_ERRORS_SQL = f"""WITH {CLEAN_BARS_CTE},
 s AS (SELECT "Company", "Date", lag("Date") OVER (PARTITION BY "Company" ORDER BY src_path, src_line, "Sector" NULLS FIRST) AS p FROM clean)
 SELECT DISTINCT "Company" FROM s WHERE "Date" < p"""

@@ -36,6 +36,7 @@ PAIRS = [
     ("max_trading_gap", q.max_trading_gap, sql.MAX_TRADING_GAP_SQL),
     ("top_trading_gaps", q.top_trading_gaps, sql.TOP_TRADING_GAPS_SQL),
     ("trading_gaps", q.trading_gaps, sql.TRADING_GAPS_SQL),
+    ("missing_bars", q.missing_bars, sql.MISSING_BARS_SQL),
     ("empty_source_audit", q.empty_source_audit, sql.EMPTY_SOURCE_AUDIT_SQL),
     ("schema_drift_audit", q.schema_drift_audit, sql.SCHEMA_DRIFT_AUDIT_SQL),
     ("unmatched_companies", q.unmatched_companies, sql.UNMATCHED_COMPANIES_SQL),

@@ -169,3 +169,11 @@ def test_csv_folder_is_cleaned_and_saved(spark, tmp_path):
     without = spark.read.option("header", "true").csv(str(tmp_path / "out" / "files_without_rows")).collect()
     assert sorted(r["file_name"] for r in without) == ["ONLYHEAD.csv", "ZERO.csv"]
     assert spark.read.option("header", "true").csv(str(tmp_path / "out" / "master")).count() == 3
+
+
+def test_missing_bars_are_market_dates_between_clean_ones(spark):
+    # Day 3 is a holiday on which only C trades; D starts late and lacks nothing before that.
+    sent = {"A": [0, 1, 5, 6], "B": [0, 1, 2, 4, 5, 6], "C": [0, 1, 2, 3, 4, 5, 6], "D": [5, 6], "E": [0, 1, 2, 4, 6]}
+    rows = [(c, day(i), True) for c, days in sent.items() for i in days] + [("A", day(2), False), ("A", day(3), False), ("A", day(8), False)]
+    found = {tuple(r) for r in quality.missing_bars(spark.createDataFrame(rows, "Company string, Date date, clean boolean")).collect()}
+    assert found == {("A", day(2), day(4), 2, 1), ("E", day(5), day(5), 1, 0)}
