@@ -185,8 +185,8 @@ def sector_correlation_summary(correlations: DataFrame, sectors: DataFrame) -> D
     )
 
 
-def split_adjusted_returns(bars: DataFrame, splits: DataFrame) -> DataFrame:
-    """Close per share of today, and its percent change from the company's previous row.
+def with_split_factor(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """The bars with ``Split_Factor``: how many of today's shares one share of that date has become.
 
     ``splits`` has symbol, date and ratio (new shares per old share). A row's
     factor is the product of its company's ratios after its date. Equal split
@@ -205,7 +205,12 @@ def split_adjusted_returns(bars: DataFrame, splits: DataFrame) -> DataFrame:
     )
     between = (F.col("_from").isNull() | (F.col("Date") >= F.col("_from"))) & (F.col("Date") < F.col("_until"))
     rows = bars.join(factors, (F.col("Company") == F.col("_symbol")) & between, "left")
-    rows = rows.withColumn("Split_Factor", F.coalesce("_factor", F.lit(1.0))).withColumn("Adjusted_Close", F.col("Close") / F.col("Split_Factor"))
+    return rows.withColumn("Split_Factor", F.coalesce("_factor", F.lit(1.0))).drop("_symbol", "_from", "_until", "_factor")
+
+
+def split_adjusted_returns(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Close per share of today, and its percent change from the company's previous row."""
+    rows = with_split_factor(bars, splits).withColumn("Adjusted_Close", F.col("Close") / F.col("Split_Factor"))
     prev = with_previous(rows, ["Company"], _order(bars), F.year("Date"), ["Adjusted_Close"])
     change = (F.try_divide("Adjusted_Close", "_prev_Adjusted_Close") - 1.0) * 100.0
     return prev.select("Company", "Date", "Close", "Split_Factor", "Adjusted_Close", change.alias("Adjusted_Return"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.operators import audits, cleaning, clustering, explore, insights, quality, returns
+from marketpanel.operators import audits, cleaning, clustering, explore, insights, panel, quality, returns
 from marketpanel.schema import MASTER_COLUMNS
 from marketpanel.plans.pipelines import input_fingerprint, run_analysis, run_build_master, run_clean, run_stability, write_table
 from marketpanel.session import fresh_work_path, is_complete, stored, work_path
@@ -461,3 +461,19 @@ def split_adjusted_returns(spark: SparkSession, root: str) -> DataFrame:
     """Closing prices and returns in which a share split is no crash."""
     bars = insights.one_row_per_line(bars_with_source(spark, root))
     return returns.split_adjusted_returns(bars, spark.read.parquet(f"{root.rstrip('/')}/splits.parquet"))
+
+
+def panel_rows(spark: SparkSession, root: str) -> DataFrame:
+    return panel.analysis_panel(bars_with_source(spark, root), spark.read.parquet(f"{root.rstrip('/')}/splits.parquet"))
+
+
+def analysis_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Store one corrected, split-adjusted bar per company and date, replacing the earlier panel."""
+    path = work_path(spark, "analysis_panel")
+    write_table(panel_rows(spark, root), path)
+    return spark.read.parquet(path)
+
+
+def period_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly, monthly and yearly price bars per company."""
+    return panel.period_bars(panel_rows(spark, root))

@@ -215,6 +215,29 @@ SELECT g."Company", min(m) AS first_missing, max(m) AS last_missing, CAST(count(
 FROM g JOIN market ON m > p AND m < d LEFT JOIN sent ON sent."Company" = g."Company" AND sent."Date" = m
 GROUP BY g."Company", p"""
 
+_PANEL = """latest AS (SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY "Company", "Date" ORDER BY src_path DESC, src_line DESC) = 1),
+ratios AS (SELECT DISTINCT symbol, date AS split_date, ratio FROM splits WHERE ratio > 0 AND isfinite(ratio)),
+factors AS (SELECT "Company" AS c, "Date" AS d, coalesce(product(ratio), 1) AS f
+            FROM latest LEFT JOIN ratios ON ratios.symbol = "Company" AND split_date > "Date" GROUP BY ALL),
+sectors AS (SELECT "Company" AS c, min("Sector") AS s FROM clean GROUP BY ALL),
+adjusted AS (SELECT "Company", s AS "Sector", "Date", "Open" / f AS "Open", "High" / f AS "High", "Low" / f AS "Low",
+                    "Close" / f AS "Close", "Volume" * f AS "Volume", f AS "Split_Factor"
+             FROM latest JOIN factors ON c = "Company" AND d = "Date" JOIN sectors ON sectors.c = "Company"),
+panel AS (SELECT *, coalesce(("Close" > 3 * lag("Close") OVER w AND "Close" > 3 * lead("Close") OVER w)
+                          OR (3 * "Close" < lag("Close") OVER w AND 3 * "Close" < lead("Close") OVER w), false) AS bad_tick
+          FROM adjusted WINDOW w AS (PARTITION BY "Company" ORDER BY "Date"))"""
+
+ANALYSIS_PANEL_SQL = f"WITH {CLEAN_BARS_CTE}, {_PANEL} SELECT * FROM panel"
+
+PERIOD_BARS_SQL = f"""WITH {CLEAN_BARS_CTE}, {_PANEL},
+b AS (SELECT "Company", period, CAST(date_trunc(period, "Date") AS DATE) AS period_start,
+             arg_min("Open", "Date") FILTER (NOT bad_tick) AS "Open", max("High") FILTER (NOT bad_tick) AS "High",
+             min("Low") FILTER (NOT bad_tick) AS "Low", arg_max("Close", "Date") FILTER (NOT bad_tick) AS "Close",
+             sum("Volume") AS "Volume", count(*) AS trading_days
+      FROM panel, (VALUES ('week'), ('month'), ('year')) p(period) GROUP BY ALL)
+SELECT *, ("Close" / lag("Close") OVER (PARTITION BY "Company", period ORDER BY period_start) - 1) * 100 AS period_return
+FROM b WHERE "Close" IS NOT NULL"""
+
 CHRONOLOGY_ERRORS_SQL = f"""WITH {CLEAN_BARS_CTE},
 s AS (SELECT "Company", "Date", lag("Date") OVER (PARTITION BY "Company" ORDER BY src_path, src_line, "Sector" NULLS FIRST) AS p FROM clean)
 SELECT DISTINCT "Company" FROM s WHERE "Date" < p"""

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("price_files", "price_lines", "company_meta")
+TABLES = ("price_files", "price_lines", "company_meta", "splits")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -71,3 +71,15 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name, query, refer
     want = duck_rows(duck(root), reference, result.columns, dates=dates)
     assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,reference", [(q.analysis_panel, sql.ANALYSIS_PANEL_SQL), (q.period_bars, sql.PERIOD_BARS_SQL)], ids=["panel", "periods"])
+def test_split_adjusted_bars_match_reference_sql(spark, data_dir, folder, query, reference):
+    """Adjusted volumes are large fractions, whose last digits depend on the order of a sum or product."""
+    result = query(spark, f"{data_dir}/{folder}")
+    dates = [f.name for f in result.schema.fields if isinstance(f.dataType, T.DateType)]
+    got, want = spark_rows(result), duck_rows(duck(f"{data_dir}/{folder}"), reference, result.columns, dates=dates)
+    assert len(got) == len(want)
+    differ = [(g, w) for g, w in zip(got, want) if any(a != b and not (isinstance(a, float) and a == pytest.approx(b, rel=1e-9, abs=1e-8)) for a, b in zip(g, w))]
+    assert not differ, differ[:2]
