@@ -185,6 +185,11 @@ def sector_correlation_summary(correlations: DataFrame, sectors: DataFrame) -> D
     )
 
 
+def usable_splits(splits: DataFrame) -> DataFrame:
+    """The splits whose ratio is a positive finite number."""
+    return splits.filter(F.col("ratio").isNotNull() & ~F.isnan("ratio") & (F.col("ratio") > 0) & (F.col("ratio") < float("inf")))
+
+
 def with_split_factor(bars: DataFrame, splits: DataFrame) -> DataFrame:
     """The bars with ``Split_Factor``: how many of today's shares one share of that date has become.
 
@@ -193,8 +198,7 @@ def with_split_factor(bars: DataFrame, splits: DataFrame) -> DataFrame:
     rows count once, different ratios on one date all apply, and a ratio that
     is null or no positive finite number is ignored.
     """
-    usable = F.col("ratio").isNotNull() & ~F.isnan("ratio") & (F.col("ratio") > 0) & (F.col("ratio") < float("inf"))
-    dated = splits.filter(usable).select(F.col("symbol").alias("_symbol"), F.col("date").alias("_until"), "ratio").distinct()
+    dated = usable_splits(splits).select(F.col("symbol").alias("_symbol"), F.col("date").alias("_until"), "ratio").distinct()
     dated = dated.groupBy("_symbol", "_until").agg(F.product("ratio").alias("_ratio"))
     by_date = Window.partitionBy("_symbol").orderBy("_until")
     factors = dated.select(

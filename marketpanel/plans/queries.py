@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.operators import audits, cleaning, clustering, explore, insights, panel, quality, returns
+from marketpanel.operators import audits, cleaning, clustering, explore, insights, panel, quality, returns, strategies
 from marketpanel.schema import MASTER_COLUMNS
 from marketpanel.plans.pipelines import input_fingerprint, run_analysis, run_build_master, run_clean, run_stability, write_table
 from marketpanel.session import fresh_work_path, is_complete, stored, work_path
@@ -460,11 +460,15 @@ def drawdowns(spark: SparkSession, root: str) -> DataFrame:
 def split_adjusted_returns(spark: SparkSession, root: str) -> DataFrame:
     """Closing prices and returns in which a share split is no crash."""
     bars = insights.one_row_per_line(bars_with_source(spark, root))
-    return returns.split_adjusted_returns(bars, spark.read.parquet(f"{root.rstrip('/')}/splits.parquet"))
+    return returns.split_adjusted_returns(bars, split_calendar(spark, root))
+
+
+def split_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/splits.parquet")
 
 
 def panel_rows(spark: SparkSession, root: str) -> DataFrame:
-    return panel.analysis_panel(bars_with_source(spark, root), spark.read.parquet(f"{root.rstrip('/')}/splits.parquet"))
+    return panel.analysis_panel(bars_with_source(spark, root), split_calendar(spark, root))
 
 
 def analysis_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -477,3 +481,25 @@ def analysis_panel(spark: SparkSession, root: str) -> DataFrame:
 def period_bars(spark: SparkSession, root: str) -> DataFrame:
     """Weekly, monthly and yearly price bars per company."""
     return panel.period_bars(panel_rows(spark, root))
+
+
+# ---------------------------------------------------------------- strategies
+
+
+def risk_parity_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Portfolio weights that spread risk evenly over groups of companies that move together."""
+    cells = stored(returns.returns_pivot(strategies.panel_returns(panel_rows(spark, root))), "panel_returns")
+    half = stored(returns.half_matrix(cells), "panel_correlations")
+    tree = clustering.linkage_tree(returns.correlation_distance(half), "average", fresh_work_path(spark, "trees", "panel"))
+    return strategies.risk_parity_weights(cells, half, clustering.leaf_order(tree))
+
+
+def momentum_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether buying the past year's winners each month would have beaten holding every company."""
+    months = period_bars(spark, root).filter("period = 'month'").select("Company", "period_start", "Close")
+    return strategies.momentum_backtest(stored(months, "month_bars"))
+
+
+def split_event_study(spark: SparkSession, root: str) -> DataFrame:
+    """Whether prices move unusually in the trading days before and after share splits."""
+    return strategies.split_event_study(stored(panel_rows(spark, root), "panel"), split_calendar(spark, root))
