@@ -7,6 +7,10 @@ merged in order of their rank, each at all of its places, and only the pairs
 next to a merged one are looked up again. However long a piece is, its merges
 cost no more than its length times the depth of the index.
 
+Most pieces are short words, and pieces don't affect each other. So the short
+ones stand below each other in a table, whose columns are the places, and each
+pass makes the next merge by rank of every piece at once.
+
 The collection is what a task holds. A piece that occurs in several tasks is
 merged in each of them, which costs far less than to shuffle all texts.
 """
@@ -34,6 +38,10 @@ from marketpanel.llm.token_counts import PIECES, UNSETTLED
 GROUP = 1_000_000
 REMEMBERED = 250_000
 
+# Bytes of the pieces that are merged in one table; longer ones go through the index.
+WIDTHS = (8, 16, 32)
+NEVER = np.iinfo(np.int32).max
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -48,6 +56,60 @@ class Vocabulary:
             found[rank] = token
         return found
 
+    @cached_property
+    def merges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all pairs of tokens that merge, in order, and the rank of each."""
+        ranks, size = self.ranks, len(self.tokens) + 1
+        splits = ((ranks.get(t[:cut]), ranks.get(t[cut:]), rank) for t, rank in ranks.items() for cut in range(1, len(t)))
+        found = np.array(sorted((a * size + b, rank) for a, b, rank in splits if a is not None and b is not None), np.int64)
+        pairs, rank = found.reshape(-1, 2).T
+        return np.append(pairs, size * size), np.append(rank, NEVER).astype(np.int32)
+
+    def look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank that each two tokens merge to, or NEVER. A gap has the id after the last token."""
+        pairs, rank = self.merges
+        wanted = left.astype(np.int64) * (len(self.tokens) + 1) + right
+        at = np.searchsorted(pairs, wanted)
+        return np.where(pairs[at] == wanted, rank[at], NEVER)
+
+    def replay_short(self, pieces: list[bytes], width: int) -> list[bytes]:
+        """The packed token ids of pieces of at most ``width`` bytes, all merged together."""
+        gap, columns = len(self.tokens), np.arange(width + 1)
+        row = np.full((len(pieces), width + 1), gap, np.int32)
+        ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        row[columns < np.array([len(p) for p in pieces], int)[:, None]] = ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        due = np.full(row.shape, NEVER, np.int32)
+        due[:, :-1] = self.look_up(row[:, :-1], row[:, 1:])
+        live = np.arange(len(pieces))
+        while len(live):
+            # The lowest rank of each piece; of equal ones the first.
+            at = due[live].argmin(axis=1)
+            rank = due[live, at]
+            live, at, rank = (x[rank < NEVER] for x in (live, at, rank))
+            # Later tokens move up by one place.
+            source = np.minimum(columns + (columns > at[:, None]), width)
+            for table in (row, due):
+                table[live] = np.take_along_axis(table[live], source, axis=1)
+            row[live, at] = rank
+            # Place -1 is the gap at the end, which merges with nothing.
+            for j in (at - 1, at):
+                due[live, j] = self.look_up(row[live, j], row[live, j + 1])
+        ends = 4 * np.cumsum((row != gap).sum(axis=1))
+        packed = row[row != gap].astype("<u4").tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def encode(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """The token ids of each piece, packed as little-endian unsigned 32-bit integers."""
+        groups = defaultdict(list)
+        for piece in pieces:
+            data = piece.encode()
+            groups[next((w for w in WIDTHS if len(data) <= w), None)].append((piece, data))
+        found = {}
+        for width, group in groups.items():
+            names, data = map(list, zip(*group))
+            found.update(zip(names, self.replay_short(data, width) if width else (i.tobytes() for i in self.replay(data))))
+        return found
+
     def replay(self, pieces: list[bytes]) -> list[np.ndarray]:
         """The token ids of each piece, as little-endian unsigned 32-bit integers."""
         ranks, tokens = self.ranks, self.tokens
@@ -157,8 +219,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "te
                 cut = [pieces_of(text) for text in texts]
                 if len(known) > REMEMBERED:
                     known.clear()
-                new = list(set().union(*cut).difference(known))
-                known.update(zip(new, (ids.tobytes() for ids in vocabulary.replay([p.encode() for p in new]))))
+                known.update(vocabulary.encode(set().union(*cut).difference(known)))
                 packed += [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
             yield pa.array(packed, pa.binary())
 

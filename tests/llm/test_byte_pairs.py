@@ -49,6 +49,8 @@ def test_a_pair_that_should_merge_sooner_does():
     pieces = list({"".join(rng.choices("abc", k=rng.randint(1, 12))) for _ in range(2000)})
     for piece, ids in zip(pieces, vocabulary.replay([p.encode() for p in pieces])):
         assert ids.tolist() == plain.encode_ordinary(piece), piece
+    for piece, ids in vocabulary.encode(pieces).items():
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(piece), piece
 
 
 def test_no_texts(spark, vocabulary):
