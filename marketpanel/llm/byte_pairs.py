@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from marketpanel.llm.token_counts import PIECES, UNSETTLED
 
 # Characters of the texts that are cut at a time, and pieces that a task remembers.
-GROUP = 1_000_000
+GROUP = 300_000
 REMEMBERED = 250_000
 
 # Bytes of the pieces that are merged in one table; longer ones go through the index.
