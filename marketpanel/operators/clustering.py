@@ -12,6 +12,11 @@ third one closer than the nearer of the two was, so a round may merge
 * every group of clusters that all are each other's nearest, at one distance, and
 * every pair that is first in order among all nearest pairs of both clusters.
 
+Where one big cluster takes in the others one by one, few merges are possible at
+once. Then the clusters are dealt to parts of at most ``PART``, close ones
+together, and each task merges on in its part for as long as no cluster outside
+is nearer. That takes N / PART such rounds or fewer instead of N.
+
 **Single linkage** follows the minimum spanning tree. The longest edge of any
 cycle is not in it, so each task keeps only a spanning forest of the edges it
 reads. Where edges of that tree tie, their order depends on edges outside it,
@@ -28,9 +33,10 @@ Undoing merges cuts the order at their borders, so any cut is a range lookup.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,9 +48,13 @@ from marketpanel.session import delete_folder, fresh_work_path, is_complete
 
 LINKAGES = ("average", "complete", "single")
 COMPARE_DECIMALS = 12
+# A task holds the distances of so many clusters as a matrix, 8 MB.
+PART = 1024
 
 EDGE = "tree int, a long, b long, distance double, weight double"
 MERGE = "tree int, a long, b long, height double"
+# Merges that a task makes one after another: their turn, and the cluster that b is in after the last.
+ORDERED_MERGE = f"{MERGE}, turn int, into long"
 NODE = "tree int, step int, left_id long, right_id long, height double, size long, start long, border long, n long"
 
 
@@ -98,7 +108,7 @@ def round_merges(groups: DataFrame, linkage: str) -> DataFrame:
 
 def merged_edges(edges: DataFrame, merges: DataFrame, linkage: str) -> DataFrame:
     """Distances between the clusters that a round leaves."""
-    into = lambda side: F.broadcast(merges.select("tree", F.col("b").alias(side), F.col("a").alias(f"into_{side}")))
+    into = lambda side: F.broadcast(merges.select("tree", F.col("b").alias(side), F.coalesce("into", "a").alias(f"into_{side}")))
     moved = edges.join(into("a"), ["tree", "a"], "left").join(into("b"), ["tree", "b"], "left")
     moved = moved.select("tree", F.coalesce("into_a", "a").alias("x"), F.coalesce("into_b", "b").alias("y"), "distance", "weight").filter("x != y")
     distance = {
@@ -113,7 +123,8 @@ def merged_edges(edges: DataFrame, merges: DataFrame, linkage: str) -> DataFrame
 def run_rounds(spark: SparkSession, store: str, linkage: str) -> DataFrame:
     """Merge until each tree has one cluster left; starts from the last stored round.
 
-    Every round stores its merges, then the distances of the next one.
+    Every round stores its merges, then the distances of the next one. A round
+    that would merge less than a quarter of the clusters is made in parts.
     """
     read = lambda name, schema, r: spark.read.schema(schema).parquet(f"{store}/{name}/round={r}")
     done = 0
@@ -125,13 +136,21 @@ def run_rounds(spark: SparkSession, store: str, linkage: str) -> DataFrame:
     while not edges.isEmpty():
         if not is_complete(spark, f"{store}/merges/round={done}"):
             scratch = fresh_work_path(spark, "nearest")
-            nearest_groups(edges).write.parquet(scratch)
-            round_merges(spark.read.parquet(scratch), linkage).write.mode("overwrite").parquet(f"{store}/merges/round={done}")
+            nearest_groups(edges).write.parquet(f"{scratch}/groups")
+            groups = spark.read.parquet(f"{scratch}/groups")
+            round_merges(groups, linkage).write.parquet(f"{scratch}/merges")
+            merges = spark.read.parquet(f"{scratch}/merges")
+            if merges.count() * 4 < groups.count():
+                part_merges(edges, linkage, PART).write.parquet(f"{scratch}/part_merges")
+                in_parts = spark.read.parquet(f"{scratch}/part_merges")
+                # Single linkage merges nothing in parts while more clusters tie than a part holds.
+                merges = merges if in_parts.isEmpty() else in_parts
+            merges.write.mode("overwrite").parquet(f"{store}/merges/round={done}")
             delete_folder(spark, scratch)
-        merged_edges(edges, read("merges", MERGE, done), linkage).write.mode("overwrite").parquet(f"{store}/edges/round={done + 1}")
+        merged_edges(edges, read("merges", ORDERED_MERGE, done), linkage).write.mode("overwrite").parquet(f"{store}/edges/round={done + 1}")
         done += 1
         edges = read("edges", EDGE, done)
-    return spark.read.schema(f"{MERGE}, round int").parquet(f"{store}/merges")
+    return spark.read.schema(f"{ORDERED_MERGE}, round int").parquet(f"{store}/merges")
 
 
 # ---------------------------------------------------------------- spanning tree
@@ -172,6 +191,106 @@ def spanning_tree(edges: DataFrame) -> DataFrame:
     return found.coalesce(1).mapInArrow(spanning_forest, MERGE).withColumn("round", F.lit(0))
 
 
+# ---------------------------------------------------------------- parts
+
+
+def dealt_to_parts(size: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Join one tree's clusters along its spanning tree, shortest edges first, to parts of at most ``size``."""
+
+    def deal(edges: pd.DataFrame) -> pd.DataFrame:
+        into: dict = {}
+        members: dict = {}
+        edges = edges.sort_values(["height", "a", "b"])
+        for a, b in zip(edges["a"], edges["b"]):
+            x, y = find_root(into, (0, a)), find_root(into, (0, b))
+            together = members.get(x, 1) + members.get(y, 1)
+            if together <= size:
+                into[x] = y
+                members[y] = together
+        clusters = np.unique(edges[["a", "b"]])
+        return pd.DataFrame({"tree": edges["tree"].iloc[0], "cluster": clusters, "part": [find_root(into, (0, c))[1] for c in clusters]})
+
+    return deal
+
+
+def merged_in_part(linkage: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Merge the clusters of one part for as long as none outside can come between.
+
+    Rows without a weight give the nearest cluster outside, ``b``, for each
+    cluster ``a`` that has one.
+    """
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        inside, outside = rows[rows["weight"].notna()], rows[rows["weight"].isna()]
+        ids = np.unique(inside[["a", "b"]])
+        n = len(ids)
+        a, b = np.searchsorted(ids, inside["a"]), np.searchsorted(ids, inside["b"])
+        distance, weight = np.full((n, n), np.inf), np.ones((n, n))
+        distance[a, b] = distance[b, a] = inside["distance"]
+        weight[a, b] = weight[b, a] = inside["weight"]
+        # No distance to a cluster outside ever falls below the nearest one now.
+        near, other = np.full(n, np.inf), np.full(n, -1)
+        if n:
+            a = np.searchsorted(ids, outside["a"])
+            near[a], other[a] = outside["distance"], outside["b"]
+        # Each pair once, so that the first smallest value is the first pair in order.
+        height = np.where(np.triu(np.ones((n, n), bool), 1), np.round(distance, COMPARE_DECIMALS), np.inf)
+
+        def leave(c: int) -> None:
+            distance[c], distance[:, c], height[c], height[:, c], near[c] = [np.inf] * 5
+
+        made = []
+        while n:
+            a, b = divmod(int(height.argmin()), n)
+            h = height[a, b]
+            if h == np.inf or linkage == "single" and h >= near.min():
+                break
+            stopped = [c for c in (a, b) if (near[c], *sorted((ids[c], other[c]))) < (h, ids[a], ids[b])]
+            for c in stopped:
+                # It merges with a cluster outside first, so from here on it is one of those.
+                to_c = np.round(distance[c], COMPARE_DECIMALS)
+                nearer = (to_c < near) | (to_c == near) & (to_c < np.inf) & (ids[c] < other)
+                near[nearer], other[nearer] = to_c[nearer], ids[c]
+                leave(c)
+            if stopped:
+                continue
+            made.append((ids[a], ids[b], h))
+            if linkage == "average":
+                both = weight[a] + weight[b]
+                joined = (distance[a] * weight[a] + distance[b] * weight[b]) / both
+                weight[a] = weight[:, a] = both
+            else:
+                joined = (np.maximum if linkage == "complete" else np.minimum)(distance[a], distance[b])
+            bound = (max if linkage == "complete" else min)((near[a], other[a]), (near[b], other[b]))
+            leave(b)
+            joined[[a, b]] = np.inf
+            distance[a] = distance[:, a] = joined
+            near[a], other[a] = bound
+            rounded = np.round(joined, COMPARE_DECIMALS)
+            height[a, a + 1 :], height[:a, a] = rounded[a + 1 :], rounded[:a]
+        into: dict = {}
+        for a, b, _ in reversed(made):
+            into[b] = into.get(a, a)
+        merges = [(rows["tree"].iloc[0], a, b, h, turn, into[b]) for turn, (a, b, h) in enumerate(made)]
+        return pd.DataFrame(merges, columns=[c.split()[0] for c in ORDERED_MERGE.split(", ")])
+
+    return merge
+
+
+def part_merges(edges: DataFrame, linkage: str, size: int) -> DataFrame:
+    """The merges that tasks can make by themselves, each in a part of at most ``size`` clusters."""
+    # One row for each cluster.
+    parts = F.broadcast(spanning_tree(edges).groupBy("tree").applyInPandas(dealt_to_parts(size), "tree int, cluster long, part long"))
+    of = lambda side: parts.withColumnsRenamed({"cluster": side, "part": f"part_{side}"})
+    placed = edges.join(of("a"), ["tree", "a"]).join(of("b"), ["tree", "b"])
+    inside = placed.filter("part_a = part_b").select("tree", F.col("part_a").alias("part"), "a", "b", "distance", "weight")
+    sides = [F.struct(F.col(f"part_{c}").alias("part"), F.col(c).alias("a"), F.col(o).alias("b")) for c, o in ("ab", "ba")]
+    across = placed.filter("part_a != part_b").select("tree", round_for_compare(F.col("distance"), COMPARE_DECIMALS).alias("distance"), F.inline(F.array(*sides)))
+    nearest = across.groupBy("tree", "part", "a").agg(F.min(F.struct("distance", "b")).alias("near"))
+    outside = nearest.select("tree", "part", "a", "near.b", "near.distance", F.lit(None).cast("double").alias("weight"))
+    return inside.union(outside).groupBy("tree", "part").applyInPandas(merged_in_part(linkage), ORDERED_MERGE)
+
+
 # ---------------------------------------------------------------- the finished tree
 
 
@@ -181,7 +300,7 @@ def number_merges(merges: pd.DataFrame) -> pd.DataFrame:
     A merge is made as soon as it is the first in order of all that are
     possible, so merges follow each other by the last key of their subtree.
     """
-    merges = merges.sort_values(["round", "height", "a", "b"])
+    merges = merges.sort_values(["round", "turn", "height", "a", "b"])
     n = len(merges) + 1
     into: dict = {}
     made = {(0, leaf): leaf for leaf in range(n)}
@@ -272,7 +391,7 @@ def linkage_tree(distances: DataFrame, linkage: str, store: str) -> LinkageTree:
     merges = None
     if linkage == "single" and not is_complete(spark, f"{store}/merges/round=0"):
         spanning_tree(spark.read.schema(EDGE).parquet(f"{store}/edges/round=0")).write.mode("overwrite").parquet(f"{store}/spanning_tree")
-        merges = spark.read.parquet(f"{store}/spanning_tree")
+        merges = spark.read.schema(f"{ORDERED_MERGE}, round int").parquet(f"{store}/spanning_tree")
         if not merges.groupBy("tree", "height").count().filter("count > 1").isEmpty():
             merges = None
     if merges is None:

@@ -164,3 +164,25 @@ def test_trees_that_grow_together_equal_single_ones(spark, tmp_path):
     for year, pairs in parts.items():
         own = clustering.LinkageTree(together.merges.filter(f"tree = {year}"), together.leaves.filter(f"tree = {year}"))
         assert _merges(own) == _merges(_tree(spark, tmp_path / str(year), pairs, "average"))
+
+
+def test_one_growing_cluster_takes_few_rounds(spark, tmp_path):
+    # Each company is nearest to the cluster of all before it, so only one merge is possible at a time.
+    n = 30
+    dist = {(i, j): 0.1 + j / 100 for i, j in itertools.combinations(range(n), 2)}
+    pairs = {(f"C{i:02d}", f"C{j:02d}"): d for (i, j), d in dist.items()}
+    for linkage in ("average", "complete"):
+        tree = _tree(spark, tmp_path, pairs, linkage)
+        assert _merges(tree) == [(l, r, round(h, 6), s) for l, r, h, s in sequential_tree(n, dist, linkage)]
+        assert len(list((tmp_path / linkage / "merges").glob("round=*"))) <= 2
+
+
+@pytest.mark.parametrize("linkage", ["average", "complete", "single"])
+def test_parts_smaller_than_the_tree_give_the_same_merges(spark, tmp_path, monkeypatch, linkage):
+    monkeypatch.setattr(clustering, "PART", 5)
+    n = 13
+    rng = random.Random(3)
+    # Most companies are close to the first ones, and many distances tie.
+    dist = {(i, j): round(0.2 + j / 20 + rng.choice([0, 0, 0.1]), 2) for i, j in itertools.combinations(range(n), 2)}
+    tree = _tree(spark, tmp_path, {(f"C{i:02d}", f"C{j:02d}"): d for (i, j), d in dist.items()}, linkage)
+    assert _merges(tree) == [(l, r, round(h, 6), s) for l, r, h, s in sequential_tree(n, dist, linkage)]
