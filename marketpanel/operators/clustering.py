@@ -236,13 +236,22 @@ def merged_in_part(linkage: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
         # Each pair once, so that the first smallest value is the first pair in order.
         height = np.where(np.triu(np.ones((n, n), bool), 1), np.round(distance, COMPARE_DECIMALS), np.inf)
 
+        # The first smallest height of each row and its place, so that a merge reads only the rows it changes.
+        first = height.argmin(axis=1) if n else np.empty(0, int)
+        low = height[np.arange(n), first]
+
+        def rescan(changed: np.ndarray) -> None:
+            first[changed] = height[changed].argmin(axis=1)
+            low[changed] = height[changed, first[changed]]
+
         def leave(c: int) -> None:
-            distance[c], distance[:, c], height[c], height[:, c], near[c] = [np.inf] * 5
+            distance[c], distance[:, c], height[c], height[:, c], near[c], low[c] = [np.inf] * 6
+            rescan(np.flatnonzero(first[:c] == c))
 
         made = []
         while n:
-            a, b = divmod(int(height.argmin()), n)
-            h = height[a, b]
+            a = int(low.argmin())
+            b, h = int(first[a]), low[a]
             if h == np.inf or linkage == "single" and h >= near.min():
                 break
             stopped = [c for c in (a, b) if (near[c], *sorted((ids[c], other[c]))) < (h, ids[a], ids[b])]
@@ -268,6 +277,8 @@ def merged_in_part(linkage: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
             near[a], other[a] = bound
             rounded = np.round(joined, COMPARE_DECIMALS)
             height[a, a + 1 :], height[:a, a] = rounded[a + 1 :], rounded[:a]
+            nearer = (rounded[:a] <= low[:a]) & (rounded[:a] < np.inf)
+            rescan(np.append(np.flatnonzero((first[:a] == a) | nearer), a))
         into: dict = {}
         for a, b, _ in reversed(made):
             into[b] = into.get(a, a)
@@ -288,7 +299,10 @@ def part_merges(edges: DataFrame, linkage: str, size: int) -> DataFrame:
     across = placed.filter("part_a != part_b").select("tree", round_for_compare(F.col("distance"), COMPARE_DECIMALS).alias("distance"), F.inline(F.array(*sides)))
     nearest = across.groupBy("tree", "part", "a").agg(F.min(F.struct("distance", "b")).alias("near"))
     outside = nearest.select("tree", "part", "a", "near.b", "near.distance", F.lit(None).cast("double").alias("weight"))
-    return inside.union(outside).groupBy("tree", "part").applyInPandas(merged_in_part(linkage), ORDERED_MERGE)
+    # A part is long work on few bytes: with a fixed number of tasks, Spark doesn't join several parts into one.
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = inside.union(outside).repartition(tasks, "tree", "part")
+    return dealt.groupBy("tree", "part").applyInPandas(merged_in_part(linkage), ORDERED_MERGE)
 
 
 # ---------------------------------------------------------------- the finished tree

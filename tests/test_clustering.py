@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketpanel.operators import clustering
 
@@ -186,3 +187,11 @@ def test_parts_smaller_than_the_tree_give_the_same_merges(spark, tmp_path, monke
     dist = {(i, j): round(0.2 + j / 20 + rng.choice([0, 0, 0.1]), 2) for i, j in itertools.combinations(range(n), 2)}
     tree = _tree(spark, tmp_path, {(f"C{i:02d}", f"C{j:02d}"): d for (i, j), d in dist.items()}, linkage)
     assert _merges(tree) == [(l, r, round(h, 6), s) for l, r, h, s in sequential_tree(n, dist, linkage)]
+
+
+def test_parts_are_merged_in_tasks_of_their_own(spark):
+    """Spark would else join small parts into one task, which then merges one part after another."""
+    rows = [(0, a, b, (0.1 if a // 4 == b // 4 else 0.9) + b / 100, 1.0) for a, b in itertools.combinations(range(16), 2)]
+    merges = clustering.part_merges(spark.createDataFrame(rows, clustering.EDGE), "average", 4)
+    assert merges.count() == 12
+    assert merges.select(F.spark_partition_id()).distinct().count() > 1
