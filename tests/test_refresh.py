@@ -43,3 +43,16 @@ def test_another_k_changes_the_labels_only(spark, data_dir, tmp_path):
     cut = pipelines.recut(spark, str(tmp_path), 2)
     assert {r["cluster_a"] for r in cut.collect()} == {0, 1}
     assert spark_rows(cut.drop("cluster_a", "cluster_b")) == sorted(r[:6] for r in first)
+
+
+def test_returns_read_costly_bars_once(spark, data_dir):
+    bars = q.bars_with_source(spark, f"{data_dir}/sf0.001")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    q.stored_cells(bars.mapInArrow(counted, bars.schema))
+    assert seen.value == bars.count()
