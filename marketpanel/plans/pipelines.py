@@ -92,11 +92,10 @@ def run_clean(master: DataFrame, out: str) -> DataFrame:
 
     Steps, in the order that fixes the counts: profile missing values on the
     raw text, parse types, collapse exact copies, drop invalid rows (written
-    to a quarantine table), then audit the survivors.
+    to a quarantine table), then audit the survivors. ``master`` is read more
+    than once, so store it first.
     """
     spark = master.sparkSession
-    write_table(master, f"{out}/raw_rows")
-    master = _read(spark, f"{out}/raw_rows")
     distinct = cleaning.drop_duplicate_rows(cleaning.coerce_types(master))
     write_table(distinct, f"{out}/distinct_rows")
     distinct = _read(spark, f"{out}/distinct_rows")

@@ -128,7 +128,7 @@ def invalid_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean, typed daily bar table with its counts, quarantine and quality report; returns the table."""
-    return cleaning.clean_columns(run_clean(master_with_source(spark, root), fresh_work_path(spark, "clean")))
+    return cleaning.clean_columns(run_clean(stored(master_with_source(spark, root), "raw_rows"), fresh_work_path(spark, "clean")))
 
 
 # ---------------------------------------------------------------- quality
@@ -201,7 +201,7 @@ def trading_gaps(spark: SparkSession, root: str, min_days: int = 30) -> DataFram
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Clean the delivery once, store the report beside the clean table and return it."""
     out = fresh_work_path(spark, "clean")
-    run_clean(master_with_source(spark, root), out)
+    run_clean(stored(master_with_source(spark, root), "raw_rows"), out)
     return spark.read.parquet(f"{out}/quality_report")
 
 

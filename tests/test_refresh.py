@@ -56,3 +56,10 @@ def test_returns_read_costly_bars_once(spark, data_dir):
 
     q.stored_cells(bars.mapInArrow(counted, bars.schema))
     assert seen.value == bars.count()
+
+
+def test_a_refresh_stores_the_master_table_once(spark, data_dir, tmp_path):
+    master = pipelines.run_build_master(q.tables(spark, f"{data_dir}/sf0.001"), str(tmp_path / "master"))
+    pipelines.run_clean(master, str(tmp_path / "clean"))
+    stored = {f.name: set(spark.read.parquet(str(f)).columns) for f in (tmp_path / "clean").iterdir()}
+    assert [name for name, columns in stored.items() if columns == set(master.columns)] == ["clean"]
