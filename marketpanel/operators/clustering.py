@@ -17,6 +17,11 @@ once. Then the clusters are dealt to parts of at most ``PART``, close ones
 together, and each task merges on in its part for as long as no cluster outside
 is nearer. That takes N / PART such rounds or fewer instead of N.
 
+A tree of more than ``PART`` companies keeps each cluster's distances to all
+leaves as one row. A task that holds the whole rows of its part knows exactly how
+near every cluster outside is, so it makes many merges before it has to stop, and
+only the rows of merged clusters are written anew.
+
 **Single linkage** follows the minimum spanning tree. The longest edge of any
 cycle is not in it, so each task keeps only a spanning forest of the edges it
 reads. Where edges of that tree tie, their order depends on edges outside it,
@@ -48,13 +53,17 @@ from marketpanel.session import delete_folder, fresh_work_path, is_complete
 
 LINKAGES = ("average", "complete", "single")
 COMPARE_DECIMALS = 12
-# A task holds the distances of so many clusters as a matrix, 8 MB.
+# A task holds the distances of so many clusters as a matrix.
 PART = 1024
+# The distances of so many companies are packed into rows together.
+BAND = 32
 
 EDGE = "tree int, a long, b long, distance double, weight double"
 MERGE = "tree int, a long, b long, height double"
 # Merges that a task makes one after another: their turn, and the cluster that b is in after the last.
 ORDERED_MERGE = f"{MERGE}, turn int, into long"
+# A merge; or, without a turn, a cluster ``a``, the nearest one ``b`` and, if new, the distances of ``a`` to all leaves.
+ROW = f"{ORDERED_MERGE}, distances binary"
 NODE = "tree int, step int, left_id long, right_id long, height double, size long, start long, border long, n long"
 
 
@@ -305,6 +314,193 @@ def part_merges(edges: DataFrame, linkage: str, size: int) -> DataFrame:
     return dealt.groupBy("tree", "part").applyInPandas(merged_in_part(linkage), ORDERED_MERGE)
 
 
+# ---------------------------------------------------------------- large trees
+
+
+def packed_rows(leaves: dict[int, int]) -> Callable[[tuple, pa.Table], pa.Table]:
+    """One row of distances for each leaf ``a`` of a band; ``leaves`` has the size of each tree."""
+
+    def pack(key: tuple, edges: pa.Table) -> pa.Table:
+        tree = key[0].as_py()
+        ids, place = np.unique(edges["a"].to_numpy(), return_inverse=True)
+        distance = np.full((len(ids), leaves[tree]), np.inf)
+        distance[place, edges["b"].to_numpy()] = edges["distance"].to_numpy()
+        return row_table(tree, ids, distance, np.arange(leaves[tree]), distance)
+
+    return pack
+
+
+def row_table(tree: int, ids: np.ndarray, distance: np.ndarray, clusters: np.ndarray, packed: Sequence[np.ndarray | None], merges: Sequence[tuple] = ()) -> pa.Table:
+    """``merges``, then the clusters ``ids`` with the nearest of ``clusters`` and their packed distances to all leaves."""
+    height = np.round(distance, COMPARE_DECIMALS)
+    first = height.argmin(axis=1)
+    rows = [(tree, int(a), int(clusters[f]), float(h[f]), None, None, None if p is None else p.tobytes()) for a, f, h, p in zip(ids, first, height, packed)]
+    made = [(tree, *map(int, (a, b)), float(h), turn, int(into), None) for turn, (a, b, h, into) in enumerate(merges)]
+    types = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+    fields = [c.split() for c in ROW.split(", ")]
+    return pa.table([pa.array(c, types[t]) for c, (_, t) in zip(zip(*made, *rows), fields)], names=[name for name, _ in fields])
+
+
+def merge_rows(rows: np.ndarray, distance: np.ndarray, size: np.ndarray, linkage: str) -> list[tuple[int, int, float]]:
+    """Merge the clusters at the places ``rows`` for as long as none outside can come between.
+
+    ``distance`` has their distances to all clusters and is changed in place, as is ``size``.
+    Distances only grow by merging, so a cluster whose nearest one has merged is looked up
+    again only when its old distance is the smallest left.
+    """
+    height = np.round(distance, COMPARE_DECIMALS)
+    first = height.argmin(axis=1)
+    low = height[np.arange(len(rows)), first]
+    known = np.ones(len(rows), bool)
+    inside = np.full(len(size), -1)
+    inside[rows] = np.arange(len(rows))
+    made = []
+    while (h := low.min()) < np.inf:
+        tied = np.flatnonzero(low == h)
+        old = tied[~known[tied]]
+        if len(old):
+            first[old] = height[old].argmin(axis=1)
+            low[old] = height[old, first[old]]
+            known[old] = True
+            continue
+        pairs = np.minimum(rows[tied], first[tied]), np.maximum(rows[tied], first[tied])
+        k = np.lexsort(pairs[::-1])[0]
+        a, b = pairs[0][k], pairs[1][k]
+        i, j = inside[a], inside[b]
+        if min(i, j) < 0:
+            # It merges with a cluster outside first, so from here on it is one of those.
+            low[tied[k]] = np.inf
+            inside[rows[tied[k]]] = -1
+            continue
+        made.append((a, b, h))
+        if linkage == "average":
+            joined = (distance[i] * size[a] + distance[j] * size[b]) / (size[a] + size[b])
+        else:
+            joined = np.maximum(distance[i], distance[j])
+        joined[[a, b]] = np.inf
+        size[a] += size[b]
+        rounded = np.round(joined, COMPARE_DECIMALS)
+        for matrix, row in (distance, joined), (height, rounded):
+            matrix[i] = row
+            matrix[:, a] = row[rows]
+            matrix[:, b] = np.inf
+        inside[b] = -1
+        low[i], low[j] = h, np.inf
+        known[(first == a) | (first == b)] = False
+        known[i] = False
+        to_a = rounded[rows]
+        nearer = known & (low < np.inf) & ((to_a < low) | (to_a == low) & (a < first))
+        low[nearer], first[nearer] = to_a[nearer], a
+    return made
+
+
+def merged_rows(linkage: str, labels: dict[int, np.ndarray]) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Merge one part's clusters; ``labels`` has the present cluster of each leaf, for each tree."""
+
+    def merge(key: tuple, part: pa.Table) -> pa.Table:
+        tree = key[0].as_py()
+        part = part.sort_by("a")
+        ids = part["a"].to_numpy()
+        to_leaves = np.stack([np.frombuffer(d.as_buffer()) for d in part["distances"]])
+        clusters, place, size = np.unique(labels[tree], return_inverse=True, return_counts=True)
+        starts = np.cumsum(size) - size
+        join = np.add if linkage == "average" else np.maximum
+        distance = join.reduceat(to_leaves[:, np.argsort(place, kind="stable")], starts, axis=1)
+        if linkage == "average":
+            distance /= size
+        rows = np.searchsorted(clusters, ids)
+        made = merge_rows(rows, distance, size.astype(float), linkage)
+        into = {}
+        for a, b, _ in reversed(made):
+            into[b] = into.get(a, a)
+        members: dict = {}
+        for i, row in enumerate(rows):
+            members.setdefault(into.get(row, row), []).append(i)
+        left = np.flatnonzero([row not in into for row in rows])
+        packed = []
+        for of in (members[rows[i]] for i in left):
+            if len(of) == 1:
+                packed.append(None)
+            elif linkage == "average":
+                packed.append(np.average(to_leaves[of], axis=0, weights=size[rows[of]]))
+            else:
+                packed.append(to_leaves[of].max(axis=0))
+        return row_table(tree, ids[left], distance[left], clusters, packed, [(clusters[a], clusters[b], h, clusters[into[b]]) for a, b, h in made])
+
+    return merge
+
+
+def nearest_parts(first: np.ndarray, height: np.ndarray, size: int) -> np.ndarray:
+    """Deal clusters to parts of at most ``size``: each with its nearest one, closest pairs first.
+
+    ``first`` has the place of each one's nearest. Groups are then put together in order of their closest pair.
+    """
+    into: dict = {}
+    members: dict = {}
+    for i in np.argsort(height, kind="stable"):
+        x, y = find_root(into, (0, i)), find_root(into, (0, first[i]))
+        together = members.get(x, 1) + members.get(y, 1)
+        if x != y and together <= size:
+            into[x] = y
+            members[y] = together
+    groups, group, n = np.unique([find_root(into, (0, i))[1] for i in range(len(first))], return_inverse=True, return_counts=True)
+    closest = np.full(len(groups), np.inf)
+    np.minimum.at(closest, group, height)
+    part, filled, parts = 0, 0, np.zeros(len(groups), int)
+    for g in np.argsort(closest, kind="stable"):
+        if filled + n[g] > size:
+            part, filled = part + 1, 0
+        filled += n[g]
+        parts[g] = part
+    return parts[group]
+
+
+def run_large_rounds(spark: SparkSession, store: str, linkage: str, leaves: dict[int, int]) -> DataFrame:
+    """Merge trees of more than ``PART`` leaves until each has one cluster left.
+
+    Each round stores its merges and the rows of merged clusters; a build that was
+    stopped goes through the stored rounds first. The driver keeps a few numbers
+    for each cluster, and never distances.
+    """
+    read = lambda: spark.read.schema(f"{ROW}, round int").parquet(f"{store}/rows")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    labels = {tree: np.arange(n) for tree, n in leaves.items()}
+    now, done = None, 0
+    while now is None or len(now):
+        path = f"{store}/rows/round={done}"
+        if not is_complete(spark, path):
+            if now is None:
+                edges = spark.read.schema(EDGE).parquet(f"{store}/edges/round=0")
+                sides = [F.struct(F.col(c).alias("a"), F.col(o).alias("b")) for c, o in ("ab", "ba")]
+                both = edges.select("tree", "distance", F.inline(F.array(*sides))).withColumn("band", F.floor(F.col("a") / BAND))
+                found = both.groupBy("tree", "band").applyInArrow(packed_rows(leaves), ROW)
+            else:
+                dealt = []
+                for tree, of in now.groupby("tree"):
+                    first = np.searchsorted(of["a"], labels[tree][of["b"]])
+                    dealt.append(of[["tree", "a", "round"]].assign(part=nearest_parts(first, of["height"].to_numpy(), PART)))
+                # One row for each cluster.
+                parts = F.broadcast(spark.createDataFrame(pd.concat(dealt), "tree int, a long, round int, part int"))
+                rows = read().filter("distances is not null").select("tree", "a", "round", "distances").join(parts, ["tree", "a", "round"])
+                found = rows.repartition(tasks, "tree", "part").groupBy("tree", "part").applyInArrow(merged_rows(linkage, labels), ROW)
+            found.write.mode("overwrite").parquet(path)
+        found = spark.read.schema(ROW).parquet(path).withColumn("changed", F.col("distances").isNotNull()).drop("distances").toPandas()
+        for tree, merges in found[found["turn"].notna()].groupby("tree"):
+            into = np.arange(leaves[tree])
+            into[merges["b"]] = merges["into"].astype(int)
+            labels[tree] = into[labels[tree]]
+        rows = found[found["turn"].isna()].sort_values(["tree", "a"])
+        if now is None:
+            rows["round"] = 0
+        else:
+            rows = rows.merge(now[["tree", "a", "round"]], on=["tree", "a"])
+            rows.loc[rows["changed"], "round"] = done
+        # The last cluster of a tree has no nearest one.
+        now = rows.loc[rows["height"] < np.inf, ["tree", "a", "b", "height", "round"]]
+        done += 1
+    return read().filter("turn is not null").drop("distances")
+
+
 # ---------------------------------------------------------------- the finished tree
 
 
@@ -427,7 +623,9 @@ def linkage_tree(distances: DataFrame, linkage: str, store: str) -> LinkageTree:
         if not merges.groupBy("tree", "height").count().filter("count > 1").isEmpty():
             merges = None
     if merges is None:
-        merges = run_rounds(spark, store, linkage)
+        leaves = {r["tree"]: r["count"] for r in spark.read.parquet(f"{store}/leaves").groupBy("tree").count().collect()}
+        large = linkage != "single" and max(leaves.values()) > PART
+        merges = run_large_rounds(spark, store, linkage, leaves) if large else run_rounds(spark, store, linkage)
     merges.groupBy("tree").applyInPandas(number_merges, NODE).write.mode("overwrite").parquet(f"{store}/nodes")
     return load_tree(spark, store)
 

@@ -195,3 +195,14 @@ def test_parts_are_merged_in_tasks_of_their_own(spark):
     merges = clustering.part_merges(spark.createDataFrame(rows, clustering.EDGE), "average", 4)
     assert merges.count() == 12
     assert merges.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("linkage", ["average", "complete"])
+def test_each_part_of_a_large_tree_is_merged_in_one_round(spark, tmp_path, monkeypatch, linkage):
+    monkeypatch.setattr(clustering, "PART", 16)
+    # Two halves of 16 companies each; in a half, pairs join to fours, those to eights.
+    dist = {(i, j): (i ^ j).bit_length() / 10 if i // 16 == j // 16 else 1.0 for i, j in itertools.combinations(range(32), 2)}
+    tree = _tree(spark, tmp_path, {(f"C{i:02d}", f"C{j:02d}"): d for (i, j), d in dist.items()}, linkage)
+    assert _merges(tree) == [(l, r, round(h, 6), s) for l, r, h, s in sequential_tree(32, dist, linkage)]
+    # The first round holds the distances, the second merges the halves, the third joins them.
+    assert len({f.name for f in (tmp_path / linkage).glob("*/round=*")}) == 3
