@@ -3,8 +3,8 @@
 A join of returns by date makes a row for each pair and each date. Here the
 returns of up to ``SIDE`` companies over ``DAYS`` calendar days are packed into
 one matrix, and the sums of all pairs of two such blocks are matrix products.
-What is shuffled are the packed matrices, once for each partner block, and one
-row for each pair and range of dates.
+What is shuffled are the packed matrices, once for each partner block. A task adds
+up all ranges of dates of its two blocks, so each pair leaves it as one row.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIDE = 256
+SIDE = 1024
 DAYS = 2048
+# Few companies are still dealt to so many blocks, to occupy several tasks.
+BLOCKS = 3
 
 NAMES = ["company_a", "company_b"]
 SUMS = ["n", "x", "y", "xx", "yy", "xy"]
@@ -58,28 +60,47 @@ class Block:
         return np.where(same, value, -np.inf), np.where(same, value, np.inf)
 
 
-def block_sums(key: tuple, packed: pa.Table) -> pa.Table:
-    """The sums of all pairs across two blocks, or within one, that share a date in this range."""
-    blocks = [Block(names, values) for names, values in zip(packed["names"].to_pylist(), packed["returns"].to_pylist())]
-    a, b = blocks[0], blocks[-1]
-    within = key[1] == key[2]
+def range_sums(a: Block, b: Block, within: bool) -> dict[str, np.ndarray]:
+    """The sums and bounds of all pairs across two blocks, or within one, over one range of dates."""
     n = a.known @ b.known.T
     if within:
         n = np.triu(n, 1)
-    elif len(blocks) == 1:  # the other block has no returns in this range
-        n = np.zeros_like(n)
-    i, j = np.nonzero(n)
-    pick = lambda matrices: [m[i, j] for m in matrices]
-    x = pick([a.value @ b.known.T, a.square @ b.known.T, *a.bounds(b)])
-    y = pick([a.known @ b.value.T, a.known @ b.square.T, *(m.T for m in b.bounds(a))])
-    names = a.names[i], b.names[j]
+    found = {
+        "n": n, "x": a.value @ b.known.T, "y": a.known @ b.value.T, "xx": a.square @ b.known.T, "yy": a.known @ b.square.T, "xy": a.value @ b.value.T,
+    }
+    bounds = [*a.bounds(b), *(m.T for m in b.bounds(a))]
+    # Pairs without a shared date in this range bound nothing.
+    return found | {c: np.where(n > 0, m, np.inf if c.startswith("low") else -np.inf) for c, m in zip(BOUNDS, bounds)}
+
+
+def block_sums(key: tuple, packed: pa.Table) -> pa.Table:
+    """The sums of all pairs across two blocks, or within one, that share a date in these ranges."""
+    first, second = (k.as_py() for k in key[-2:])
+    packed = packed.sort_by("range")
+    of = {(r, block): i for i, (r, block) in enumerate(zip(packed["range"].to_pylist(), packed["block"].to_pylist()))}
+    names = [np.array(sorted({n for (_, block), i in of.items() if block == side for n in packed["names"][i].as_py()}), object) for side in (first, second)]
+    total = {c: np.zeros((len(names[0]), len(names[1]))) for c in SUMS}
+    total |= {c: np.full((len(names[0]), len(names[1])), np.inf if c.startswith("low") else -np.inf) for c in BOUNDS}
+    for r in sorted({r for r, _ in of}):
+        if (r, first) not in of or (r, second) not in of:
+            continue
+        a, b = (Block(packed["names"][of[r, side]].as_py(), packed["returns"][of[r, side]].as_buffer()) for side in (first, second))
+        place = np.ix_(np.searchsorted(names[0], a.names), np.searchsorted(names[1], b.names))
+        for c, sums in range_sums(a, b, first == second).items():
+            join = np.minimum if c.startswith("low") else np.maximum if c in BOUNDS else np.add
+            total[c][place] = join(total[c][place], sums)
+    i, j = np.nonzero(total["n"])
+    total = {c: m[i, j] for c, m in total.items()}
+    pair = names[0][i], names[1][j]
     # The company whose name comes first is x.
-    swap = names[0] > names[1]
-    first = lambda p, q: np.where(swap, q, p)
-    x, y = list(map(first, x, y)), list(map(first, y, x))
-    sums = [n[i, j], x[0], y[0], x[1], y[1], (a.value @ b.value.T)[i, j], x[2], x[3], y[2], y[3]]
-    columns = [pa.repeat(key[0], len(i)), pa.array(first(*names), pa.string()), pa.array(first(*names[::-1]), pa.string()), *map(pa.array, sums)]
-    return pa.table(columns, names=["range", *NAMES, *SUMS, *BOUNDS])
+    swap = pair[0] > pair[1]
+    other = str.maketrans("xy", "yx")
+    # What belongs to one company changes sides with it; n and xy belong to both.
+    side = lambda c: c if c in ("n", "xy") else c.translate(other) if c in SUMS else c[:-1] + c[-1].translate(other)
+    columns = [pa.array(np.where(swap, p, q), pa.string()) for p, q in (pair[::-1], pair)]
+    columns += [pa.array(np.where(swap, total[side(c)], total[c])) for c in SUMS + BOUNDS]
+    ranges = pa.repeat(packed["range"][0], len(i))
+    return pa.table([ranges, *columns], names=["range", *NAMES, *SUMS, *BOUNDS])
 
 
 def pair_moments(cells: DataFrame, only: DataFrame | None = None, yearly: bool = False) -> DataFrame:
@@ -97,7 +118,7 @@ def pair_moments(cells: DataFrame, only: DataFrame | None = None, yearly: bool =
         known = cells.join(chosen, "Company", "left").withColumn("chosen", F.coalesce("chosen", F.lit(False)))
     counts = {r["chosen"]: r["n"] for r in known.groupBy("chosen").agg(F.count_distinct("Company").alias("n")).collect()}
     # Blocks of chosen companies are numbered first. They meet all blocks, the others only them.
-    first, rest = (-(-counts.get(c, 0) // SIDE) for c in (True, False))
+    first, rest = (max(-(-n // SIDE), min(n, BLOCKS)) for n in (counts.get(True, 0), counts.get(False, 0)))
     share = lambda n: F.pmod(F.xxhash64("Company"), F.lit(max(n, 1))).cast("int")
     block = F.when(F.col("chosen"), share(first)).otherwise(share(rest) + first)
     day = F.datediff("Date", F.lit("1970-01-01").cast("date"))
@@ -107,15 +128,12 @@ def pair_moments(cells: DataFrame, only: DataFrame | None = None, yearly: bool =
     packed = placed.groupBy("range", "block").applyInArrow(pack, "range int, block int, names array<string>, returns binary")
     last = F.when(F.col("block") < first, first + rest - 1).otherwise(max(first, 1) - 1)
     met = packed.select("*", F.explode(F.sequence(F.lit(0), last)).alias("partner"))
-    met = met.select("range", F.least("block", "partner").alias("a"), F.greatest("block", "partner").alias("b"), "names", "returns")
+    met = met.select("*", F.least("block", "partner").alias("a"), F.greatest("block", "partner").alias("b")).drop("partner")
     schema = ", ".join(["range int"] + [f"{c} string" for c in NAMES] + [f"{c} double" for c in SUMS + BOUNDS])
-    sums = met.groupBy("range", "a", "b").applyInArrow(block_sums, schema)
-
-    keys = [F.col("range").alias("year"), *NAMES] if yearly else NAMES
-    total = sums.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in SUMS],
-        *[(F.min if c.startswith("low") else F.max)(c).alias(c) for c in BOUNDS],
-    )
+    # Each pair of companies is in one group, or in one for each year.
+    total = met.groupBy(*["range"] * yearly, "a", "b").applyInArrow(block_sums, schema)
+    total = total.withColumnRenamed("range", "year") if yearly else total.drop("range")
+    keys = ["year", *NAMES] if yearly else NAMES
     mean = lambda c: F.col(c) / F.col("n")
     variance = lambda c: F.when(F.col(f"low_{c}") == F.col(f"high_{c}"), 0.0).otherwise(mean(c + c) - mean(c) * mean(c))
     return total.select(

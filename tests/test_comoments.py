@@ -65,3 +65,10 @@ def test_only_pairs_of_chosen_companies(spark, monkeypatch, cells):
         wanted = {pair: r for pair, r in plain_correlation(cells, 60).items() if set(pair) & set(chosen)}
         assert rows_of(returns.pair_correlation(table, 60, only)) == wanted
     assert returns.pair_correlation(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_sums_of_pairs_are_not_shuffled(spark, capsys, cells):
+    """There are far more pairs than companies, so each pair leaves its task as one finished row."""
+    returns.pair_correlation(spark.createDataFrame(cells, SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "hashpartitioning(company_a" not in plan
