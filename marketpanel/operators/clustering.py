@@ -17,10 +17,11 @@ once. Then the clusters are dealt to parts of at most ``PART``, close ones
 together, and each task merges on in its part for as long as no cluster outside
 is nearer. That takes N / PART such rounds or fewer instead of N.
 
-A tree of more than ``PART`` companies keeps each cluster's distances to all
+A tree of more than ``BAND`` companies keeps each cluster's distances to all
 leaves as one row. A task that holds the whole rows of its part knows exactly how
 near every cluster outside is, so it makes many merges before it has to stop, and
-only the rows of merged clusters are written anew.
+only the rows of merged clusters are written anew. Up to ``PART`` companies are one
+part, which is merged in one round.
 
 **Single linkage** follows the minimum spanning tree. The longest edge of any
 cycle is not in it, so each task keeps only a spanning forest of the edges it
@@ -456,7 +457,7 @@ def nearest_parts(first: np.ndarray, height: np.ndarray, size: int) -> np.ndarra
 
 
 def run_large_rounds(spark: SparkSession, store: str, linkage: str, leaves: dict[int, int]) -> DataFrame:
-    """Merge trees of more than ``PART`` leaves until each has one cluster left.
+    """Merge trees by whole rows of distances until each has one cluster left.
 
     Each round stores its merges and the rows of merged clusters; a build that was
     stopped goes through the stored rounds first. The driver keeps a few numbers
@@ -583,7 +584,7 @@ def _fingerprint(distances: DataFrame) -> str:
 def own_store(spark: SparkSession, store: str, key: str) -> str:
     """``store`` for the input that came there first, a folder of its own below it for any other."""
     if not is_complete(spark, f"{store}/input"):
-        spark.createDataFrame([(key,)], "key string").write.mode("overwrite").parquet(f"{store}/input")
+        spark.range(1).select(F.lit(key).alias("key")).write.mode("overwrite").parquet(f"{store}/input")
     return store if spark.read.parquet(f"{store}/input").first()["key"] == key else f"{store}/{key}"
 
 
@@ -624,7 +625,7 @@ def linkage_tree(distances: DataFrame, linkage: str, store: str) -> LinkageTree:
             merges = None
     if merges is None:
         leaves = {r["tree"]: r["count"] for r in spark.read.parquet(f"{store}/leaves").groupBy("tree").count().collect()}
-        large = linkage != "single" and max(leaves.values()) > PART
+        large = linkage != "single" and max(leaves.values()) > min(BAND, PART)
         merges = run_large_rounds(spark, store, linkage, leaves) if large else run_rounds(spark, store, linkage)
     merges.groupBy("tree").applyInPandas(number_merges, NODE).write.mode("overwrite").parquet(f"{store}/nodes")
     return load_tree(spark, store)

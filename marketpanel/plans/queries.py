@@ -80,7 +80,8 @@ def stored_matrix(spark: SparkSession, root: str, store: str | None = None) -> t
     if not is_complete(spark, f"{store}/half"):
         cells = stored(returns.returns_pivot(returns.daily_returns(stored_prices(spark, root, store))), "return_cells")
         returns.kept_companies(cells).write.mode("overwrite").parquet(f"{store}/kept")
-        returns.half_matrix(cells).write.mode("overwrite").parquet(f"{store}/half")
+        kept = spark.read.parquet(f"{store}/kept")
+        returns.half_matrix(cells, kept=kept).write.mode("overwrite").parquet(f"{store}/half")
     return spark.read.parquet(f"{store}/half"), spark.read.parquet(f"{store}/kept")
 
 

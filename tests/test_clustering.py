@@ -189,6 +189,16 @@ def test_parts_smaller_than_the_tree_give_the_same_merges(spark, tmp_path, monke
     assert _merges(tree) == [(l, r, round(h, 6), s) for l, r, h, s in sequential_tree(n, dist, linkage)]
 
 
+@pytest.mark.parametrize("linkage", ["average", "complete"])
+def test_a_tree_that_fits_in_one_part_is_merged_in_one_round(spark, tmp_path, linkage):
+    pairs = _random_pairs(40, 6, [i / 50 for i in range(10, 60)])
+    dist = {(int(a[1:]), int(b[1:])): d for (a, b), d in pairs.items()}
+    tree = _tree(spark, tmp_path, pairs, linkage)
+    assert _merges(tree) == [(l, r, round(h, 6), s) for l, r, h, s in sequential_tree(40, dist, linkage)]
+    # The first round holds the distances.
+    assert len({f.name for f in (tmp_path / linkage).glob("*/round=*")}) == 2
+
+
 def test_parts_are_merged_in_tasks_of_their_own(spark):
     """Spark would else join small parts into one task, which then merges one part after another."""
     rows = [(0, a, b, (0.1 if a // 4 == b // 4 else 0.9) + b / 100, 1.0) for a, b in itertools.combinations(range(16), 2)]
