@@ -26,9 +26,11 @@ BOUNDS = ["low_x", "high_x", "low_y", "high_y"]
 
 def pack(cells: pa.Table) -> pa.Table:
     """One row with the returns of a block as a matrix of companies by days; missing ones are NaN."""
-    names, company = np.unique(cells["Company"].to_numpy(), return_inverse=True)
+    # Names are sorted once for each company, not for each return.
+    company = cells["Company"].combine_chunks().dictionary_encode()
+    names, place = np.unique(company.dictionary.to_numpy(zero_copy_only=False), return_inverse=True)
     values = np.full((len(names), DAYS), np.nan)
-    values[company, cells["day"].to_numpy()] = cells["Daily_Return"].to_numpy()
+    values[place[company.indices.to_numpy()], cells["day"].to_numpy()] = cells["Daily_Return"].to_numpy()
     one = lambda c: cells[c].slice(0, 1).combine_chunks()
     return pa.table({"range": one("range"), "block": one("block"), "names": pa.array([names.tolist()]), "returns": pa.array([values.tobytes()], pa.binary())})
 
